@@ -142,3 +142,76 @@ def one_row_per_version(records: DataFrame, columns: list[str]) -> DataFrame:
     return records.groupBy(KEY, "source_batch").agg(
         *[F.max_by(c, "line_hash").alias(c) for c in columns]
     )
+
+
+# Saved search pages.
+
+MISSING_KEY = "MISSING_KEY"
+EMPTY_KEY = "EMPTY_KEY"
+REPEAT = "REPEAT"
+
+
+def _classified(studies: DataFrame) -> DataFrame:
+    """studies (page_studies rows) with reason: MISSING_KEY, EMPTY_KEY,
+    REPEAT (a key seen earlier in the same run) or NULL when kept.
+
+    First occurrence is decided per (run, key): a key repeats on a few
+    pages at most, so these window groups stay small."""
+    w = Window.partitionBy("fetch_run", "key").orderBy("page_no", "position")
+    keyed = studies.filter(F.col("key").isNotNull() & (F.col("key") != ""))
+    ranked = keyed.withColumn("_occ", F.row_number().over(w))
+    kept_or_repeat = ranked.select(
+        *studies.columns, F.when(F.col("_occ") > 1, F.lit(REPEAT)).alias("reason")
+    )
+    missing = studies.filter(F.col("key").isNull() | (F.col("key") == "")).select(
+        *studies.columns,
+        F.when(F.col("key").isNull(), F.lit(MISSING_KEY)).otherwise(F.lit(EMPTY_KEY)).alias("reason"),
+    )
+    return kept_or_repeat.unionByName(missing)
+
+
+def page_skips(studies: DataFrame) -> DataFrame:
+    """Studies a batch cannot take, with the reason; no limit applies."""
+    c = _classified(studies)
+    return c.filter(F.col("reason").isNotNull()).select(
+        "fetch_run", "page_no", "position", F.col("key").alias(KEY), "reason"
+    )
+
+
+def _numbered(kept: DataFrame, run: str, page: str, pos: str) -> DataFrame:
+    """Add seq, the 1-based order of each row within its run by (page, pos).
+
+    A run can be a large share of all rows, so it is never sorted as one
+    window group. Rows are counted per page (a page holds at most a page
+    size of studies), the per-page counts get a running offset within the
+    run (one row per page, not per study), and each row adds its rank inside
+    its page.
+    """
+    per_page = kept.groupBy(run, page).agg(F.count(F.lit(1)).alias("_n"))
+    w_pages = Window.partitionBy(run).orderBy(page).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_page.select(run, page, F.coalesce(F.sum("_n").over(w_pages), F.lit(0)).alias("_offset"))
+    w_in_page = Window.partitionBy(run, page).orderBy(pos)
+    ranked = kept.withColumn("_r", F.row_number().over(w_in_page))
+    return ranked.join(offsets, [run, page], "inner").withColumn(
+        "seq", (F.col("_offset") + F.col("_r")).cast("int")
+    ).drop("_offset", "_r")
+
+
+def records_from_pages(studies: DataFrame, limit: int = 2000) -> DataFrame:
+    """Per fetch run: studies with a key, first occurrence only, the first
+    `limit` in (page, position) order. Columns source_batch, nct_id, seq,
+    payload."""
+    kept = _classified(studies).filter(F.col("reason").isNull()).drop("reason")
+    numbered = _numbered(kept, "fetch_run", "page_no", "position")
+    return numbered.filter(F.col("seq") <= limit).select(
+        F.col("fetch_run").alias("source_batch"), F.col("key").alias(KEY), "seq", F.col("study").alias("payload")
+    )
+
+
+def page_counts(studies: DataFrame, limit: int = 2000) -> DataFrame:
+    """Per fetch run: studies written (at most limit) and skipped."""
+    c = _classified(studies)
+    return c.groupBy("fetch_run").agg(
+        F.least(F.count_if(F.col("reason").isNull()), F.lit(limit)).alias("written"),
+        F.count_if(F.col("reason").isNotNull()).alias("skipped"),
+    )
