@@ -102,6 +102,24 @@ class AppendTable(_Folder):
     def append(self, df: DataFrame, label: str = "") -> str:
         return self._write(df.select(*[f.name for f in self.schema.fields]), label)
 
+    def append_once(self, df: DataFrame, id_: str) -> bool:
+        """Append under a fixed id unless that id is already committed.
+
+        A streaming micro-batch replayed after a failure has the same id and
+        the same input, so its earlier committed output stands and nothing is
+        written (or computed) twice. Returns whether it wrote.
+        """
+        if id_ in set(self.committed()):
+            return False
+        df.select(*[f.name for f in self.schema.fields]).write.mode("overwrite").parquet(self._data(id_))
+        self._commit(id_, self.spark.read.parquet(self._data(id_)).count())
+        return True
+
+    def read_ids(self, ids: list[str]) -> DataFrame:
+        if not ids:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(*[self._data(i) for i in ids])
+
     def paths(self) -> list[str]:
         return self.base + [self._data(i) for i in self.committed()]
 
