@@ -23,6 +23,12 @@ def write_sheet(df: DataFrame, path: str) -> None:
 
 
 def read_sheet(spark: SparkSession, path: str) -> DataFrame:
-    """Read a sheet by header names; every cell as text, a quoted empty cell
-    as empty text."""
-    return spark.read.options(**_OPTIONS).option("inferSchema", "false").csv(path)
+    """Read a sheet by header names; every cell as text, and an empty cell
+    as empty text (a sheet has no NULL, only blanks)."""
+    return (
+        spark.read.options(**_OPTIONS)
+        .option("inferSchema", "false")
+        # No cell holds this text, so no cell is read as NULL.
+        .option("nullValue", "\u0000")
+        .csv(path)
+    )
