@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 from datetime import datetime, timezone
 
@@ -33,16 +34,20 @@ def shared_dir(spark: SparkSession) -> str:
 
     Jobs that write tables, checkpoints or streaming state put them under
     this folder, so every executor sees them and they survive a lost
-    executor. A machine-local folder would not.
+    executor. A machine-local folder would not, so on a cluster an unset
+    folder is an error. Only a local-mode session, whose executors share
+    the machine, gets a fresh temporary folder when none is set.
     """
-    path = spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    path = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not path:
-        path = spark.conf.get("spark.checkpoint.dir", None)
-    if not path:
-        raise RuntimeError(
-            "Set spark.checkpoint.dir (a folder every executor can reach) before running "
-            "jobs that write tables."
-        )
+        if not sc.master.startswith("local"):
+            raise RuntimeError(
+                "Set spark.checkpoint.dir (a folder every executor can reach) before running "
+                "jobs that write tables."
+            )
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="eligo-"))
+        path = sc.getCheckpointDir()
     return path.rstrip("/")
 
 
