@@ -223,7 +223,7 @@ def current_facts(facts: DataFrame) -> DataFrame:
     A partial aggregate finds each key's latest time; a semi join on (key,
     time) keeps those rows and dropDuplicates removes exact copies."""
     latest = facts.groupBy(KEY).agg(F.max("extracted_at").alias("extracted_at"))
-    return facts.join(latest, [KEY, "extracted_at"], "left_semi").dropDuplicates()
+    return facts.join(latest, [KEY, "extracted_at"], "left_semi").select(*facts.columns).dropDuplicates()
 
 
 def compact(facts: DataFrame) -> DataFrame:

@@ -61,3 +61,21 @@ def run_time() -> datetime:
     """The run's time: one UTC wall-clock value, without time zone, stamped
     on every row a run writes."""
     return datetime.now(timezone.utc).replace(tzinfo=None)
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Send this package to the executors' Python workers (needed on a
+    cluster whose nodes do not have it installed): zip it once and add it
+    with addPyFile."""
+    import os
+    import zipfile
+
+    pkg = os.path.dirname(os.path.abspath(__file__))
+    target = os.path.join(tempfile.mkdtemp(prefix="eligo-pkg-"), "eligo.zip")
+    with zipfile.ZipFile(target, "w") as zf:
+        for folder, _, files in os.walk(pkg):
+            for name in files:
+                if name.endswith(".py") or name.endswith(".sql"):
+                    full = os.path.join(folder, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(pkg)))
+    spark.sparkContext.addPyFile(target)

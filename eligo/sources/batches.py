@@ -24,6 +24,23 @@ def _key_is_text(v: Column) -> Column:
     return F.coalesce(F.schema_of_variant(key) == F.lit("STRING"), F.lit(False))
 
 
+def _parsed(lines: DataFrame, strict: bool) -> DataFrame:
+    """Batch-file lines with the line parsed once into the variant _v.
+
+    The parse is the costliest step of every job. It is produced as the
+    output of a one-row generator: Catalyst pushes later key filters below a
+    plain projection by copying the projected expression into the filter,
+    which would parse each line again per predicate, but it never copies a
+    generator's output.
+    """
+    picked = lines.filter(is_batch_file(F.col("file_name")))
+    parse = F.parse_json if strict else F.try_parse_json
+    return picked.select(
+        "file_name", "line_no", F.xxhash64("line").alias("line_hash"),
+        F.inline(F.array(F.struct(parse(F.col("line")).alias("_v")))),
+    )
+
+
 def records(lines: DataFrame, strict: bool = True) -> DataFrame:
     """Records of the lines of batch files (file names studies_*.ndjson).
 
@@ -32,35 +49,28 @@ def records(lines: DataFrame, strict: bool = True) -> DataFrame:
     raises and stops the job, as a load must; otherwise such lines are
     dropped. Lines without a non-empty text key are ignored.
     """
-    picked = lines.filter(is_batch_file(F.col("file_name")))
-    parse = F.parse_json if strict else F.try_parse_json
-    v = parse(F.col("line"))
-    parsed = picked.select("file_name", "line_no", "line", v.alias("_v"))
-    keyed = parsed.filter(F.col("_v").isNotNull() & _key_is_text(F.col("_v")))
-    out = keyed.select(
-        F.variant_get("_v", "$.nct_id", "string").alias(KEY),
-        F.try_variant_get("_v", "$.source_batch", "string").alias("source_batch"),
-        F.try_variant_get("_v", "$.payload", "variant").alias("payload"),
-        F.xxhash64("line").alias("line_hash"),
-        "file_name",
-        "line_no",
-    )
-    return out.filter(F.col(KEY) != "")
+    return record_fields(lines, {}, strict=strict, keep_payload=True)
 
 
-def record_fields(lines: DataFrame, fields: dict[str, tuple[str, str]], strict: bool = True) -> DataFrame:
-    """Records reduced to nct_id, source_batch, line_hash and the given
-    payload paths ({column: (path, type)}), read with try_variant_get so an
-    odd value gives NULL instead of failing the job.
+def record_fields(lines: DataFrame, fields: dict[str, tuple[str, str]], strict: bool = True,
+                  keep_payload: bool = False) -> DataFrame:
+    """Records reduced to nct_id, source_batch, line_hash, file_name and the
+    given payload paths ({column: (path, type)}), read with try_variant_get
+    so an odd value gives NULL instead of failing the job.
 
     Projecting the needed paths before any shuffle keeps the shuffled rows
     small: a registry document is mostly text no later step reads.
     """
-    recs = records(lines, strict=strict)
-    cols = [F.col(KEY), F.col("source_batch"), F.col("line_hash"), F.col("file_name")]
+    v = F.col("_v")
+    key = F.when(_key_is_text(v), F.variant_get(v, "$.nct_id", "string"))
+    cols = [key.alias(KEY), F.try_variant_get(v, "$.source_batch", "string").alias("source_batch")]
+    if keep_payload:
+        cols.append(F.try_variant_get(v, "$.payload", "variant").alias("payload"))
+    cols += [F.col("line_hash"), F.col("file_name"), F.col("line_no")]
     for name, (path, typ) in fields.items():
-        cols.append(F.try_variant_get(F.col("payload"), path, typ).alias(name))
-    return recs.select(*cols)
+        cols.append(F.try_variant_get(v, "$.payload" + path[1:], typ).alias(name))
+    out = _parsed(lines, strict).select(*cols)
+    return out.filter(F.col(KEY).isNotNull() & (F.col(KEY) != ""))
 
 
 def invalid_lines(lines: DataFrame) -> DataFrame:
