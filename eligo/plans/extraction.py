@@ -38,29 +38,35 @@ def facts_table(spark: SparkSession, tables_dir: str, root: str) -> AppendTable:
 
 def extract_in_chunks(spark: SparkSession, todo: DataFrame, table: AppendTable, backend: Backend,
                       now: datetime, work: str, chunk_rows: int = DEFAULT_CHUNK_ROWS,
-                      spec: FactSpec = CLINICAL_FACTS) -> list[str]:
+                      spec: FactSpec = CLINICAL_FACTS) -> tuple[list[str], int]:
     """Extract criteria rows and append the facts in committed chunks.
 
-    Prompts are stored first, partitioned by a hash bucket of the key, so
-    each chunk job reads only its own folder and the model never sees a
-    row twice within a run. A stop loses at most the chunk in flight; a
-    restart recomputes what is still to do from the table. Returns the
-    committed chunk ids.
+    The rows to do are stored once (the only pass over the batch lines);
+    their count and token estimate are read from the stored rows. Prompts
+    are then stored partitioned by a hash bucket of the key, so each chunk
+    job reads only its own folder and the model never sees a row twice
+    within a run. A stop loses at most the chunk in flight; a restart
+    recomputes what is still to do from the table. Returns the committed
+    chunk ids and the number of rows extracted.
     """
-    n = todo.count()
+    tag = uuid.uuid4().hex[:8]
+    stored = write_once(todo.select(KEY, "criteria_text", "inclusion_text", "exclusion_text", "needs_llm_split"),
+                        f"{work}/todo-{tag}")
+    n = stored.count()
     if n == 0:
-        return []
+        return [], 0
+    log.info("to extract: %s", extract.estimate_remaining(stored).first().asDict())
     n_chunks = max(1, -(-n // max(1, chunk_rows)))
-    prompts = extract.build_prompts(todo, spec).drop("criteria_block")
+    prompts = extract.build_prompts(stored, spec).drop("criteria_block")
     prompts = prompts.withColumn("_chunk", F.pmod(F.xxhash64(KEY), F.lit(n_chunks)).cast("int"))
-    path = f"{work}/prompts-{uuid.uuid4().hex[:8]}"
+    path = f"{work}/prompts-{tag}"
     prompts.write.partitionBy("_chunk").parquet(path)
     ids = []
     for c in range(n_chunks):
         part = spark.read.parquet(path).filter(F.col("_chunk") == c)
         ids.append(table.append(extract.extract_rows(part, backend, now, spec), label=f"chunk{c:05d}"))
         log.info("committed chunk %d of %d", c + 1, n_chunks)
-    return ids
+    return ids, n
 
 
 def _appended(spark: SparkSession, table: AppendTable, ids: list[str]) -> DataFrame:
@@ -157,9 +163,7 @@ def extract_facts(spark: SparkSession, tables_dir: str, backend: Backend | None
     table = facts_table(spark, tables_dir, root)
     crit = corpus.criteria(spark, tables_dir)
     pending = extract.pending_rows(crit, table.read())
-    cost = extract.estimate_remaining(pending).first()
-    log.info("to extract: %s", cost.asDict())
-    ids = extract_in_chunks(spark, pending, table, backend or RuleBackend(), now, f"{root}/work", chunk_rows)
+    ids, _ = extract_in_chunks(spark, pending, table, backend or RuleBackend(), now, f"{root}/work", chunk_rows)
     return _appended(spark, table, ids)
 
 
@@ -173,7 +177,7 @@ def reextract_stale_facts(spark: SparkSession, tables_dir: str, backend: Backend
     table = facts_table(spark, tables_dir, root)
     stale = extract.stale_facts(criteria_versions(spark, tables_dir), table.read()).select(KEY)
     todo = corpus.criteria(spark, tables_dir).join(stale, KEY, "left_semi")
-    ids = extract_in_chunks(spark, todo, table, backend or RuleBackend(), now, f"{root}/work", chunk_rows)
+    ids, _ = extract_in_chunks(spark, todo, table, backend or RuleBackend(), now, f"{root}/work", chunk_rows)
     return _appended(spark, table, ids)
 
 
@@ -256,8 +260,7 @@ def daily_refresh(spark: SparkSession, tables_dir: str, backend: Backend | None
     table = facts_table(spark, tables_dir, root)
     facts_before = table.read().count()
     pending = extract.pending_rows(crit, table.read())
-    pending_before = pending.count()
-    extract_in_chunks(spark, pending, table, backend or RuleBackend(), now, f"{root}/work", chunk_rows)
+    _, pending_before = extract_in_chunks(spark, pending, table, backend or RuleBackend(), now, f"{root}/work", chunk_rows)
     facts_after = table.read().count()
     if facts_after != facts_before + pending_before:
         raise RuntimeError(f"facts rows {facts_after} != {facts_before} + {pending_before}")

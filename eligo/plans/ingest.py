@@ -8,7 +8,7 @@ each run gets a fresh folder under the session's shared checkpoint folder.
 from __future__ import annotations
 
 import logging
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,15 +40,26 @@ def load_into(spark: SparkSession, raw: SnapshotTable, lines: DataFrame, now: da
     """Upsert the records of batch lines into a raw table snapshot.
 
     The new snapshot becomes current only when its write has succeeded: a
-    malformed line fails the write and leaves the table as it was. Returns
-    the inserted and updated counts; raises if the new table has a repeated
-    key.
+    malformed line fails the write and leaves the table as it was. The
+    lines are parsed and shuffled once, by that write; the inserted and
+    updated counts and the key check then read the stored snapshot (the rows
+    this run stamped are the incoming ones). Raises if a key repeats.
     """
+    had_target = raw.current_path() is not None
     target = raw.read(RAW_SCHEMA)
+    if had_target:
+        last = target.agg(F.max("ingested_at")).first()[0]
+        if last is not None and last >= now:
+            raise LoadError(f"run time {now} is not later than the table's last load {last}")
     incoming = ingest.latest_per_key(batches.records(lines)).select(KEY, "payload", "source_batch")
-    counts = ingest.upsert_counts(target, incoming).first().asDict()
     raw.replace(ingest.upsert(target, incoming, now, only_newer=only_newer), label="raw")
-    audit = ingest.key_audit(raw.read()).first()
+    snapshot = raw.read()
+    stamped = snapshot.filter(F.col("ingested_at") == F.lit(now).cast("timestamp_ntz")).select(KEY)
+    if had_target:
+        counts = ingest.upsert_counts(target, stamped).first().asDict()
+    else:
+        counts = {"inserted": stamped.count(), "updated": 0}
+    audit = ingest.key_audit(snapshot).first()
     if not audit["keys_ok"]:
         raise LoadError(f"raw table has {audit['total_rows']} rows for {audit['distinct_keys']} keys")
     counts.update(rows=audit["total_rows"])
@@ -90,7 +101,7 @@ def incremental_load_report(spark: SparkSession, tables_dir: str, cut: str = "20
     part2 = lines.join(first_files, "file_name", "left_anti")
     staged = SnapshotTable(spark, f"{root}/raw")
     load_into(spark, staged, part1, now)
-    second = load_into(spark, staged, part2, now)
+    second = load_into(spark, staged, part2, max(run_time(), now + timedelta(microseconds=1)))
     once = SnapshotTable(spark, f"{root}/raw_once")
     load_into(spark, once, lines, now)
     a = staged.read().select(KEY, F.to_json("payload").alias("p"), "source_batch")
