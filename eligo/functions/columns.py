@@ -100,3 +100,9 @@ def tolerant_equal(a: Column, b: Column, tol: float | None) -> Column:
         return exact
     close = F.coalesce(F.abs(a - b) < F.lit(tol), F.lit(False))
     return exact | close
+
+
+def mmol_to_percent(mmol: Column) -> Column:
+    """HbA1c in mmol/mol (IFCC) as percent (NGSP), 1 decimal, by the
+    published master equation percent = 0.09148 * mmol/mol + 2.152."""
+    return F.round(mmol * F.lit(0.09148) + F.lit(2.152), 1)

@@ -119,3 +119,30 @@ def fact_prevalence_by_phase(facts: DataFrame, trials: DataFrame) -> DataFrame:
 def bmi_floor_by_sponsor_class(facts: DataFrame, trials: DataFrame) -> DataFrame:
     j = facts.filter(F.col("min_bmi").isNotNull()).join(trials.select(KEY, "sponsor_class"), KEY, "inner")
     return j.groupBy("sponsor_class", "min_bmi").agg(F.count(F.lit(1)).alias("trials"))
+
+
+# Plausibility limits for extracted facts: an HbA1c threshold above this is
+# almost surely still in mmol/mol, and BMI bounds outside this range are not
+# adult BMI values.
+HBA1C_PERCENT_MAX = 20.0
+BMI_MIN, BMI_MAX = 10.0, 80.0
+
+
+def facts_audit(facts: DataFrame) -> DataFrame:
+    """Facts rows with implausible values, one row per issue: HBA1C_UNIT
+    (threshold above 20, with its value converted from mmol/mol to percent
+    as the suggestion), BMI_INVERTED (floor above ceiling) and BMI_RANGE
+    (a bound outside 10..80)."""
+    from eligo.functions.columns import mmol_to_percent
+
+    h, lo, hi = F.col("hba1c_threshold"), F.col("min_bmi"), F.col("max_bmi")
+    issues = F.array(
+        F.when(h > HBA1C_PERCENT_MAX, F.struct(F.lit("HBA1C_UNIT").alias("issue"), h.alias("value"), mmol_to_percent(h).alias("suggested"))),
+        F.when(lo > hi, F.struct(F.lit("BMI_INVERTED").alias("issue"), lo.alias("value"), F.lit(None).cast("double").alias("suggested"))),
+        F.when((lo < BMI_MIN) | (lo > BMI_MAX), F.struct(F.lit("BMI_RANGE").alias("issue"), lo.alias("value"), F.lit(None).cast("double").alias("suggested"))),
+        F.when((hi < BMI_MIN) | (hi > BMI_MAX), F.struct(F.lit("BMI_RANGE").alias("issue"), hi.alias("value"), F.lit(None).cast("double").alias("suggested"))),
+    )
+    return (
+        facts.select(KEY, "extracted_at", F.explode(F.filter(issues, lambda x: x.isNotNull())).alias("i"))
+        .select(KEY, "extracted_at", "i.issue", "i.value", "i.suggested")
+    )

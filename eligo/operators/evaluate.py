@@ -208,3 +208,18 @@ def label_template(sample: DataFrame, spec: FactSpec = CLINICAL_FACTS) -> DataFr
     text = [F.coalesce(F.col(c), F.lit("")).alias(c) for c in ("title", "inclusion_text", "exclusion_text")]
     blanks = [F.lit("").alias(n) for n in spec.names]
     return sample.select(F.col(KEY), *text, *blanks).orderBy(KEY)
+
+
+def agreement(reference: DataFrame, candidate: DataFrame, spec: FactSpec = CLINICAL_FACTS,
+              tol: float = 0.01) -> DataFrame:
+    """Per fact: studies answered by both, and how often the two answers
+    match (both NULL, equal, or numbers within tol), with the share."""
+    l = reference.select(KEY, *[F.col(n).alias(f"l_{n}") for n in spec.names])
+    p = candidate.select(KEY, *[F.col(n).alias(f"p_{n}") for n in spec.names])
+    pairs = l.join(p, KEY, "inner")
+    out = _per_field(pairs, spec, {
+        "compared": lambda n: F.count(F.lit(1)),
+        "agreeing": lambda n: F.count_if(_match(n, spec, tol)),
+    })
+    return out.select("field", "compared", "agreeing",
+                      ratio_half_up(F.col("agreeing") * 100, F.col("compared"), 1).alias("agreement_pct"))

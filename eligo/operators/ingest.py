@@ -155,19 +155,24 @@ def _classified(studies: DataFrame) -> DataFrame:
     """studies (page_studies rows) with reason: MISSING_KEY, EMPTY_KEY,
     REPEAT (a key seen earlier in the same run) or NULL when kept.
 
-    First occurrence is decided per (run, key): a key repeats on a few
-    pages at most, so these window groups stay small."""
-    w = Window.partitionBy("fetch_run", "key").orderBy("page_no", "position")
+    The first occurrence of each (run, key) is a partial aggregate, so a key
+    repeated many times never sorts as one group; the join back is an
+    equi-join that adaptive execution can split if a key is hot."""
     keyed = studies.filter(F.col("key").isNotNull() & (F.col("key") != ""))
-    ranked = keyed.withColumn("_occ", F.row_number().over(w))
-    kept_or_repeat = ranked.select(
-        *studies.columns, F.when(F.col("_occ") > 1, F.lit(REPEAT)).alias("reason")
+    first = keyed.groupBy("fetch_run", "key").agg(
+        F.min(F.struct("page_no", "position")).alias("_first")
+    )
+    marked = keyed.join(first, ["fetch_run", "key"], "inner").select(
+        *studies.columns,
+        F.when(
+            F.struct("page_no", "position") != F.col("_first"), F.lit(REPEAT)
+        ).alias("reason"),
     )
     missing = studies.filter(F.col("key").isNull() | (F.col("key") == "")).select(
         *studies.columns,
         F.when(F.col("key").isNull(), F.lit(MISSING_KEY)).otherwise(F.lit(EMPTY_KEY)).alias("reason"),
     )
-    return kept_or_repeat.unionByName(missing)
+    return marked.unionByName(missing)
 
 
 def page_skips(studies: DataFrame) -> DataFrame:
@@ -215,3 +220,14 @@ def page_counts(studies: DataFrame, limit: int = 2000) -> DataFrame:
         F.least(F.count_if(F.col("reason").isNull()), F.lit(limit)).alias("written"),
         F.count_if(F.col("reason").isNotNull()).alias("skipped"),
     )
+
+
+def change_summary(changes: DataFrame) -> DataFrame:
+    """Per batch: studies that reappeared in it (a consecutive pair ends
+    there) and how many of them changed status, enrolment or criteria."""
+    return changes.groupBy(F.col("to_batch").alias("source_batch")).agg(
+        F.count(F.lit(1)).alias("reappeared"),
+        F.count_if("status_changed").alias("status_changed"),
+        F.count_if("enrollment_changed").alias("enrollment_changed"),
+        F.count_if("criteria_changed").alias("criteria_changed"),
+    )

@@ -44,3 +44,9 @@ def fact_prevalence_by_phase(spark: SparkSession, tables_dir: str) -> DataFrame:
 def bmi_floor_by_sponsor_class(spark: SparkSession, tables_dir: str) -> DataFrame:
     trials = corpus.trials(spark, tables_dir, columns=["sponsor_class"])
     return analytics.bmi_floor_by_sponsor_class(_facts(spark, tables_dir), trials)
+
+
+def facts_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Implausible current facts (HbA1c left in mmol/mol, inverted or
+    out-of-range BMI bounds), for review before analytics use them."""
+    return analytics.facts_audit(_facts(spark, tables_dir))

@@ -171,3 +171,10 @@ def spot_check(spark: SparkSession, tables_dir: str, n: int = 8, width: int = 90
 def fallback_queue(spark: SparkSession, tables_dir: str) -> DataFrame:
     cur = corpus.current_fields(spark, tables_dir, corpus.CRITERIA_FIELD)
     return sections.fallback_reasons(cur)
+
+
+def batch_change_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per batch: studies that reappeared and how many changed status,
+    enrolment or criteria text; the criteria count sizes the re-extraction
+    a batch makes necessary."""
+    return ingest.change_summary(study_changes(spark, tables_dir))

@@ -274,3 +274,22 @@ def daily_refresh(spark: SparkSession, tables_dir: str, backend: Backend | None
         pending_before, facts_after,
     )
     return spark.createDataFrame([tuple(int(x) for x in row)], REFRESH_SCHEMA)
+
+
+def backend_agreement(spark: SparkSession, tables_dir: str, backend: Backend | None = None,
+                      root: str | None = None) -> DataFrame:
+    """How often a backend agrees with the stored facts, per fact field.
+
+    Runs the backend on the current criteria of every study whose latest
+    stored facts are not a failed call, stores the answers once, and
+    compares them field by field: a check to run before switching models.
+    """
+    from eligo.operators import evaluate
+
+    root = root or new_workspace(spark, "backend_agreement")
+    stored = extract.current_facts(tables.trial_facts(spark, tables_dir)).filter(~extract.all_facts_null())
+    crit = corpus.criteria(spark, tables_dir).join(stored.select(KEY).distinct(), KEY, "left_semi")
+    answers = write_once(
+        extract.extract_rows(extract.build_prompts(crit), backend or RuleBackend(), run_time()), f"{root}/answers"
+    )
+    return evaluate.agreement(stored, answers)

@@ -38,6 +38,9 @@ class _Folder:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        # Commit ids seen by this object; one writer per table is assumed,
+        # so the log is read once and then extended by our own commits.
+        self._ids: list[str] | None = None
 
     def _data(self, id_: str) -> str:
         return f"{self.root}/data/{id_}"
@@ -49,16 +52,21 @@ class _Folder:
             .write.mode("append")
             .parquet(f"{self.root}/commits")
         )
+        if self._ids is not None:
+            self._ids = sorted(set(self._ids) | {id_})
 
     def committed(self) -> list[str]:
         """Committed ids in commit order (ids sort by time)."""
-        try:
-            log = self.spark.read.schema(_COMMIT_SCHEMA).parquet(f"{self.root}/commits")
-        except Exception as err:  # no commit yet
-            if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-                return []
-            raise
-        return sorted(r["id"] for r in log.select("id").distinct().collect())
+        if self._ids is None:
+            try:
+                log = self.spark.read.schema(_COMMIT_SCHEMA).parquet(f"{self.root}/commits")
+                self._ids = sorted(r["id"] for r in log.select("id").distinct().collect())
+            except Exception as err:
+                # A table without any commit has no log folder yet.
+                if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
+                    raise
+                self._ids = []
+        return list(self._ids)
 
     def _write(self, df: DataFrame, label: str, partition_by: list[str] | None = None) -> str:
         id_ = _new_id(label)

@@ -70,3 +70,14 @@ def test_current_facts_keep_latest_distinct_rows(spark):
     ])
     assert [r["min_bmi"] for r in extract.current_facts(fdf).collect()] == [30.0]
     assert extract.compact(fdf).count() == 1
+
+
+def test_facts_audit_flags_units_and_bounds(spark):
+    t0 = ts("2025-01-01T00:00:00")
+    fdf = facts(spark, [
+        ("A", 30.0, 25.0, 53.0, False, False, False, False, "SPLIT_SECTIONS", t0),
+        ("B", 30.0, 40.0, 7.0, False, False, False, False, "SPLIT_SECTIONS", t0),
+        ("C", 5.0, None, None, None, None, None, None, "SPLIT_SECTIONS", t0),
+    ])
+    got = sorted((r["nct_id"], r["issue"], r["value"], r["suggested"]) for r in analytics.facts_audit(fdf).collect())
+    assert got == [("A", "BMI_INVERTED", 30.0, None), ("A", "HBA1C_UNIT", 53.0, 7.0), ("C", "BMI_RANGE", 5.0, None)]

@@ -86,3 +86,12 @@ def test_latest_prediction_per_key(spark):
     ], "run_id string, nct_id string, responded_at string, min_bmi double").withColumn("responded_at", F.col("responded_at").cast("timestamp_ntz"))
     got = evaluate.latest_predictions(flat, "r").collect()
     assert [(r["nct_id"], r["min_bmi"]) for r in got] == [("A", 31.0)]
+
+
+def test_agreement_counts_matching_answers(spark):
+    a = spark.createDataFrame([("A", 30.0, None, None, False, True, False, False),
+                               ("B", 27.0, 40.0, 7.0, True, False, False, True)], PREDS)
+    b = spark.createDataFrame([("A", 30.004, None, None, False, False, False, False),
+                               ("C", 27.0, 40.0, 7.0, True, False, False, True)], PREDS)
+    got = {r["field"]: (r["compared"], r["agreeing"], r["agreement_pct"]) for r in evaluate.agreement(a, b).collect()}
+    assert got["min_bmi"] == (1, 1, 100.0) and got["excludes_diabetes"] == (1, 0, 0.0)
