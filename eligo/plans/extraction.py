@@ -70,9 +70,7 @@ def extract_in_chunks(spark: SparkSession, todo: DataFrame, table: AppendTable,
 
 
 def _appended(spark: SparkSession, table: AppendTable, ids: list[str]) -> DataFrame:
-    if not ids:
-        return spark.createDataFrame([], FACTS_SCHEMA)
-    return spark.read.schema(FACTS_SCHEMA).parquet(*[table._data(i) for i in ids])
+    return table.read_ids(ids)
 
 
 def pending_studies(spark: SparkSession, tables_dir: str) -> DataFrame:

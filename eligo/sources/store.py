@@ -43,7 +43,7 @@ class _Folder:
         self._ids: list[str] | None = None
 
     def _data(self, id_: str) -> str:
-        return f"{self.root}/data/{id_}"
+        return f"{self.root}/data/chunk={id_}"
 
     def _commit(self, id_: str, rows: int) -> None:
         (
@@ -74,7 +74,7 @@ class _Folder:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(self._data(id_))
-        rows = self.spark.read.parquet(self._data(id_)).count()
+        rows = self.spark.read.schema(df.schema).parquet(self._data(id_)).count()
         self._commit(id_, rows)
         return id_
 
@@ -110,33 +110,51 @@ class AppendTable(_Folder):
     def append(self, df: DataFrame, label: str = "") -> str:
         return self._write(df.select(*[f.name for f in self.schema.fields]), label)
 
-    def append_once(self, df: DataFrame, id_: str) -> bool:
+    def append_once(self, df: DataFrame, id_: str, partition_by: list[str] | None = None) -> bool:
         """Append under a fixed id unless that id is already committed.
 
         A streaming micro-batch replayed after a failure has the same id and
         the same input, so its earlier committed output stands and nothing is
-        written (or computed) twice. Returns whether it wrote.
+        written (or computed) twice. Returns whether it wrote. With
+        partition_by, the chunk is laid out in folders per value, so readers
+        that filter on those columns read only the matching folders.
         """
         if id_ in set(self.committed()):
             return False
-        df.select(*[f.name for f in self.schema.fields]).write.mode("overwrite").parquet(self._data(id_))
-        self._commit(id_, self.spark.read.parquet(self._data(id_)).count())
+        writer = df.select(*[f.name for f in self.schema.fields]).write.mode("overwrite")
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.parquet(self._data(id_))
+        self._commit(id_, self.spark.read.schema(self.schema).parquet(self._data(id_)).count())
         return True
 
     def read_ids(self, ids: list[str]) -> DataFrame:
+        """The rows of the given committed chunks. Chunks share one base
+        folder, so chunks written with partition folders read as one table
+        and filters on partition columns prune folders."""
+        names = [f.name for f in self.schema.fields]
         if not ids:
             return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(*[self._data(i) for i in ids])
+        reader = self.spark.read.schema(self.schema).option("basePath", f"{self.root}/data")
+        return reader.parquet(*[self._data(i) for i in ids]).select(*names)
 
     def paths(self) -> list[str]:
         return self.base + [self._data(i) for i in self.committed()]
 
     def read(self) -> DataFrame:
-        paths = self.paths()
-        if not paths:
+        names = [f.name for f in self.schema.fields]
+        parts = []
+        if self.base:
+            parts.append(self.spark.read.schema(self.schema).parquet(*self.base).select(*names))
+        ids = self.committed()
+        if ids:
+            parts.append(self.read_ids(ids))
+        if not parts:
             return self.spark.createDataFrame([], self.schema)
-        df = self.spark.read.schema(self.schema).parquet(*paths)
-        return df.select(*[f.name for f in self.schema.fields])
+        out = parts[0]
+        for p in parts[1:]:
+            out = out.unionByName(p)
+        return out
 
 
 def write_once(df: DataFrame, path: str) -> DataFrame:
