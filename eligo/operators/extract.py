@@ -9,7 +9,6 @@ extracts only the keys still pending.
 
 from __future__ import annotations
 
-import math
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, Window
@@ -153,31 +152,6 @@ def extract_rows(prompts: DataFrame, backend: Backend, now: datetime, spec: Fact
     )
 
 
-def run_in_chunks(spark, prompts_path: str, table, backend: Backend, now: datetime,
-                  chunk_rows: int = 100_000, spec: FactSpec = CLINICAL_FACTS, label: str = "extract") -> list[str]:
-    """Extract stored prompts chunk by chunk, committing each chunk to the
-    append table before starting the next. Returns committed chunk ids.
-
-    Prompts are stored partitioned by chunk number, so each chunk job reads
-    only its own folder. Each chunk is re-checked against the table first, so
-    a restart skips what an earlier run already committed.
-    """
-    prompts = spark.read.parquet(prompts_path)
-    n_chunks = prompts.select("_chunk").distinct().count()
-    ids = []
-    for c in range(max(n_chunks, 0)):
-        part = spark.read.parquet(prompts_path).filter(F.col("_chunk") == c)
-        todo = part.join(table.read().select(KEY), KEY, "left_anti")
-        ids.append(table.append(extract_rows(todo, backend, now, spec), label=f"{label}-{c:05d}"))
-    return ids
-
-
-def chunked(df: DataFrame, total_rows: int, chunk_rows: int) -> DataFrame:
-    """Add _chunk: a hash bucket of the key, about chunk_rows rows each."""
-    n = max(1, math.ceil(total_rows / max(1, chunk_rows)))
-    return df.withColumn("_chunk", F.pmod(F.xxhash64(KEY), F.lit(n)).cast("int"))
-
-
 def extraction_health(facts: DataFrame) -> DataFrame:
     """Per extraction path: rows and rows whose facts are all NULL (failed
     calls; five facts suffice, as a valid answer never has a NULL boolean)."""

@@ -29,12 +29,6 @@ def latest_per_key(records: DataFrame, key: str = KEY, version: str = "source_ba
     return records.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).drop("_rn")
 
 
-def first_per_key(rows: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
-    """The first row per key in the given order (first occurrence wins)."""
-    w = Window.partitionBy(*keys).orderBy(*[F.col(c).asc() for c in order])
-    return rows.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).drop("_rn")
-
-
 def raw_rows(records: DataFrame, now: datetime) -> DataFrame:
     """The raw study table built from records into an empty target."""
     latest = latest_per_key(records)
