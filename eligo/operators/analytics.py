@@ -19,14 +19,18 @@ def accepts_bmi(bmi: Column) -> Column:
 
 
 def match_patient(facts: DataFrame, trials: DataFrame, bmi: float = 32.0,
-                  has_diabetes: bool = False) -> DataFrame:
+                  has_diabetes: bool = False, open_floor: bool = False) -> DataFrame:
     """Studies a patient with this BMI and diabetes status could join, with
     title and BMI bounds. Without diabetes, studies that require or exclude
-    diabetes both drop out (NULL flags count as false)."""
+    diabetes both drop out (NULL flags count as false). By default a study
+    with no stated floor does not match; open_floor lets it match."""
     diabetes_ok = _not_true("excludes_diabetes")
     if not has_diabetes:
         diabetes_ok = diabetes_ok & _not_true("requires_diabetes")
-    q = facts.filter(accepts_bmi(F.lit(float(bmi))) & diabetes_ok)
+    bmi_ok = accepts_bmi(F.lit(float(bmi)))
+    if open_floor:
+        bmi_ok = bmi_ok | (F.col("min_bmi").isNull() & (F.col("max_bmi").isNull() | (F.col("max_bmi") >= F.lit(float(bmi)))))
+    q = facts.filter(bmi_ok & diabetes_ok)
     return q.join(trials.select(KEY, "title"), KEY, "inner").select(KEY, "title", "min_bmi", "max_bmi")
 
 

@@ -151,7 +151,8 @@ def pages_to_batch(spark: SparkSession, tables_dir: str, limit: int = 2000, root
     root = root or new_workspace(spark, "pages_to_batch")
     studies = pages.page_studies(tables.api_pages(spark, tables_dir))
     kept = write_once(ingest.records_from_pages(studies, limit), f"{root}/kept")
-    pages.write_ndjson_batches(kept, f"{root}/batches")
+    for folder in pages.write_ndjson_batches(kept, f"{root}/batches"):
+        log.info("wrote %s", folder)
     for r in ingest.page_counts(studies, limit).collect():
         log.info("batch %s: %d written, %d skipped", r["fetch_run"], r["written"], r["skipped"])
     return kept.select("source_batch", KEY, "seq", "payload")

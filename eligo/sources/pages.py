@@ -25,24 +25,47 @@ def page_studies(pages: DataFrame) -> DataFrame:
     )
 
 
-def write_ndjson_batches(records: DataFrame, path: str, batch_col: str = "source_batch") -> None:
+def write_ndjson_batches(records: DataFrame, path: str, batch_col: str = "source_batch") -> list[str]:
     """Write records as gzipped NDJSON, one folder per batch named
-    studies_batch=<batch>; each line holds nct_id, payload and source_batch
-    with the payload unchanged."""
+    studies_<batch>.ndjson, so the batch-file name rule accepts it. Each
+    line holds nct_id, payload and source_batch, the payload unchanged.
+    Returns the folders written.
+
+    Batches are few (one per fetch run), so their stamps come to the driver
+    and each batch is written by its own job from the stored records.
+    """
     line = F.to_json(F.struct(F.col(KEY), F.col("payload"), F.col(batch_col).alias("source_batch")))
-    (
-        records.select(line.alias("value"), F.col(batch_col).alias("studies_batch"))
-        .write.mode("errorifexists")
-        .partitionBy("studies_batch")
-        .option("compression", "gzip")
-        .text(path)
-    )
+    stamps = sorted(r[0] for r in records.select(batch_col).distinct().collect())
+    written = []
+    for stamp in stamps:
+        folder = f"{path.rstrip('/')}/studies_{stamp}.ndjson"
+        (
+            records.filter(F.col(batch_col) == stamp)
+            .select(line.alias("value"))
+            .write.mode("errorifexists")
+            .option("compression", "gzip")
+            .text(folder)
+        )
+        written.append(folder)
+    return written
+
+
+def read_batch_files(spark: SparkSession, path: str) -> DataFrame:
+    """Lines of the batch files under path as (file_name, line_no, line),
+    the shape of the batch_lines table. A batch file is a file or a folder
+    named studies_*.ndjson; gzipped parts are read transparently. Line
+    numbers are unknown without reading files serially and are NULL."""
+    raw = spark.read.text(f"{path.rstrip('/')}/studies_*.ndjson")
+    file_path = F.col("_metadata.file_path")
+    # The batch file is the first path element named studies_*.ndjson: the
+    # file itself, or the folder holding a written batch's parts.
+    name = F.regexp_extract(file_path, r"/(studies_[^/]*\.ndjson)(/|$)", 1)
+    return raw.select(name.alias("file_name"), F.lit(None).cast("int").alias("line_no"), F.col("value").alias("line"))
 
 
 def read_ndjson_lines(spark: SparkSession, path: str) -> DataFrame:
     """Lines of NDJSON files (gzipped or not) under a folder, as
-    (file_name, line): the input of records() for files that land outside
-    the batch_lines table."""
+    (file_name, line), with the name of each part file."""
     return spark.read.text(path).select(
         F.col("_metadata.file_name").alias("file_name"), F.col("value").alias("line")
     )

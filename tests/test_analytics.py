@@ -59,6 +59,7 @@ def test_match_patient_drops_diabetes_either_way(spark):
     trials = spark.createDataFrame([(k, k.lower()) for k in "ABCDE"], "nct_id string, title string")
     assert [r["nct_id"] for r in analytics.match_patient(fdf, trials, 32).collect()] == ["A"]
     assert sorted(r["nct_id"] for r in analytics.match_patient(fdf, trials, 32, has_diabetes=True).collect()) == ["A", "B"]
+    assert sorted(r["nct_id"] for r in analytics.match_patient(fdf, trials, 32, open_floor=True).collect()) == ["A", "D"]
 
 
 def test_current_facts_keep_latest_distinct_rows(spark):

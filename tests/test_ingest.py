@@ -121,9 +121,11 @@ def test_pages_to_batch_writes_gzipped_ndjson(spark, workdir):
     folder = write_tables(spark, f"{workdir}/tables", api_pages=_pages(spark))
     kept = ingest_jobs.pages_to_batch(spark, folder, limit=3, root=f"{workdir}/out")
     assert kept.count() == 4
-    written = pages.read_ndjson_lines(spark, f"{workdir}/out/batches")
-    files = {r["file_name"] for r in written.collect()}
-    assert all(f.endswith(".gz") for f in files)
-    recs = batches.records(written.withColumn("file_name", F.lit("studies_run.ndjson")).withColumn("line_no", F.lit(0)))
+    parts = pages.read_ndjson_lines(spark, f"{workdir}/out/batches")
+    assert all(f.endswith(".gz") for f in {r["file_name"] for r in parts.collect()})
+    # The written batches load back as batch files, with their batch names.
+    written = pages.read_batch_files(spark, f"{workdir}/out/batches")
+    assert {r["file_name"] for r in written.collect()} == {"studies_RUN_A.ndjson", "studies_RUN_B.ndjson"}
+    recs = batches.records(written)
     assert sorted((r["source_batch"], r["nct_id"]) for r in recs.collect()) == [
         ("RUN_A", "NCT1"), ("RUN_A", "NCT2"), ("RUN_A", "NCT3"), ("RUN_B", "NCT1")]
