@@ -77,6 +77,17 @@ def load_batches(spark: SparkSession, tables_dir: str, root: str | None = None,
     return raw.read()
 
 
+def load_batch_files(spark: SparkSession, folder: str, root: str | None = None,
+                     now: datetime | None = None, only_newer: bool = False) -> DataFrame:
+    """Load batch files (studies_*.ndjson, gzipped or not) from a landing
+    folder into the raw study table under root; with only_newer, a late
+    older batch cannot overwrite newer rows. Returns the raw table."""
+    root = root or new_workspace(spark, "load_batch_files")
+    raw = SnapshotTable(spark, f"{root}/raw")
+    load_into(spark, raw, pages.read_batch_files(spark, folder), now or run_time(), only_newer=only_newer)
+    return raw.read()
+
+
 def load_audit(spark: SparkSession, tables_dir: str, now: datetime | None = None) -> DataFrame:
     """Rows, keys, batches and load times of the loaded raw table, with the
     rows-equal-keys check."""

@@ -129,3 +129,12 @@ def test_pages_to_batch_writes_gzipped_ndjson(spark, workdir):
     recs = batches.records(written)
     assert sorted((r["source_batch"], r["nct_id"]) for r in recs.collect()) == [
         ("RUN_A", "NCT1"), ("RUN_A", "NCT2"), ("RUN_A", "NCT3"), ("RUN_B", "NCT1")]
+
+
+def test_written_batches_load_into_the_raw_table(spark, workdir):
+    folder = write_tables(spark, f"{workdir}/tables", api_pages=_pages(spark))
+    ingest_jobs.pages_to_batch(spark, folder, limit=3, root=f"{workdir}/out")
+    raw = ingest_jobs.load_batch_files(spark, f"{workdir}/out/batches", root=f"{workdir}/load")
+    got = sorted((r["nct_id"], r["source_batch"]) for r in raw.collect())
+    # NCT1 is in both runs; the greater batch stamp wins.
+    assert got == [("NCT1", "RUN_B"), ("NCT2", "RUN_A"), ("NCT3", "RUN_A")]
