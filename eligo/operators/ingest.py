@@ -81,10 +81,15 @@ def key_audit(raw: DataFrame) -> DataFrame:
 
 
 def batch_history(records: DataFrame) -> DataFrame:
-    """Per study: distinct batches, lines, first and latest batch."""
-    return records.groupBy(KEY).agg(
-        F.count_distinct("source_batch").alias("batches"),
-        F.count(F.lit(1)).alias("lines"),
+    """Per study: distinct batches, lines, first and latest batch.
+
+    Two plain aggregates instead of one with a distinct count: lines are
+    first counted per (study, batch), which also drops repeated lines
+    before the second shuffle."""
+    per_batch = records.groupBy(KEY, "source_batch").agg(F.count(F.lit(1)).alias("_n"))
+    return per_batch.groupBy(KEY).agg(
+        F.count(F.lit(1)).alias("batches"),
+        F.sum("_n").cast("long").alias("lines"),
         F.min("source_batch").alias("first_batch"),
         F.max("source_batch").alias("last_batch"),
     )

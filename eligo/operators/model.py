@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from eligo.functions.columns import ascii_lower
@@ -81,9 +81,7 @@ def select_studies(current: DataFrame, condition: str | None = "obesity",
         wanted = F.array(*[F.lit(p) for p in phases])
         df = df.filter(F.coalesce(F.arrays_overlap("phases", wanted), F.lit(False)))
     top = df.orderBy(F.col("last_update").desc_nulls_last(), F.col(KEY).asc()).limit(limit)
-    # The cap keeps at most `limit` rows, so numbering them needs no shuffle of the corpus.
-    from pyspark.sql import Window
-
+    # Numbering happens after the cap, over at most `limit` rows.
     w = Window.orderBy(F.col("last_update").desc_nulls_last(), F.col(KEY).asc())
     return top.select(
         KEY, "title", "last_update", "overall_status", F.row_number().over(w).cast("int").alias("rank")
