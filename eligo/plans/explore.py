@@ -60,9 +60,18 @@ def preview_studies(spark: SparkSession, tables_dir: str, n: int = 20) -> DataFr
     return model.preview(cur, n)
 
 
-def invalid_batch_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Lines a load would refuse or ignore, with the reason."""
-    return batches.invalid_lines(tables.batch_lines(spark, tables_dir))
+def invalid_batch_lines(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Validate the batch lines before a load: write the lines a load would
+    refuse or ignore to a quarantine folder and the rest to a loadable
+    folder, in one pass, and list the quarantined lines with the reason."""
+    from eligo.session import new_workspace
+
+    root = root or new_workspace(spark, "invalid_batch_lines")
+    marked = batches.line_reason(tables.batch_lines(spark, tables_dir))
+    kind = F.when(F.col("reason").isNull(), F.lit("loadable")).otherwise(F.lit("quarantine"))
+    marked.withColumn("kind", kind).write.partitionBy("kind").parquet(f"{root}/lines")
+    quarantined = spark.read.parquet(f"{root}/lines").filter(F.col("kind") == "quarantine")
+    return quarantined.select("file_name", "line_no", "reason")
 
 
 def key_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -73,10 +73,9 @@ def record_fields(lines: DataFrame, fields: dict[str, tuple[str, str]], strict:
     return out.filter(F.col(KEY).isNotNull() & (F.col(KEY) != ""))
 
 
-def invalid_lines(lines: DataFrame) -> DataFrame:
-    """One row per line a load would refuse or ignore: file_name, line_no,
-    reason NAME (not a batch file), PARSE (not a JSON object) or NO_KEY
-    (no non-empty text nct_id)."""
+def line_reason(lines: DataFrame) -> DataFrame:
+    """The lines with reason: NAME (not a batch file), PARSE (not a JSON
+    object), NO_KEY (no non-empty text nct_id), or NULL for a loadable line."""
     v = F.try_parse_json(F.col("line"))
     # A JSON object is the only valid text that starts with "{" after white space.
     is_object = F.col("line").rlike(r"^[ \t\r\n]*\{")
@@ -86,10 +85,13 @@ def invalid_lines(lines: DataFrame) -> DataFrame:
         .when(v.isNull() | ~is_object, F.lit(PARSE))
         .when(~key_ok, F.lit(NO_KEY))
     )
-    return (
-        lines.select("file_name", "line_no", reason.alias("reason"))
-        .filter(F.col("reason").isNotNull())
-    )
+    return lines.select("*", reason.alias("reason"))
+
+
+def invalid_lines(lines: DataFrame) -> DataFrame:
+    """One row per line a load would refuse or ignore: file_name, line_no
+    and reason."""
+    return line_reason(lines).filter(F.col("reason").isNotNull()).select("file_name", "line_no", "reason")
 
 
 def valid_lines(lines: DataFrame) -> DataFrame:

@@ -138,3 +138,13 @@ def test_written_batches_load_into_the_raw_table(spark, workdir):
     got = sorted((r["nct_id"], r["source_batch"]) for r in raw.collect())
     # NCT1 is in both runs; the greater batch stamp wins.
     assert got == [("NCT1", "RUN_B"), ("NCT2", "RUN_A"), ("NCT3", "RUN_A")]
+
+
+def test_validation_quarantines_bad_lines_apart(spark, workdir):
+    from eligo.plans import explore
+
+    folder = write_tables(spark, f"{workdir}/t", batch_lines=_lines(spark))
+    listed = explore.invalid_batch_lines(spark, folder, root=f"{workdir}/v")
+    assert listed.count() == 3
+    loadable = spark.read.parquet(f"{workdir}/v/lines").filter("kind = 'loadable'")
+    assert loadable.count() == 5 and loadable.filter("reason is not null").count() == 0
