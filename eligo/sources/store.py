@@ -100,30 +100,38 @@ class SnapshotTable(_Folder):
 
 
 class AppendTable(_Folder):
-    """An append-only table: base paths plus every committed chunk."""
+    """An append-only table: base paths plus every committed chunk.
 
-    def __init__(self, spark: SparkSession, root: str, schema: T.StructType, base: list[str] | None = None):
+    compact() folds the committed chunks into one snapshot labelled with the
+    last chunk it covers; reads then use that snapshot plus newer chunks, so
+    the number of folders a read lists stays bounded however many small
+    appends (for example streaming micro-batches) the table has taken.
+    Chunk folders are never deleted, so ids stay readable by read_ids.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, schema: T.StructType, base: list[str] | None = None,
+                 partition_by: list[str] | None = None):
         super().__init__(spark, root)
         self.schema = schema
         self.base = list(base or [])
+        self.partition_by = list(partition_by or [])
+        self._compacted = SnapshotTable(spark, f"{self.root}/compacted")
 
     def append(self, df: DataFrame, label: str = "") -> str:
-        return self._write(df.select(*[f.name for f in self.schema.fields]), label)
+        return self._write(df.select(*[f.name for f in self.schema.fields]), label, self.partition_by or None)
 
-    def append_once(self, df: DataFrame, id_: str, partition_by: list[str] | None = None) -> bool:
+    def append_once(self, df: DataFrame, id_: str) -> bool:
         """Append under a fixed id unless that id is already committed.
 
         A streaming micro-batch replayed after a failure has the same id and
         the same input, so its earlier committed output stands and nothing is
-        written (or computed) twice. Returns whether it wrote. With
-        partition_by, the chunk is laid out in folders per value, so readers
-        that filter on those columns read only the matching folders.
+        written (or computed) twice. Returns whether it wrote.
         """
         if id_ in set(self.committed()):
             return False
         writer = df.select(*[f.name for f in self.schema.fields]).write.mode("overwrite")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
+        if self.partition_by:
+            writer = writer.partitionBy(*self.partition_by)
         writer.parquet(self._data(id_))
         self._commit(id_, self.spark.read.schema(self.schema).parquet(self._data(id_)).count())
         return True
@@ -138,6 +146,42 @@ class AppendTable(_Folder):
         reader = self.spark.read.schema(self.schema).option("basePath", f"{self.root}/data")
         return reader.parquet(*[self._data(i) for i in ids]).select(*names)
 
+    def _covered(self) -> tuple[str, str | None]:
+        """(last chunk id folded into the compacted snapshot, its path)."""
+        ids = self._compacted.committed()
+        if not ids:
+            return "", None
+        return ids[-1].split("-", 2)[2], self._compacted.current_path()
+
+    def uncompacted(self) -> list[str]:
+        covered, _ = self._covered()
+        return [i for i in self.committed() if i > covered]
+
+    def _appended(self) -> DataFrame | None:
+        names = [f.name for f in self.schema.fields]
+        _, path = self._covered()
+        newer = self.uncompacted()
+        parts = []
+        if path is not None:
+            parts.append(self.spark.read.schema(self.schema).parquet(path).select(*names))
+        if newer:
+            parts.append(self.read_ids(newer))
+        if not parts:
+            return None
+        out = parts[0]
+        for p in parts[1:]:
+            out = out.unionByName(p)
+        return out
+
+    def compact(self) -> None:
+        """Fold every committed chunk into one snapshot (base paths stay
+        apart: they are read, never rewritten)."""
+        newer = self.uncompacted()
+        if not newer:
+            return
+        rows = self._appended()
+        self._compacted._write(rows, newer[-1], self.partition_by or None)
+
     def paths(self) -> list[str]:
         return self.base + [self._data(i) for i in self.committed()]
 
@@ -146,9 +190,9 @@ class AppendTable(_Folder):
         parts = []
         if self.base:
             parts.append(self.spark.read.schema(self.schema).parquet(*self.base).select(*names))
-        ids = self.committed()
-        if ids:
-            parts.append(self.read_ids(ids))
+        appended = self._appended()
+        if appended is not None:
+            parts.append(appended)
         if not parts:
             return self.spark.createDataFrame([], self.schema)
         out = parts[0]
