@@ -21,6 +21,9 @@ def build_session(master: str | None = None, app_name: str = "eligo", **conf: st
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.execution.arrow.pyspark.enabled": "true",
+        # Prompts can be tens of kilobytes; smaller Arrow batches keep the
+        # model step's memory per batch in the tens of megabytes.
+        "spark.sql.execution.arrow.maxRecordsPerBatch": "1000",
         "spark.ui.enabled": "false",
     }
     defaults.update(conf)
