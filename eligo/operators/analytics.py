@@ -56,9 +56,9 @@ def patient_trial_counts(patients: DataFrame, facts: DataFrame, trials: DataFram
     No patient-study pair is ever formed. For each patient class (with or
     without diabetes) the accepting studies are intervals [min_bmi, max_bmi];
     the count at a BMI x is #(floors <= x) - #(ceilings < x). Studies and
-    patients are first reduced to distinct (class, value) rows, a running
-    sum over those values gives the count at every distinct patient BMI,
-    and patients take it back by an equi-join on (class, bmi).
+    patients are first reduced to distinct (class, value) rows, a two-level
+    running sum over those values gives the count at every distinct patient
+    BMI, and patients take it back by an equi-join on (class, bmi).
     """
     f = facts.join(trials.select(KEY), KEY, "left_semi")
     ok_d = _not_true("excludes_diabetes")
@@ -82,16 +82,32 @@ def patient_trial_counts(patients: DataFrame, facts: DataFrame, trials: DataFram
         "cat", "v", F.lit(0).cast("long").alias("w"), F.lit(1).alias("kind")
     )
     events = starts.unionByName(ends).unionByName(points)
-    # One ordered pass per class over distinct values (not over rows).
-    w = Window.partitionBy("cat").orderBy("v", "kind").rowsBetween(Window.unboundedPreceding, 0)
-    at_points = events.withColumn("eligible_trials", F.sum("w").over(w)).filter(F.col("kind") == 1).select(
-        "cat", "v", "eligible_trials"
-    )
+    at_points = _running_sum_at_points(events)
     return pts.join(at_points, ["cat", "v"], "left").select(
         "patient_id", F.coalesce(F.col("eligible_trials"), F.lit(0)).cast("long").alias("eligible_trials")
     )
 
 
+def _running_sum_at_points(events: DataFrame) -> DataFrame:
+    """For each point row (kind 1), the sum of w over its class's events
+    ordered by (v, kind) up to and including it.
+
+    A two-level prefix sum: events fall into integer buckets of v; bucket
+    totals get a running offset per class (one row per bucket), and rows add
+    their running sum inside their bucket. Every window group is one bucket's
+    distinct values or one class's buckets, never all values at once.
+    """
+    b = events.withColumn("_b", F.floor("v").cast("long"))
+    totals = b.groupBy("cat", "_b").agg(F.sum("w").alias("_t"))
+    w_buckets = Window.partitionBy("cat").orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select("cat", "_b", F.coalesce(F.sum("_t").over(w_buckets), F.lit(0)).alias("_offset"))
+    w_in = Window.partitionBy("cat", "_b").orderBy("v", "kind").rowsBetween(Window.unboundedPreceding, 0)
+    within = b.withColumn("_run", F.sum("w").over(w_in)).filter(F.col("kind") == 1)
+    return within.join(offsets, ["cat", "_b"], "inner").select(
+        "cat", "v", (F.col("_offset") + F.col("_run")).alias("eligible_trials")
+    )
+
+
 def value_histogram(facts: DataFrame, col: str, count_name: str = "trials") -> DataFrame:
     """Count per non-NULL value of a fact."""
     return facts.filter(F.col(col).isNotNull()).groupBy(col).agg(F.count(F.lit(1)).alias(count_name))
