@@ -182,21 +182,34 @@ def page_skips(studies: DataFrame) -> DataFrame:
     )
 
 
+PAGE_BLOCK = 1024
+
+
 def _numbered(kept: DataFrame, run: str, page: str, pos: str) -> DataFrame:
     """Add seq, the 1-based order of each row within its run by (page, pos).
 
     A run can be a large share of all rows, so it is never sorted as one
     window group. Rows are counted per page (a page holds at most a page
-    size of studies), the per-page counts get a running offset within the
-    run (one row per page, not per study), and each row adds its rank inside
-    its page.
+    size of studies); pages fall into blocks of PAGE_BLOCK page numbers;
+    block totals get a running offset within the run (one row per block),
+    pages a running offset within their block, and each row adds its rank
+    inside its page.
     """
-    per_page = kept.groupBy(run, page).agg(F.count(F.lit(1)).alias("_n"))
-    w_pages = Window.partitionBy(run).orderBy(page).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_page.select(run, page, F.coalesce(F.sum("_n").over(w_pages), F.lit(0)).alias("_offset"))
+    per_page = kept.groupBy(run, page).agg(F.count(F.lit(1)).alias("_n")).withColumn(
+        "_blk", F.floor(F.col(page) / PAGE_BLOCK).cast("long")
+    )
+    before = Window.unboundedPreceding
+    blocks = per_page.groupBy(run, "_blk").agg(F.sum("_n").alias("_bn"))
+    block_offsets = blocks.select(
+        run, "_blk", F.coalesce(F.sum("_bn").over(Window.partitionBy(run).orderBy("_blk").rowsBetween(before, -1)), F.lit(0)).alias("_bo")
+    )
+    page_offsets = per_page.select(
+        run, page, "_blk",
+        F.coalesce(F.sum("_n").over(Window.partitionBy(run, "_blk").orderBy(page).rowsBetween(before, -1)), F.lit(0)).alias("_po"),
+    ).join(block_offsets, [run, "_blk"], "inner").select(run, page, (F.col("_bo") + F.col("_po")).alias("_offset"))
     w_in_page = Window.partitionBy(run, page).orderBy(pos)
     ranked = kept.withColumn("_r", F.row_number().over(w_in_page))
-    return ranked.join(offsets, [run, page], "inner").withColumn(
+    return ranked.join(page_offsets, [run, page], "inner").withColumn(
         "seq", (F.col("_offset") + F.col("_r")).cast("int")
     ).drop("_offset", "_r")
 

@@ -156,6 +156,32 @@ def build_criteria(spark: SparkSession, tables_dir: str, root: str | None = None
     return out
 
 
+# DuckDB SQL over api_pages giving the studies pages_to_batch keeps and their
+# order within each run (keys and order only; payloads are compared as JSON
+# elsewhere). Used as an independent check of the job.
+PAGE_RECORD_ORDER_SQL = """
+WITH page_studies AS (
+    SELECT fetch_run, page_no, generate_subscripts(studies, 1) - 1 AS position, unnest(studies) AS study
+    FROM (SELECT fetch_run, page_no, json_extract(body, '$.studies[*]') AS studies FROM api_pages)
+),
+keyed AS (
+    SELECT fetch_run, page_no, position,
+           json_extract_string(study, '$.protocolSection.identificationModule.nctId') AS nct_id
+    FROM page_studies
+),
+firsts AS (
+    SELECT * FROM keyed WHERE nct_id IS NOT NULL AND nct_id <> ''
+    QUALIFY row_number() OVER (PARTITION BY fetch_run, nct_id ORDER BY page_no, position) = 1
+),
+numbered AS (
+    SELECT fetch_run AS source_batch, nct_id,
+           row_number() OVER (PARTITION BY fetch_run ORDER BY page_no, position)::INTEGER AS seq
+    FROM firsts
+)
+SELECT source_batch, nct_id, seq FROM numbered WHERE seq <= 2000
+"""
+
+
 def pages_to_batch(spark: SparkSession, tables_dir: str, limit: int = 2000, root: str | None = None) -> DataFrame:
     """Turn each fetch run's saved pages into a batch of keyed records and
     write it as gzipped NDJSON. Returns the kept records with their order."""

@@ -148,3 +148,20 @@ def test_validation_quarantines_bad_lines_apart(spark, workdir):
     assert listed.count() == 3
     loadable = spark.read.parquet(f"{workdir}/v/lines").filter("kind = 'loadable'")
     assert loadable.count() == 5 and loadable.filter("reason is not null").count() == 0
+
+
+def test_page_numbering_across_page_blocks(spark):
+    from eligo.operators.ingest import PAGE_BLOCK
+
+    def s(key):
+        return {"protocolSection": {"identificationModule": {"nctId": key}}}
+    rows, expected, n = [], [], 0
+    for page in (1, 2, PAGE_BLOCK - 1, PAGE_BLOCK, PAGE_BLOCK + 5, 3 * PAGE_BLOCK):
+        keys = [f"N{page}-{i}" for i in range(3)]
+        rows.append((page, "RUN", page, None, json.dumps({"studies": [s(k) for k in keys]})))
+        for k in keys:
+            n += 1
+            expected.append((n, k))
+    pages_df = spark.createDataFrame(rows, "page_id bigint, fetch_run string, page_no int, page_token string, body string")
+    kept = ingest.records_from_pages(pages.page_studies(pages_df), limit=10_000).collect()
+    assert sorted((r["seq"], r["nct_id"]) for r in kept) == expected

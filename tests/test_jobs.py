@@ -112,3 +112,18 @@ def test_reextraction_clears_staleness(spark, workdir):
     again = extract.stale_facts(extraction.criteria_versions(spark, folder), table.read()).count()
     assert again == 0
     assert extraction.reextract_stale_facts(spark, folder, root=root).count() == 0
+
+
+def test_load_batches_payloads_equal_brute_force(spark, data_root, workdir):
+    from pyspark.sql import functions as F
+
+    for scale in ("sf0.01", "odd"):
+        tables_dir = os.path.join(data_root, scale)
+        if not os.path.isdir(tables_dir):
+            tables_dir = os.path.join(os.path.dirname(data_root.rstrip("/")), scale)
+        if not os.path.isdir(tables_dir):
+            continue
+        docs = _latest_docs(tables_dir)
+        raw = ingest.load_batches(spark, tables_dir, root=f"{workdir}/{scale}")
+        got = {r[0]: (json.loads(r[1]), r[2]) for r in raw.select("nct_id", F.to_json("payload"), "source_batch").collect()}
+        assert got == {k: (v["payload"], v["source_batch"]) for k, v in docs.items()}
