@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eligo.functions.columns import ratio_half_up, seeded_md5, tolerant_equal
-from eligo.operators.extract import typed_facts
+from eligo.operators.extract import with_typed_facts
 from eligo.spec import CLINICAL_FACTS, KEY, FactSpec
 
 # Leading or trailing Unicode white space (spaces, tabs, newlines, no-break spaces).
@@ -64,7 +64,7 @@ def invalid_labels(sheet: DataFrame, spec: FactSpec = CLINICAL_FACTS) -> DataFra
 
 def flatten_responses(responses: DataFrame, spec: FactSpec = CLINICAL_FACTS) -> DataFrame:
     """Seven typed columns out of stored raw responses, one row per row."""
-    return responses.select("run_id", KEY, "responded_at", *typed_facts(F.col("response"), spec))
+    return with_typed_facts(responses, "response", ["run_id", KEY, "responded_at"], spec)
 
 
 def latest_predictions(flat: DataFrame, run_id: str) -> DataFrame:

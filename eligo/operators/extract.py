@@ -110,14 +110,15 @@ _NUMERIC_TYPES = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL)"
 
 
 def typed_facts(response: Column, spec: FactSpec = CLINICAL_FACTS,
-                path: str = "$.structured_output[0].raw_message") -> list[Column]:
+                path: str = "$.structured_output[0].raw_message", parsed: bool = False) -> list[Column]:
     """The facts of a response JSON text as typed columns.
 
     Numbers: a JSON number, or text that reads as a decimal number; anything
     else gives NULL. Booleans: JSON true or false only. A NULL or
-    unparsable response gives NULL for every fact.
+    unparsable response gives NULL for every fact. With parsed, response is
+    already a variant (see with_typed_facts).
     """
-    v = F.try_parse_json(response)
+    v = response if parsed else F.try_parse_json(response)
     cols = []
     for f in spec.facts:
         x = F.try_variant_get(v, f"{path}.{f.name}", "variant")
@@ -134,6 +135,15 @@ def typed_facts(response: Column, spec: FactSpec = CLINICAL_FACTS,
     return cols
 
 
+def with_typed_facts(df: DataFrame, response_col: str, keep: list[str],
+                     spec: FactSpec = CLINICAL_FACTS) -> DataFrame:
+    """keep columns plus the typed facts of response_col, parsing each
+    response once (as a generator output, which Catalyst never copies back
+    into the seven fact expressions)."""
+    parsed = df.select(*keep, F.inline(F.array(F.struct(F.try_parse_json(F.col(response_col)).alias("_r")))))
+    return parsed.select(*keep, *typed_facts(F.col("_r"), spec, parsed=True))
+
+
 def all_facts_null(spec: FactSpec = CLINICAL_FACTS) -> Column:
     cond = F.lit(True)
     for n in spec.names:
@@ -144,11 +154,9 @@ def all_facts_null(spec: FactSpec = CLINICAL_FACTS) -> Column:
 def extract_rows(prompts: DataFrame, backend: Backend, now: datetime, spec: FactSpec = CLINICAL_FACTS) -> DataFrame:
     """Facts rows for prompt rows: one model call per row, then typed."""
     answered = complete_structured(prompts.select(KEY, "extraction_path", "prompt"), "prompt", backend, spec)
-    return answered.select(
-        KEY,
-        *typed_facts(F.col("response"), spec),
-        "extraction_path",
-        F.lit(now).cast("timestamp_ntz").alias("extracted_at"),
+    typed = with_typed_facts(answered, "response", [KEY, "extraction_path"], spec)
+    return typed.select(
+        KEY, *spec.names, "extraction_path", F.lit(now).cast("timestamp_ntz").alias("extracted_at"),
     )
 
 

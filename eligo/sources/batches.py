@@ -75,8 +75,11 @@ def record_fields(lines: DataFrame, fields: dict[str, tuple[str, str]], strict:
 
 def line_reason(lines: DataFrame) -> DataFrame:
     """The lines with reason: NAME (not a batch file), PARSE (not a JSON
-    object), NO_KEY (no non-empty text nct_id), or NULL for a loadable line."""
-    v = F.try_parse_json(F.col("line"))
+    object), NO_KEY (no non-empty text nct_id), or NULL for a loadable line.
+    Each line is parsed once, as a generator output."""
+    cols = lines.columns
+    lines = lines.select(*cols, F.inline(F.array(F.struct(F.try_parse_json(F.col("line")).alias("_v")))))
+    v = F.col("_v")
     # A JSON object is the only valid text that starts with "{" after white space.
     is_object = F.col("line").rlike(r"^[ \t\r\n]*\{")
     key_ok = _key_is_text(v) & (F.coalesce(F.try_variant_get(v, "$.nct_id", "string"), F.lit("")) != "")
@@ -85,7 +88,7 @@ def line_reason(lines: DataFrame) -> DataFrame:
         .when(v.isNull() | ~is_object, F.lit(PARSE))
         .when(~key_ok, F.lit(NO_KEY))
     )
-    return lines.select("*", reason.alias("reason"))
+    return lines.select(*cols, reason.alias("reason"))
 
 
 def invalid_lines(lines: DataFrame) -> DataFrame:
