@@ -15,33 +15,40 @@ def _facts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def match_patient(spark: SparkSession, tables_dir: str, bmi: float = 32.0) -> DataFrame:
+    """Studies that would accept a patient with this BMI and no diabetes, with title and BMI bounds."""
     trials = corpus.trials(spark, tables_dir, columns=["title"])
     return analytics.match_patient(_facts(spark, tables_dir), trials, bmi)
 
 
 def patient_trial_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every patient profile, how many current studies would accept them by BMI and diabetes status."""
     trials = corpus.trials(spark, tables_dir, columns=["title"])
     return analytics.patient_trial_counts(tables.patient_profiles(spark, tables_dir), _facts(spark, tables_dir), trials)
 
 
 def bmi_floor_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many studies set each BMI floor, from the latest facts per study."""
     return analytics.value_histogram(_facts(spark, tables_dir), "min_bmi")
 
 
 def hba1c_gate_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many studies set each HbA1c threshold, values as stored."""
     return analytics.value_histogram(_facts(spark, tables_dir), "hba1c_threshold")
 
 
 def fact_prevalence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How restrictive the corpus is: studies excluding pregnancy, bariatric surgery or diabetes, requiring diabetes, or gating HbA1c."""
     return analytics.fact_prevalence(_facts(spark, tables_dir))
 
 
 def fact_prevalence_by_phase(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The same restriction counts per study type and trial phase."""
     trials = corpus.trials(spark, tables_dir, columns=["study_type", "phases"])
     return analytics.fact_prevalence_by_phase(_facts(spark, tables_dir), trials)
 
 
 def bmi_floor_by_sponsor_class(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """BMI floor distribution per lead sponsor class."""
     trials = corpus.trials(spark, tables_dir, columns=["sponsor_class"])
     return analytics.bmi_floor_by_sponsor_class(_facts(spark, tables_dir), trials)
 

@@ -79,6 +79,7 @@ def load_labels(spark: SparkSession, tables_dir: str, root: str | None = None) -
 
 
 def invalid_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Labelled studies with a boolean cell that is not TRUE or FALSE, to fix before scoring."""
     return evaluate.invalid_labels(tables.label_sheet(spark, tables_dir))
 
 
@@ -96,6 +97,7 @@ def predict_eval(spark: SparkSession, tables_dir: str, n: int = 30, backend: Bac
 
 
 def flatten_facts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored raw model responses as seven typed fact columns, one row per response."""
     return evaluate.flatten_responses(tables.model_responses(spark, tables_dir))
 
 
@@ -104,18 +106,22 @@ def _predictions(spark: SparkSession, tables_dir: str, run_id: str) -> DataFrame
 
 
 def compare_to_labels(spark: SparkSession, tables_dir: str, run_id: str = "eval_run_2", tol: float = 0.01) -> DataFrame:
+    """Per label row with a prediction of the run, whether each fact matches (numbers within tol)."""
     return evaluate.compare(_labels(spark, tables_dir), _predictions(spark, tables_dir, run_id), CLINICAL_FACTS, tol)
 
 
 def field_accuracy(spark: SparkSession, tables_dir: str, run_id: str = "eval_run_2", tol: float = 0.01) -> DataFrame:
+    """Accuracy of each fact against the hand labels, numbers within tol."""
     return evaluate.field_accuracy(_labels(spark, tables_dir), _predictions(spark, tables_dir, run_id), CLINICAL_FACTS, tol)
 
 
 def overall_accuracy(spark: SparkSession, tables_dir: str, run_id: str = "eval_run_2") -> DataFrame:
+    """Share of correct labels over all seven facts, by exact equality."""
     return evaluate.overall_accuracy(_labels(spark, tables_dir), _predictions(spark, tables_dir, run_id))
 
 
 def disagreements(spark: SparkSession, tables_dir: str, run_id: str = "eval_run_2") -> DataFrame:
+    """Every label and prediction that differ exactly, as text, for failure analysis."""
     return evaluate.disagreements(_labels(spark, tables_dir), _predictions(spark, tables_dir, run_id))
 
 
@@ -133,6 +139,7 @@ def evaluate_run(spark: SparkSession, tables_dir: str, run_id: str = "eval_run_2
 
 def eval_run_delta(spark: SparkSession, tables_dir: str, before: str = "eval_run_1", after: str = "eval_run_2",
                    tol: float = 0.01) -> DataFrame:
+    """Per fact, which labelled studies improved, regressed or stayed between two runs."""
     flat = evaluate.flatten_responses(tables.model_responses(spark, tables_dir))
     return evaluate.run_delta(
         _labels(spark, tables_dir),

@@ -51,11 +51,13 @@ def study_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
 def select_studies(spark: SparkSession, tables_dir: str, condition: str | None = "obesity",
                    study_type: str | None = "INTERVENTIONAL", phases: list[str] | None = ("PHASE2", "PHASE3"),
                    limit: int = 2000) -> DataFrame:
+    """Studies by condition, study type and phase, most recently updated first, up to a cap."""
     cur = corpus.current_fields(spark, tables_dir, model.SELECT_FIELDS)
     return model.select_studies(cur, condition, study_type, list(phases) if phases else phases, limit)
 
 
 def preview_studies(spark: SparkSession, tables_dir: str, n: int = 20) -> DataFrame:
+    """Key and nine readable payload fields of the first current records by key."""
     cur = corpus.current_fields(spark, tables_dir, model.PREVIEW_FIELDS)
     return model.preview(cur, n)
 
@@ -85,11 +87,13 @@ def key_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def phase_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Studies per trial phase; a multi-phase study counts once per phase."""
     cur = corpus.current_fields(spark, tables_dir, {"phases": (profile.PHASES_PATH, "array<string>")})
     return profile.element_counts(cur, "phases", "phase")
 
 
 def study_type_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Studies per study type, NULL type included."""
     cur = corpus.current_fields(
         spark, tables_dir, {"study_type": ("$.protocolSection.designModule.studyType", "string")}
     )
@@ -106,43 +110,52 @@ def _present(spark: SparkSession, tables_dir: str, path: str, extra: dict | None
 
 
 def missing_phases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Studies whose payload has no phases key at all."""
     return profile.missing_count(_present(spark, tables_dir, profile.PHASES_PATH), "present", "no_phase_key")
 
 
 def criteria_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many studies carry the eligibility criteria text (JSON null and empty included)."""
     return profile.coverage(_present(spark, tables_dir, profile.CRITERIA_PATH), "present")
 
 
 def criteria_length_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Length profile of the criteria texts and a characters/4 token estimate."""
     cur = corpus.current_fields(spark, tables_dir, corpus.CRITERIA_FIELD)
     return profile.length_profile(cur, "criteria_text")
 
 
 def criteria_marker_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How structured the criteria texts are: header phrases, bullet marks, texts with neither word."""
     cur = _present(spark, tables_dir, profile.CRITERIA_PATH, corpus.CRITERIA_FIELD)
     return profile.marker_profile(cur, "present", "criteria_text")
 
 
 def criteria_length_extremes(spark: SparkSession, tables_dir: str, k: int = 3) -> DataFrame:
+    """The k longest and k shortest criteria texts, for reading by hand."""
     cur = corpus.current_fields(spark, tables_dir, corpus.CRITERIA_FIELD)
     return profile.length_extremes(cur, "criteria_text", k)
 
 
 def condition_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Studies listing each condition name, names compared exactly."""
     cur = corpus.current_fields(spark, tables_dir, {"conditions": model.SELECT_FIELDS["conditions"]})
     return profile.element_counts(cur, "conditions", "condition")
 
 
 def approx_criteria_length_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate criteria length quantiles (sketch-based) for capacity and cost planning."""
     return profile.approx_quantiles(corpus.criteria(spark, tables_dir), "criteria_chars")
 
 
 def approx_distinct_studies_per_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate distinct studies per batch (HyperLogLog++), cheap at any scale."""
     recs = batches.record_fields(tables.batch_lines(spark, tables_dir), {})
     return profile.approx_distinct_per_group(recs, "source_batch", KEY, "approx_keys")
 
 
 def approx_top_conditions(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """The ten most common condition names among current studies."""
     cur = corpus.current_fields(spark, tables_dir, {"conditions": model.SELECT_FIELDS["conditions"]})
     return profile.top_values(cur, "conditions", "condition", "approx_n", k)
 
@@ -150,34 +163,42 @@ def approx_top_conditions(spark: SparkSession, tables_dir: str, k: int = 10) ->
 # Splitting reports.
 
 def split_sections_lenient(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """First-version splitter: best-effort sections and a five-way method for every text."""
     return corpus.criteria_lenient(spark, tables_dir)
 
 
 def split_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows and share per final split method and flag."""
     return sections.split_report(corpus.criteria(spark, tables_dir))
 
 
 def split_report_lenient(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows, share and mean section lengths per lenient split method."""
     return sections.split_report_lenient(corpus.criteria_lenient(spark, tables_dir))
 
 
 def unsplit_rows(spark: SparkSession, tables_dir: str, n: int = 20) -> DataFrame:
+    """The texts the lenient splitter could not split cleanly, first rows by key."""
     return sections.unsplit_rows(corpus.criteria_lenient(spark, tables_dir), n)
 
 
 def split_text_loss(spark: SparkSession, tables_dir: str, keep: float = 0.8) -> DataFrame:
+    """Clean splits that keep less than `keep` of their text (a check that splitting loses nothing)."""
     return sections.split_text_loss(corpus.criteria(spark, tables_dir), keep)
 
 
 def split_invariants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows split yet flagged, and unsplit yet unflagged; both must be zero."""
     return sections.split_invariants(corpus.criteria(spark, tables_dir))
 
 
 def spot_check(spark: SparkSession, tables_dir: str, n: int = 8, width: int = 90, seed: str = "") -> DataFrame:
+    """A reproducible pseudo-random look at a few clean splits, with the start of each section."""
     return sections.spot_check(corpus.criteria(spark, tables_dir), n, width, seed)
 
 
 def fallback_queue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Studies routed to full-text extraction, with the lenient method that explains why."""
     cur = corpus.current_fields(spark, tables_dir, corpus.CRITERIA_FIELD)
     return sections.fallback_reasons(cur)
 

@@ -85,10 +85,12 @@ def build_prompts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def estimate_extraction_cost(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Model input and output tokens for extracting every criteria row, before any call."""
     return extract.estimate_cost(corpus.criteria(spark, tables_dir))
 
 
 def estimate_remaining_cost(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The same token estimate over the pending studies only."""
     crit = corpus.criteria(spark, tables_dir)
     return extract.estimate_remaining(extract.pending_rows(crit, tables.trial_facts(spark, tables_dir)))
 
@@ -119,14 +121,17 @@ def extract_dry_run(spark: SparkSession, tables_dir: str, n: int = 20, seed: str
 
 
 def extraction_health(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per extraction path, facts rows and failed (all-NULL) rows."""
     return extract.extraction_health(tables.trial_facts(spark, tables_dir))
 
 
 def reconcile_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Criteria rows against facts rows after extraction, and how many are pending."""
     return extract.reconcile_counts(corpus.criteria(spark, tables_dir), tables.trial_facts(spark, tables_dir))
 
 
 def failed_extractions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Studies whose extraction only ever failed, the targets of a retry."""
     return extract.failed_extractions(corpus.criteria(spark, tables_dir), tables.trial_facts(spark, tables_dir))
 
 
@@ -148,6 +153,7 @@ def criteria_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stale_facts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Studies whose criteria text changed after their facts were extracted."""
     return extract.stale_facts(criteria_versions(spark, tables_dir), tables.trial_facts(spark, tables_dir))
 
 
