@@ -114,9 +114,11 @@ def extract_dry_run(spark: SparkSession, tables_dir: str, n: int = 20, seed: str
     from eligo.functions.columns import seeded_md5
 
     sample = crit.orderBy(seeded_md5(seed, F.col(KEY)), F.col(KEY)).limit(n)
-    prompts = extract.build_prompts(sample).join(sample.select(KEY, "inclusion_text", "exclusion_text"), KEY)
-    answered = complete_structured(prompts.select(KEY, "inclusion_text", "exclusion_text", "prompt"), "prompt",
-                                   backend or RuleBackend())
+    # The prompt is a column of the sampled rows themselves, so the sample
+    # is taken once (no join back to it).
+    prompt = F.concat(F.lit(CLINICAL_FACTS.instruction), extract.criteria_block(sample))
+    prompts = sample.select(KEY, "inclusion_text", "exclusion_text", prompt.alias("prompt"))
+    answered = complete_structured(prompts, "prompt", backend or RuleBackend())
     return answered.select(KEY, "inclusion_text", "exclusion_text", "response")
 
 

@@ -113,10 +113,11 @@ def incremental_load_report(spark: SparkSession, tables_dir: str, cut: str = "20
     staged = SnapshotTable(spark, f"{root}/raw")
     load_into(spark, staged, part1, now)
     second = load_into(spark, staged, part2, max(run_time(), now + timedelta(microseconds=1)))
-    once = SnapshotTable(spark, f"{root}/raw_once")
-    load_into(spark, once, lines, now)
+    # One load of everything, compared without storing it: the latest
+    # record per key of all lines, joined to the staged table on the key.
+    once = ingest.latest_per_key(recs)
     a = staged.read().select(KEY, F.to_json("payload").alias("p"), "source_batch")
-    b = once.read().select(KEY, F.to_json("payload").alias("q"), F.col("source_batch").alias("sb"))
+    b = once.select(KEY, F.to_json("payload").alias("q"), F.col("source_batch").alias("sb"))
     diff = a.join(b, KEY, "full_outer").filter(
         ~F.col("p").eqNullSafe(F.col("q")) | ~F.col("source_batch").eqNullSafe(F.col("sb"))
     )
