@@ -127,3 +127,41 @@ def test_load_batches_payloads_equal_brute_force(spark, data_root, workdir):
         raw = ingest.load_batches(spark, tables_dir, root=f"{workdir}/{scale}")
         got = {r[0]: (json.loads(r[1]), r[2]) for r in raw.select("nct_id", F.to_json("payload"), "source_batch").collect()}
         assert got == {k: (v["payload"], v["source_batch"]) for k, v in docs.items()}
+
+
+def test_dry_run_samples_clean_rows_and_stores_nothing(spark, medium):
+    import hashlib
+
+    crit = {r["nct_id"]: r for r in ingest.build_criteria(spark, medium).collect()}
+    clean = sorted((k for k, r in crit.items() if r["split_method"] == "BOTH_HEADERS"),
+                   key=lambda k: (hashlib.md5(k.encode()).hexdigest(), k))[:20]
+    rows = extraction.extract_dry_run(spark, medium).collect()
+    assert sorted(r["nct_id"] for r in rows) == sorted(clean)
+    for r in rows:
+        assert (r["inclusion_text"], r["exclusion_text"]) == (crit[r["nct_id"]]["inclusion_text"], crit[r["nct_id"]]["exclusion_text"])
+        facts = json.loads(r["response"])["structured_output"][0]["raw_message"]
+        assert set(facts) == {"min_bmi", "max_bmi", "hba1c_threshold", "requires_diabetes", "excludes_diabetes",
+                              "excludes_prior_bariatric_surgery", "excludes_pregnancy"}
+
+
+def test_predict_eval_stores_one_conforming_response_per_sampled_study(spark, medium, workdir):
+    from eligo.plans import evaluation
+
+    sample = {r["nct_id"] for r in evaluation.freeze_eval_sample(spark, medium, root=f"{workdir}/s").collect()}
+    preds = evaluation.predict_eval(spark, medium, root=f"{workdir}/p").collect()
+    assert {r["nct_id"] for r in preds} == sample and len(preds) == len(sample)
+    for r in preds:
+        msg = json.loads(r["response"])["raw_message"]
+        assert all(isinstance(msg[k], bool) for k in ("requires_diabetes", "excludes_diabetes",
+                                                      "excludes_prior_bariatric_surgery", "excludes_pregnancy"))
+
+
+def test_compact_trial_facts_equals_brute_force(spark, medium, workdir):
+    rows = pq.read_table(os.path.join(medium, "trial_facts.parquet")).to_pylist()
+    latest = {}
+    for r in rows:
+        k = r["nct_id"]
+        if k not in latest or r["extracted_at"] > latest[k]:
+            latest[k] = r["extracted_at"]
+    got = {r["nct_id"]: r["extracted_at"] for r in extraction.compact_trial_facts(spark, medium, root=workdir).collect()}
+    assert got == latest
