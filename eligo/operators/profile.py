@@ -1,7 +1,8 @@
 """Profiling of the study documents and their criteria text.
 
-All outputs are aggregates with partial (map-side) aggregation, so only
-per-group partial results cross the network.
+Counts are aggregates with partial (map-side) aggregation, so only
+per-group partial results cross the network; extremes are per-task top-k
+merged once.
 """
 
 from __future__ import annotations

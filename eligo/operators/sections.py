@@ -1,8 +1,9 @@
 """Deterministic section splitting of criteria text.
 
 Headers are found with instr on ASCII-folded text, so positions count code
-points of the original text and sections are cut from it unchanged. All of
-it is narrow per-row work: no shuffle.
+points of the original text and sections are cut from it unchanged. The
+splitters are narrow per-row work with no shuffle; the reports aggregate
+their output.
 """
 
 from __future__ import annotations

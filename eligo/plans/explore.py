@@ -1,5 +1,7 @@
-"""Read-only jobs over the batch lines: study history, previews, profiles
-and split reports. Each takes a session and the folder holding the tables."""
+"""Jobs that describe the batch lines rather than build tables: study
+history, previews, profiles, validation and split reports. Each takes a
+session and the folder holding the tables; only invalid_batch_lines writes
+(its quarantine)."""
 
 from __future__ import annotations
 

@@ -3,8 +3,9 @@
 Parquet has no transactions, and Spark refuses to overwrite a path it is
 reading. So a table is a folder of immutable data folders plus a commit log:
 
-    <root>/data/<id>/      Parquet written by one Spark job
-    <root>/commits/        one small Parquet row per finished write
+    <root>/data/chunk=<id>/   Parquet written by one Spark job
+    <root>/commits/           one small Parquet row per finished write
+    <root>/compacted/         (append tables) committed chunks folded into one
 
 A write first writes its data folder; only when that job has succeeded does
 it append its id to the commit log. Readers look only at committed ids, so a
