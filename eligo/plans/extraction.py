@@ -9,6 +9,7 @@ the job's root folder.
 from __future__ import annotations
 
 import logging
+import math
 import uuid
 from datetime import datetime
 
@@ -36,9 +37,13 @@ def facts_table(spark: SparkSession, tables_dir: str, root: str) -> AppendTable:
     return AppendTable(spark, f"{root}/facts", FACTS_SCHEMA, base=[tables.table_path(tables_dir, "trial_facts")])
 
 
+DEFAULT_CALLS_PER_TASK = 1000
+
+
 def extract_in_chunks(spark: SparkSession, todo: DataFrame, table: AppendTable, backend: Backend,
                       now: datetime, work: str, chunk_rows: int = DEFAULT_CHUNK_ROWS,
-                      spec: FactSpec = CLINICAL_FACTS) -> tuple[list[str], int]:
+                      spec: FactSpec = CLINICAL_FACTS,
+                      calls_per_task: int = DEFAULT_CALLS_PER_TASK) -> tuple[list[str], int]:
     """Extract criteria rows and append the facts in committed chunks.
 
     The rows to do are stored once (the only pass over the batch lines);
@@ -46,8 +51,10 @@ def extract_in_chunks(spark: SparkSession, todo: DataFrame, table: AppendTable,
     are then stored partitioned by a hash bucket of the key, so each chunk
     job reads only its own folder and the model never sees a row twice
     within a run. A stop loses at most the chunk in flight; a restart
-    recomputes what is still to do from the table. Returns the committed
-    chunk ids and the number of rows extracted.
+    recomputes what is still to do from the table. Each chunk is spread
+    over tasks of at most about calls_per_task prompts, so a lost or retried
+    task repeats at most that many model calls. Returns the committed chunk
+    ids and the number of rows extracted.
     """
     tag = uuid.uuid4().hex[:8]
     stored = write_once(todo.select(KEY, "criteria_text", "inclusion_text", "exclusion_text", "needs_llm_split"),
@@ -56,14 +63,15 @@ def extract_in_chunks(spark: SparkSession, todo: DataFrame, table: AppendTable,
     if n == 0:
         return [], 0
     log.info("to extract: %s", extract.estimate_remaining(stored).first().asDict())
-    n_chunks = max(1, -(-n // max(1, chunk_rows)))
+    n_chunks = max(1, math.ceil(n / max(1, chunk_rows)))
     prompts = extract.build_prompts(stored, spec).drop("criteria_block")
     prompts = prompts.withColumn("_chunk", F.pmod(F.xxhash64(KEY), F.lit(n_chunks)).cast("int"))
     path = f"{work}/prompts-{tag}"
     prompts.write.partitionBy("_chunk").parquet(path)
+    tasks = max(1, math.ceil(math.ceil(n / n_chunks) / max(1, calls_per_task)))
     ids = []
     for c in range(n_chunks):
-        part = spark.read.parquet(path).filter(F.col("_chunk") == c)
+        part = spark.read.parquet(path).filter(F.col("_chunk") == c).repartition(tasks)
         ids.append(table.append(extract.extract_rows(part, backend, now, spec), label=f"chunk{c:05d}"))
         log.info("committed chunk %d of %d", c + 1, n_chunks)
     return ids, n
