@@ -95,3 +95,18 @@ def test_agreement_counts_matching_answers(spark):
                                ("C", 27.0, 40.0, 7.0, True, False, False, True)], PREDS)
     got = {r["field"]: (r["compared"], r["agreeing"], r["agreement_pct"]) for r in evaluate.agreement(a, b).collect()}
     assert got["min_bmi"] == (1, 1, 100.0) and got["excludes_diabetes"] == (1, 0, 0.0)
+
+
+def test_samples_do_not_depend_on_partitioning(spark):
+    from eligo.operators import sections
+
+    rows = [(f"NCT{i:08d}", "Inclusion Criteria: a Exclusion Criteria: b", f"t{i}") for i in range(300)]
+    base = spark.createDataFrame(rows, "nct_id string, criteria_text string, title string")
+    results = set()
+    for parts in (1, 3, 17):
+        df = base.repartition(parts)
+        crit = sections.split_sections(df)
+        sample = tuple(sorted(r["nct_id"] for r in evaluate.eval_sample(crit, df, 30).collect()))
+        spot = tuple(sorted(r["nct_id"] for r in sections.spot_check(crit, 8).collect()))
+        results.add((sample, spot))
+    assert len(results) == 1

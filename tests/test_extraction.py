@@ -97,3 +97,20 @@ def test_retry_targets_only_failed_keys(spark, workdir):
     folder = _tables(spark, f"{workdir}/t")
     out = extraction.retry_failed_extractions(spark, folder, root=f"{workdir}/run").collect()
     assert [(r["nct_id"], r["attempts"], r["succeeded"]) for r in out] == [("NCT2", 1, True)]
+
+
+class NoCallsBackend:
+    """A backend that fails the test if the model is called at all."""
+
+    def __call__(self):
+        def client(prompts, schema, temperature, max_tokens):
+            raise AssertionError("the model was called")
+        return client
+
+
+def test_second_run_makes_no_model_calls(spark, workdir):
+    folder = _tables(spark, f"{workdir}/t")
+    root = f"{workdir}/run"
+    extraction.extract_facts(spark, folder, root=root)
+    again = extraction.extract_facts(spark, folder, root=root, backend=NoCallsBackend())
+    assert again.count() == 0
