@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eligo.llm import decontaminate, language, mixing, near_duplicates, neighbours, repeated_lines
+from eligo.llm import decontaminate, language, mixing, near_duplicates, neighbours, repeated_lines, repeated_passages, toxicity
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -55,3 +55,19 @@ def benchmark_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Words of every document that lie in a 10-word passage of a benchmark item."""
     found = decontaminate.contamination(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
     return found.select("doc_id", "n_words", "n_hit", "n_items", "items_sha256", "contaminated")
+
+
+def toxic_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Toxicity of every document; fold 0 of 5 is held out of training."""
+    docs = _table(spark, tables_dir, "documents")
+    held_out = _fold(5) == 0
+    labels = _table(spark, tables_dir, "labels").select("doc_id", "toxic")
+    model = toxicity.fit(docs.where(~held_out).select("doc_id", "text").join(labels, "doc_id").select("text", "toxic"))
+    scored = toxicity.score(docs, model, ["doc_id", held_out.alias("held_out")])
+    return scored.select("doc_id", "held_out", "score", (F.col("score") >= 0.5).cast("int").alias("predicted"), "passages")
+
+
+def documents_without_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Digest of every document without the 50-word passages that an earlier one has."""
+    docs = _table(spark, tables_dir, "documents")
+    return repeated_passages.remove_repeated_passages(docs, ["doc_id"]).drop("kept")

@@ -19,15 +19,17 @@ _SPACES = np.frombuffer(b"\x20\t\n\x0b\x0c\r", np.uint8)
 _BASE = np.uint64(0x9E3779B97F4A7C13)
 
 
-def _byte_values(fold_case: bool) -> np.ndarray:
+def _byte_values(fold_case: bool, letters: bool) -> np.ndarray:
     values = np.random.default_rng(20240229).integers(1, 2**63, 256, np.uint64) * np.uint64(2) + np.uint64(1)
     if fold_case:
         values[ord("A") : ord("Z") + 1] = values[ord("a") : ord("z") + 1]
     values[_SPACES] = 0
+    if letters:
+        values[[b for b in range(128) if not chr(b).isalpha()]] = 0
     return values
 
 
-_VALUES = {fold: _byte_values(fold) for fold in (False, True)}
+_VALUES = {(fold, letters): _byte_values(fold, letters) for fold in (False, True) for letters in (False, True)}
 _powers = np.ones(1, np.uint64)
 
 
@@ -78,14 +80,15 @@ def chunks(column: pa.Array | pa.ChunkedArray, size: int = CHUNK_BYTES) -> Itera
         at = to
 
 
-def words_of(column: pa.Array, fold_case: bool = False) -> Words:
+def words_of(column: pa.Array, fold_case: bool = False, letters: bool = False) -> Words:
     """Words of each row of a large_string column; null has none. With
-    ``fold_case`` the hashes take A-Z as a-z."""
+    ``fold_case`` the hashes take A-Z as a-z. With ``letters`` only ASCII
+    letters and non-ASCII characters make words; all else separates them."""
     offsets = np.frombuffer(column.buffers()[1], np.int64)[column.offset : column.offset + len(column) + 1]
     buffer = column.buffers()[2]
     data = np.frombuffer(buffer, np.uint8)[offsets[0] : offsets[-1]] if buffer else np.zeros(0, np.uint8)
     offsets = offsets - offsets[0]
-    values = _VALUES[fold_case][data]
+    values = _VALUES[fold_case, letters][data]
     inside = np.zeros(len(data) + 2, bool)
     inside[1:-1] = values != 0
     starts, ends = inside[1:] & ~inside[:-1], inside[:-1] & ~inside[1:]
@@ -102,9 +105,9 @@ def words_of(column: pa.Array, fold_case: bool = False) -> Words:
     return Words(data, first, start, end, mix(sums))
 
 
-def prefix_hash(words: Words, n: int, fold_case: bool = False) -> np.ndarray:
-    """Hash of the first n bytes of each word; words of n bytes or fewer get 0."""
-    values, powers = _VALUES[fold_case], _power_table(n)
+def prefix_hash(words: Words, n: int) -> np.ndarray:
+    """Hash of the first n bytes of each word, A-Z taken as a-z; words of n bytes or fewer get 0."""
+    values, powers = _VALUES[True, False], _power_table(n)
     longer = words.end - words.start > n
     at = words.start[longer]
     total = np.zeros(len(at), np.uint64)
