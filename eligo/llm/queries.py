@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eligo.llm import decontaminate, language, mixing, near_duplicates, neighbours, repeated_lines, repeated_passages, toxicity
+from eligo.llm import decontaminate, language, language_model, mixing, near_duplicates, neighbours, repeated_lines, repeated_passages, toxicity
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -71,3 +71,9 @@ def documents_without_repeated_passages(spark: SparkSession, tables_dir: str) ->
     """Digest of every document without the 50-word passages that an earlier one has."""
     docs = _table(spark, tables_dir, "documents")
     return repeated_passages.remove_repeated_passages(docs, ["doc_id"]).drop("kept")
+
+
+def document_log_probabilities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log-probability of every document; fold 2 of 7 is held out of training."""
+    held_out = _fold(7) == 2
+    return language_model.score(_table(spark, tables_dir, "documents"), ~held_out, ["doc_id", held_out.alias("held_out")])
