@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eligo.llm import decontaminate, language, language_model, mixing, near_duplicates, neighbours, repeated_lines, repeated_passages, toxicity
+from eligo.llm import personal_data as personal_data_spans
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -77,3 +78,8 @@ def document_log_probabilities(spark: SparkSession, tables_dir: str) -> DataFram
     """Log-probability of every document; fold 2 of 7 is held out of training."""
     held_out = _fold(7) == 2
     return language_model.score(_table(spark, tables_dir, "documents"), ~held_out, ["doc_id", held_out.alias("held_out")])
+
+
+def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Personal data in every document."""
+    return personal_data_spans.find_personal_data(_table(spark, tables_dir, "documents"), ["doc_id"])
