@@ -132,10 +132,14 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     labels = nodes.select("id", F.col("id").alias("component"))
     links, turn, idle = None, 0, 0
     while idle < IDLE_TURNS:
-        members = buckets.join(labels, "id")
+        weights = labels.groupBy("component").agg(F.count("*").alias("weight"))
+        members = buckets.join(labels.join(weights, "component"), "id")
+        order = F.xxhash64("id", F.lit(turn), "key") if turn else F.col("id")
+        # Every other turn asks a member of the largest component, so that only those outside it are tested.
+        leader = F.struct((-F.col("weight") * (turn % 2)).alias("weight"), order.alias("order"), "id", "component")
         apart = members.groupBy("key").agg(
             F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("size"),
-            F.min(F.struct((F.xxhash64("id", F.lit(turn), "key") if turn else F.col("id")).alias("order"), "id", "component")).alias("one"),
+            F.min(leader).alias("one"),
         ).where("low < high").select("key", F.col("one.id").alias("a"), F.col("one.component").alias("its"), "size")
         members = stored(members.join(apart, "key"), "members")
         new = stored(_confirmed(_pairs(members.where("component != its"), "a", "id"), nodes, texts, words, percent), "confirmed")
