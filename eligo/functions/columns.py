@@ -3,6 +3,8 @@ they stay inside whole-stage code generation."""
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -82,6 +84,12 @@ def batch_time(stamp: Column) -> Column:
     return F.try_to_timestamp(stamp, F.lit(BATCH_STAMP_FORMAT)).cast("timestamp_ntz")
 
 
+def at_time(time: datetime) -> Column:
+    """A run time as a timestamp without time zone. It travels as text: a
+    datetime literal would be shifted by the machine's own time zone."""
+    return F.lit(time.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def seeded_md5(seed: str, key: Column) -> Column:
     """Lower-case hex MD5 of seed + key: a reproducible, partition-independent
     pseudo-random order."""

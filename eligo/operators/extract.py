@@ -14,7 +14,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from eligo.functions.columns import batch_time, code_points, int_half_up, ratio_half_up
+from eligo.functions.columns import at_time, batch_time, code_points, int_half_up, ratio_half_up
 from eligo.operators.complete import Backend, complete_structured
 from eligo.spec import (
     CHARS_PER_TOKEN,
@@ -151,12 +151,13 @@ def all_facts_null(spec: FactSpec = CLINICAL_FACTS) -> Column:
     return cond
 
 
-def extract_rows(prompts: DataFrame, backend: Backend, now: datetime, spec: FactSpec = CLINICAL_FACTS) -> DataFrame:
+def extract_rows(prompts: DataFrame, backend: Backend, now: datetime, spec: FactSpec = CLINICAL_FACTS,
+                 spread: bool = True) -> DataFrame:
     """Facts rows for prompt rows: one model call per row, then typed."""
-    answered = complete_structured(prompts.select(KEY, "extraction_path", "prompt"), "prompt", backend, spec)
+    answered = complete_structured(prompts.select(KEY, "extraction_path", "prompt"), "prompt", backend, spec, spread=spread)
     typed = with_typed_facts(answered, "response", [KEY, "extraction_path"], spec)
     return typed.select(
-        KEY, *spec.names, "extraction_path", F.lit(now).cast("timestamp_ntz").alias("extracted_at"),
+        KEY, *spec.names, "extraction_path", at_time(now).alias("extracted_at"),
     )
 
 

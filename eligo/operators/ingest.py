@@ -13,6 +13,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from eligo.functions.columns import at_time
 from eligo.spec import KEY
 
 
@@ -33,7 +34,7 @@ def raw_rows(records: DataFrame, now: datetime) -> DataFrame:
     """The raw study table built from records into an empty target."""
     latest = latest_per_key(records)
     return latest.select(
-        KEY, "payload", "source_batch", F.lit(now).cast("timestamp_ntz").alias("ingested_at")
+        KEY, "payload", "source_batch", at_time(now).alias("ingested_at")
     )
 
 
@@ -47,7 +48,7 @@ def upsert(target: DataFrame, incoming: DataFrame, now: datetime, only_newer: bo
     overwrite newer data.
     """
     stamped = incoming.select(
-        KEY, "payload", "source_batch", F.lit(now).cast("timestamp_ntz").alias("ingested_at")
+        KEY, "payload", "source_batch", at_time(now).alias("ingested_at")
     )
     if only_newer:
         older = target.alias("t").join(stamped.alias("s"), KEY, "inner").filter(

@@ -62,11 +62,12 @@ SELECT_FIELDS = {
 def select_studies(current: DataFrame, condition: str | None = "obesity",
                    study_type: str | None = "INTERVENTIONAL",
                    phases: list[str] | None = ("PHASE2", "PHASE3"),
-                   limit: int = 2000) -> DataFrame:
+                   limit: int = 2000, statuses: list[str] | None = None) -> DataFrame:
     """Studies matching optional filters, most recently updated first.
 
     condition matches as an ASCII-case-insensitive substring of any
-    condition name; study_type exactly; phases when any element is shared.
+    condition name; study_type exactly; phases when any element is shared;
+    statuses when the overall status is one of them.
     A missing path fails its filter. Ties on the update date go by key.
     """
     df = current
@@ -80,6 +81,8 @@ def select_studies(current: DataFrame, condition: str | None = "obesity",
     if phases is not None:
         wanted = F.array(*[F.lit(p) for p in phases])
         df = df.filter(F.coalesce(F.arrays_overlap("phases", wanted), F.lit(False)))
+    if statuses is not None:
+        df = df.filter(F.col("overall_status").isin(list(statuses)))
     top = df.orderBy(F.col("last_update").desc_nulls_last(), F.col(KEY).asc()).limit(limit)
     # Numbering happens after the cap, over at most `limit` rows.
     w = Window.orderBy(F.col("last_update").desc_nulls_last(), F.col(KEY).asc())

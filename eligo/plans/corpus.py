@@ -13,6 +13,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eligo.functions.columns import at_time
 from eligo.operators import ingest, model, sections
 from eligo.sources import batches, tables
 from eligo.spec import KEY, TRIAL_FIELDS
@@ -47,7 +48,7 @@ def trials(spark: SparkSession, tables_dir: str, now: datetime | None = None,
     wanted = [f for f in TRIAL_FIELDS if columns is None or f.column in columns]
     cur = current_fields(spark, tables_dir, model.field_map(wanted))
     out = cur.select(KEY, *[f.column for f in wanted], "source_batch")
-    stamp = F.lit(now).cast("timestamp_ntz") if now is not None else F.lit(None).cast("timestamp_ntz")
+    stamp = at_time(now) if now is not None else F.lit(None).cast("timestamp_ntz")
     return out.withColumn("ingested_at", stamp)
 
 

@@ -93,7 +93,9 @@ def predict_eval(spark: SparkSession, tables_dir: str, n: int = 30, backend: Bac
     prompts = extract.build_prompts(crit).select(KEY, "prompt")
     answered = complete_structured(prompts, "prompt", backend or RuleBackend())
     first = F.try_variant_get(F.try_parse_json(F.col("response")), "$.structured_output[0]", "variant")
-    return write_once(answered.select(KEY, F.to_json(first).alias("response")), f"{root}/eval_predictions")
+    table = SnapshotTable(spark, f"{root}/eval_predictions")
+    table.replace(answered.select(KEY, F.to_json(first).alias("response")), label="predictions")
+    return table.read()
 
 
 def flatten_facts(spark: SparkSession, tables_dir: str) -> DataFrame:

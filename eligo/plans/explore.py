@@ -52,10 +52,10 @@ def study_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def select_studies(spark: SparkSession, tables_dir: str, condition: str | None = "obesity",
                    study_type: str | None = "INTERVENTIONAL", phases: list[str] | None = ("PHASE2", "PHASE3"),
-                   limit: int = 2000) -> DataFrame:
-    """Studies by condition, study type and phase, most recently updated first, up to a cap."""
+                   limit: int = 2000, statuses: list[str] | None = None) -> DataFrame:
+    """Studies by condition, study type, phase and status, most recently updated first, up to a cap."""
     cur = corpus.current_fields(spark, tables_dir, model.SELECT_FIELDS)
-    return model.select_studies(cur, condition, study_type, list(phases) if phases else phases, limit)
+    return model.select_studies(cur, condition, study_type, list(phases) if phases else phases, limit, statuses)
 
 
 def preview_studies(spark: SparkSession, tables_dir: str, n: int = 20) -> DataFrame:

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from eligo.functions.columns import at_time
 from eligo.functions.rules import RuleBackend
 from eligo.operators import extract, ingest, sections
 from eligo.operators.complete import Backend, complete_structured
@@ -72,7 +73,7 @@ def extract_in_chunks(spark: SparkSession, todo: DataFrame, table: AppendTable,
     ids = []
     for c in range(n_chunks):
         part = spark.read.parquet(path).filter(F.col("_chunk") == c).repartition(tasks)
-        ids.append(table.append(extract.extract_rows(part, backend, now, spec), label=f"chunk{c:05d}"))
+        ids.append(table.append(extract.extract_rows(part, backend, now, spec, spread=False), label=f"chunk{c:05d}"))
         log.info("committed chunk %d of %d", c + 1, n_chunks)
     return ids, n
 
@@ -208,17 +209,17 @@ def retry_failed_extractions(spark: SparkSession, tables_dir: str, rounds: int =
     now = now or run_time()
     backend = backend or RuleBackend()
     table = facts_table(spark, tables_dir, root)
+    work = f"{root}/retry-{uuid.uuid4().hex}"  # a rerun on the same root starts from the facts appended so far
     crit = corpus.criteria(spark, tables_dir)
-    targets = write_once(
-        extract.failed_extractions(crit, tables.trial_facts(spark, tables_dir)).select(KEY), f"{root}/targets"
-    )
+    targets = extract.failed_extractions(crit, table.read()).select(KEY)
+    crit = write_once(crit.join(targets, KEY, "left_semi"), f"{work}/targets")
     attempts_paths: list[str] = []
     for r in range(1, rounds + 1):
         done = (
             spark.read.schema(ATTEMPT_SCHEMA).parquet(*attempts_paths).filter(F.col("succeeded")).select(KEY)
             if attempts_paths else spark.createDataFrame([], "nct_id string")
         )
-        remaining = crit.join(targets, KEY, "left_semi").join(done, KEY, "left_anti")
+        remaining = crit.join(done, KEY, "left_anti")
         if remaining.limit(1).count() == 0:
             break
         prompts = extract.build_prompts(remaining)
@@ -226,9 +227,9 @@ def retry_failed_extractions(spark: SparkSession, tables_dir: str, rounds: int =
         ok = ~extract.all_facts_null()
         # Store the round's results once; both the attempt log and the
         # appended successes read the stored rows, so each call runs once.
-        stored = write_once(rows.withColumn("succeeded", ok), f"{root}/round-{r}")
+        stored = write_once(rows.withColumn("succeeded", ok), f"{work}/round-{r}")
         table.append(stored.filter(F.col("succeeded")).drop("succeeded"), label=f"retry{r}")
-        attempt_path = f"{root}/attempts-{r}"
+        attempt_path = f"{work}/attempts-{r}"
         stored.select(KEY, F.lit(r).alias("round"), "succeeded").write.parquet(attempt_path)
         attempts_paths.append(attempt_path)
     if not attempts_paths:
@@ -266,11 +267,10 @@ def daily_refresh(spark: SparkSession, tables_dir: str, backend: Backend | None
     raw = SnapshotTable(spark, f"{root}/raw")
     load_into(spark, raw, tables.batch_lines(spark, tables_dir), now)
     trials_t = SnapshotTable(spark, f"{root}/trials")
-    trials_t.replace(model.flatten_payload(raw.read()).withColumn("ingested_at", F.lit(now).cast("timestamp_ntz")), label="trials")
+    trials_t.replace(model.flatten_payload(raw.read()).withColumn("ingested_at", at_time(now)), label="trials")
     crit_t = SnapshotTable(spark, f"{root}/criteria")
-    crit_t.replace(sections.split_sections(trials_t.read()), label="criteria")
+    crit_t.replace(sections.split_sections(trials_t.read()), label="criteria", check=check_split)
     crit = crit_t.read()
-    check_split(crit)
     table = facts_table(spark, tables_dir, root)
     facts_before = table.read().count()
     pending = extract.pending_rows(crit, table.read())

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from eligo.functions.columns import at_time
 from eligo.operators import ingest, sections
 from eligo.plans import corpus
 from eligo.session import new_workspace, run_time
@@ -35,15 +36,21 @@ class LoadError(RuntimeError):
     pass
 
 
+def check_keys(raw: DataFrame) -> None:
+    audit = ingest.key_audit(raw).first()
+    if not audit["keys_ok"]:
+        raise LoadError(f"raw table has {audit['total_rows']} rows for {audit['distinct_keys']} keys")
+
+
 def load_into(spark: SparkSession, raw: SnapshotTable, lines: DataFrame, now: datetime,
               only_newer: bool = False) -> dict:
     """Upsert the records of batch lines into a raw table snapshot.
 
-    The new snapshot becomes current only when its write has succeeded: a
-    malformed line fails the write and leaves the table as it was. The
-    lines are parsed and shuffled once, by that write; the inserted and
-    updated counts and the key check then read the stored snapshot (the rows
-    this run stamped are the incoming ones). Raises if a key repeats.
+    The new snapshot becomes current only when its write has succeeded and
+    its keys are unique: a malformed line or a repeated key raises and leaves
+    the table as it was. The lines are parsed and shuffled once, by that
+    write; the key check and the inserted and updated counts read the stored
+    rows (those this run stamped are the incoming ones).
     """
     had_target = raw.current_path() is not None
     target = raw.read(RAW_SCHEMA)
@@ -52,17 +59,14 @@ def load_into(spark: SparkSession, raw: SnapshotTable, lines: DataFrame, now: da
         if last is not None and last >= now:
             raise LoadError(f"run time {now} is not later than the table's last load {last}")
     incoming = ingest.latest_per_key(batches.records(lines)).select(KEY, "payload", "source_batch")
-    raw.replace(ingest.upsert(target, incoming, now, only_newer=only_newer), label="raw")
+    raw.replace(ingest.upsert(target, incoming, now, only_newer=only_newer), label="raw", check=check_keys)
     snapshot = raw.read()
-    stamped = snapshot.filter(F.col("ingested_at") == F.lit(now).cast("timestamp_ntz")).select(KEY)
+    stamped = snapshot.filter(F.col("ingested_at") == at_time(now)).select(KEY)
     if had_target:
         counts = ingest.upsert_counts(target, stamped).first().asDict()
     else:
         counts = {"inserted": stamped.count(), "updated": 0}
-    audit = ingest.key_audit(snapshot).first()
-    if not audit["keys_ok"]:
-        raise LoadError(f"raw table has {audit['total_rows']} rows for {audit['distinct_keys']} keys")
-    counts.update(rows=audit["total_rows"])
+    counts.update(rows=snapshot.count())
     log.info("loaded batches: %s", counts)
     return counts
 
@@ -151,10 +155,8 @@ def build_criteria(spark: SparkSession, tables_dir: str, root: str | None = None
     """Replace the criteria table, after checking the split invariant on it."""
     root = root or new_workspace(spark, "build_criteria")
     table = SnapshotTable(spark, f"{root}/criteria")
-    table.replace(corpus.criteria(spark, tables_dir), label="criteria")
-    out = table.read()
-    check_split(out)
-    return out
+    table.replace(corpus.criteria(spark, tables_dir), label="criteria", check=check_split)
+    return table.read()
 
 
 # DuckDB SQL over api_pages giving the studies pages_to_batch keeps and their

@@ -19,6 +19,7 @@ paths that hold rows written before (read, never modified).
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -69,22 +70,27 @@ class _Folder:
                 self._ids = []
         return list(self._ids)
 
-    def _write(self, df: DataFrame, label: str, partition_by: list[str] | None = None) -> str:
+    def _write(self, df: DataFrame, label: str, partition_by: list[str] | None = None,
+               check: Callable[[DataFrame], None] | None = None) -> str:
+        """Write, check and only then commit: rows that fail the check (it
+        raises) never become visible."""
         id_ = _new_id(label)
         writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(self._data(id_))
-        rows = self.spark.read.schema(df.schema).parquet(self._data(id_)).count()
-        self._commit(id_, rows)
+        written = self.spark.read.schema(df.schema).parquet(self._data(id_))
+        if check:
+            check(written)
+        self._commit(id_, written.count())
         return id_
 
 
 class SnapshotTable(_Folder):
     """A table replaced as a whole; readers see the last committed snapshot."""
 
-    def replace(self, df: DataFrame, label: str = "") -> str:
-        return self._write(df, label)
+    def replace(self, df: DataFrame, label: str = "", check: Callable[[DataFrame], None] | None = None) -> str:
+        return self._write(df, label, check=check)
 
     def current_path(self) -> str | None:
         ids = self.committed()
@@ -103,8 +109,8 @@ class SnapshotTable(_Folder):
 class AppendTable(_Folder):
     """An append-only table: base paths plus every committed chunk.
 
-    compact() folds the committed chunks into one snapshot labelled with the
-    last chunk it covers; reads then use that snapshot plus newer chunks, so
+    compact() folds the committed chunks into one snapshot and lists the
+    chunks it covers; reads then use that snapshot plus all others, so
     the number of folders a read lists stays bounded however many small
     appends (for example streaming micro-batches) the table has taken.
     Chunk folders are never deleted, so ids stay readable by read_ids.
@@ -117,6 +123,7 @@ class AppendTable(_Folder):
         self.base = list(base or [])
         self.partition_by = list(partition_by or [])
         self._compacted = SnapshotTable(spark, f"{self.root}/compacted")
+        self._folded: dict[str, set[str]] = {}
 
     def append(self, df: DataFrame, label: str = "") -> str:
         return self._write(df.select(*[f.name for f in self.schema.fields]), label, self.partition_by or None)
@@ -147,16 +154,19 @@ class AppendTable(_Folder):
         reader = self.spark.read.schema(self.schema).option("basePath", f"{self.root}/data")
         return reader.parquet(*[self._data(i) for i in ids]).select(*names)
 
-    def _covered(self) -> tuple[str, str | None]:
-        """(last chunk id folded into the compacted snapshot, its path)."""
+    def _covered(self) -> tuple[set[str], str | None]:
+        """(ids of the chunks folded into the compacted snapshot, its path)."""
         ids = self._compacted.committed()
         if not ids:
-            return "", None
-        return ids[-1].split("-", 2)[2], self._compacted.current_path()
+            return set(), None
+        if ids[-1] not in self._folded:
+            listed = self.spark.read.schema("id string").parquet(f"{self._compacted.root}/covers/{ids[-1].rsplit('-', 1)[1]}")
+            self._folded = {ids[-1]: {r["id"] for r in listed.collect()}}
+        return self._folded[ids[-1]], self._compacted.current_path()
 
     def uncompacted(self) -> list[str]:
         covered, _ = self._covered()
-        return [i for i in self.committed() if i > covered]
+        return [i for i in self.committed() if i not in covered]
 
     def _appended(self) -> DataFrame | None:
         names = [f.name for f in self.schema.fields]
@@ -180,11 +190,10 @@ class AppendTable(_Folder):
         newer = self.uncompacted()
         if not newer:
             return
-        rows = self._appended()
-        self._compacted._write(rows, newer[-1], self.partition_by or None)
-
-    def paths(self) -> list[str]:
-        return self.base + [self._data(i) for i in self.committed()]
+        rows, label = self._appended(), uuid.uuid4().hex
+        covers = self.spark.createDataFrame([(i,) for i in self.committed()], "id string")
+        covers.coalesce(1).write.parquet(f"{self._compacted.root}/covers/{label}")
+        self._compacted._write(rows, label, self.partition_by or None)
 
     def read(self) -> DataFrame:
         names = [f.name for f in self.schema.fields]

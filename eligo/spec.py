@@ -57,9 +57,9 @@ class FactSpec:
 
     facts: tuple[Fact, ...]
     instruction: str = (
-        "You extract structured eligibility facts from one clinical study. "
-        "Use only the text given below. Give null for a number that the text does "
-        "not state, and do not guess or infer. "
+        "Fill in the response schema from the eligibility criteria that follow. "
+        "Every field is required: a number that the criteria leave open is null, "
+        "a condition that they do not mention is false. "
     )
 
     @property
@@ -103,8 +103,7 @@ CLINICAL_FACTS = FactSpec(
              "HbA1c limit in percent; a value given in mmol/mol is converted to percent."),
         Fact("requires_diabetes", "boolean", "True when enrolment needs a diabetes diagnosis."),
         Fact("excludes_diabetes", "boolean",
-             "True when diabetes of any form or subtype (type 1, type 2, insulin-dependent) "
-             "rules a participant out."),
+             "True when an exclusion criterion is met by having diabetes, whichever kind it names."),
         Fact("excludes_prior_bariatric_surgery", "boolean",
              "True when earlier bariatric or other weight-loss surgery rules a participant out."),
         Fact("excludes_pregnancy", "boolean",

@@ -51,7 +51,7 @@ def test_concurrent_calls_keep_row_order(spark):
     df = spark.createDataFrame([(str(i), f"INCLUSION SECTION:\n* BMI >= {20 + i}\n\n\nEXCLUSION SECTION:\n") for i in range(50)],
                                "nct_id string, prompt string").repartition(2)
     one = {r["nct_id"]: r["response"] for r in complete_structured(df, "prompt", RuleBackend()).collect()}
-    many = {r["nct_id"]: r["response"] for r in complete_structured(df, "prompt", RuleBackend(), concurrency=4, group_size=3).collect()}
+    many = {r["nct_id"]: r["response"] for r in complete_structured(df, "prompt", RuleBackend(), concurrency=4).collect()}
     assert one == many
     assert json.loads(many["7"])["structured_output"][0]["raw_message"]["min_bmi"] == 27.0
 
