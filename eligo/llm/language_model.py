@@ -220,7 +220,8 @@ def score(docs: DataFrame, training: Column, keep: list[str | Column]) -> DataFr
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     # Copies of one text would share a part, so the place in it also depends on the kept columns.
     packed = docs.select(F.struct(*keep).alias("row"), "text").withColumn("part", F.pmod(F.xxhash64("text", "row"), F.lit(max(1, size // PART_BYTES))).cast("int"))
-    wanted = packed.select("part", "text").groupBy("part").applyInArrow(_words_wanted, "part int, token long")
+    # The same columns as in the cogroup below, so that texts are shuffled once for both.
+    wanted = packed.groupBy("part").applyInArrow(_words_wanted, "part int, token long")
     met = wanted.join(counts.select("token", "count"), "token")
     numbers = {"n_tokens": LongType(), "n_known": LongType(), "train_tokens": LongType(), "base_score": DoubleType(), "score": DoubleType()}
     schema = StructType([packed.schema["row"], *(StructField(name, kind) for name, kind in numbers.items())])
