@@ -34,6 +34,25 @@ def match_patient(facts: DataFrame, trials: DataFrame, bmi: float = 32.0,
     return q.join(trials.select(KEY, "title"), KEY, "inner").select(KEY, "title", "min_bmi", "max_bmi")
 
 
+def match_patient_hba1c(facts: DataFrame, gates: DataFrame, trials: DataFrame, bmi: float = 32.0, hba1c: float = 6.5) -> DataFrame:
+    """Studies a patient without diabetes could join with this BMI and HbA1c
+    (percent). A threshold lets the patient in only where its reviewed bound
+    (MIN or MAX) does; without a reviewed bound it is taken as unmet."""
+    level = F.lit(float(hba1c))
+    bounds = gates.select(F.col(KEY).alias("_key"), "bound")
+    joined = facts.join(bounds, F.col(KEY) == F.col("_key"), "left").drop("_key")
+    gate_ok = (
+        F.col("hba1c_threshold").isNull()
+        | ((F.col("bound") == "MIN") & (level >= F.col("hba1c_threshold")))
+        | ((F.col("bound") == "MAX") & (level <= F.col("hba1c_threshold")))
+    )
+    q = joined.filter(accepts_bmi(F.lit(float(bmi))) & _not_true("excludes_diabetes") & _not_true("requires_diabetes") & gate_ok)
+    applied = F.when(F.col("hba1c_threshold").isNotNull(), F.col("bound"))
+    return q.join(trials.select(KEY, "title"), KEY, "inner").select(
+        KEY, "title", "min_bmi", "max_bmi", "hba1c_threshold", applied.alias("bound")
+    )
+
+
 def _merged_intervals(rows: DataFrame) -> DataFrame:
     """Union of each (cat, key)'s [lo, hi] intervals as disjoint intervals.
 

@@ -20,6 +20,12 @@ def match_patient(spark: SparkSession, tables_dir: str, bmi: float = 32.0) -> Da
     return analytics.match_patient(_facts(spark, tables_dir), trials, bmi)
 
 
+def match_patient_hba1c(spark: SparkSession, tables_dir: str, bmi: float = 32.0, hba1c: float = 6.5) -> DataFrame:
+    """Studies that would accept a patient with this BMI, this HbA1c and no diabetes, with the HbA1c bound applied."""
+    trials = corpus.trials(spark, tables_dir, columns=["title"])
+    return analytics.match_patient_hba1c(_facts(spark, tables_dir), tables.hba1c_gates(spark, tables_dir), trials, bmi, hba1c)
+
+
 def patient_trial_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For every patient profile, how many current studies would accept them by BMI and diabetes status."""
     trials = corpus.trials(spark, tables_dir, columns=["title"])

@@ -8,11 +8,12 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eligo.functions.columns import at_time
 from eligo.functions.rules import RuleBackend
 from eligo.operators import evaluate, extract
 from eligo.operators.complete import Backend, complete_structured
 from eligo.plans import corpus
-from eligo.session import new_workspace
+from eligo.session import new_workspace, run_time
 from eligo.sources import sheets, tables
 from eligo.sources.store import SnapshotTable, write_once
 from eligo.spec import CLINICAL_FACTS, KEY
@@ -98,6 +99,29 @@ def predict_eval(spark: SparkSession, tables_dir: str, n: int = 30, backend: Bac
     return table.read()
 
 
+def predict_and_score(spark: SparkSession, tables_dir: str, backend: Backend | None = None, root: str | None = None,
+                      run_id: str | None = None, tol: float = 0.01) -> DataFrame:
+    """Run the model once on every hand-labelled study, store its raw
+    responses as a new run, and score that run per field.
+
+    Responses are appended to model_responses.parquet under root, beside those
+    of earlier runs; evaluate_run(..., responses_dir=root) scores them again
+    without a model call. A failed call counts as seven missing facts.
+    """
+    root = root or new_workspace(spark, "predict_and_score")
+    now = run_time()
+    run_id = run_id or f"run-{now:%Y%m%dT%H%M%S%f}"
+    sheet = tables.label_sheet(spark, tables_dir).select(KEY, "inclusion_text", "exclusion_text").dropDuplicates([KEY])
+    crit = sheet.withColumn("needs_llm_split", F.lit(False)).withColumn("criteria_text", F.lit(None).cast("string"))
+    answered = complete_structured(extract.build_prompts(crit).select(KEY, "prompt"), "prompt", backend or RuleBackend())
+    answered.select(F.lit(run_id).alias("run_id"), KEY, at_time(now).alias("responded_at"), "response").write.mode("append").parquet(
+        f"{root}/model_responses.parquet"
+    )
+    preds = evaluate.latest_predictions(evaluate.flatten_responses(tables.model_responses(spark, root)), run_id)
+    report = evaluate.run_report(_labels(spark, tables_dir), preds, CLINICAL_FACTS, tol)
+    return report.select("field", "scored", F.col("correct_tolerant").alias("correct"), "accuracy_pct")
+
+
 def flatten_facts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored raw model responses as seven typed fact columns, one row per response."""
     return evaluate.flatten_responses(tables.model_responses(spark, tables_dir))
@@ -128,13 +152,14 @@ def disagreements(spark: SparkSession, tables_dir: str, run_id: str = "eval_run_
 
 
 def evaluate_run(spark: SparkSession, tables_dir: str, run_id: str = "eval_run_2", tol: float = 0.01,
-                 root: str | None = None) -> DataFrame:
+                 root: str | None = None, responses_dir: str | None = None) -> DataFrame:
     """Score one run end to end: validate and load the sheets, store the
-    flattened predictions (raw responses stay untouched), report per field."""
+    flattened predictions (raw responses stay untouched), report per field.
+    responses_dir holds the responses if they lie apart from the labels."""
     root = root or new_workspace(spark, "evaluate_run")
     labels = load_labels(spark, tables_dir, root)
     flat = SnapshotTable(spark, f"{root}/eval_pred_flat")
-    flat.replace(evaluate.flatten_responses(tables.model_responses(spark, tables_dir)), label="flat")
+    flat.replace(evaluate.flatten_responses(tables.model_responses(spark, responses_dir or tables_dir)), label="flat")
     preds = evaluate.latest_predictions(flat.read(), run_id)
     return evaluate.run_report(labels, preds, CLINICAL_FACTS, tol)
 

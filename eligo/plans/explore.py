@@ -58,6 +58,27 @@ def select_studies(spark: SparkSession, tables_dir: str, condition: str | None =
     return model.select_studies(cur, condition, study_type, list(phases) if phases else phases, limit, statuses)
 
 
+def select_by_status(spark: SparkSession, tables_dir: str, condition: str = "obesity",
+                     statuses: list[str] | None = ("RECRUITING", "COMPLETED")) -> DataFrame:
+    """All studies on a condition whose current record has one of the statuses (any, with None)."""
+    from eligo.functions.columns import ascii_lower
+
+    cur = corpus.current_fields(spark, tables_dir, model.SELECT_FIELDS)
+    named = F.exists("conditions", lambda c: F.instr(ascii_lower(c), condition.lower()) > 0)
+    found = cur.filter(F.coalesce(named, F.lit(False)))
+    if statuses is not None:
+        found = found.filter(F.col("overall_status").isin(list(statuses)))
+    return found.select(KEY, "title", "overall_status", "last_update")
+
+
+def study_document(spark: SparkSession, tables_dir: str, nct_id: str | None = None) -> DataFrame:
+    """One study's whole current document, for reading; the first study by key if none is named."""
+    records = batches.records(tables.batch_lines(spark, tables_dir))
+    if nct_id is None:
+        nct_id = records.agg(F.min(KEY)).first()[0]
+    return ingest.latest_per_key(records.filter(F.col(KEY) == F.lit(nct_id))).select(KEY, "source_batch", "payload")
+
+
 def preview_studies(spark: SparkSession, tables_dir: str, n: int = 20) -> DataFrame:
     """Key and nine readable payload fields of the first current records by key."""
     cur = corpus.current_fields(spark, tables_dir, model.PREVIEW_FIELDS)

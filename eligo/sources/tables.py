@@ -36,3 +36,7 @@ def label_sheet(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def patient_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "patient_profiles")
+
+
+def hba1c_gates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "hba1c_gates")
