@@ -14,8 +14,9 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from eligo.functions.columns import at_time, batch_time, code_points, int_half_up, ratio_half_up
+from eligo.functions.columns import at_time, batch_time, int_half_up, ratio_half_up
 from eligo.operators.complete import Backend, complete_structured
+from eligo.operators.sections import chars_of
 from eligo.spec import (
     CHARS_PER_TOKEN,
     CLINICAL_FACTS,
@@ -67,13 +68,11 @@ def build_prompts(criteria: DataFrame, spec: FactSpec = CLINICAL_FACTS) -> DataF
 
 
 def _input_chars(criteria: DataFrame, with_fallback: bool) -> Column:
-    sections = F.coalesce(code_points(F.col("inclusion_text")), F.lit(0)) + F.coalesce(
-        code_points(F.col("exclusion_text")), F.lit(0)
-    )
+    split = F.coalesce(chars_of(criteria, "inclusion"), F.lit(0)) + F.coalesce(chars_of(criteria, "exclusion"), F.lit(0))
     if not with_fallback:
-        return sections
-    full = F.when(F.col("needs_llm_split"), F.coalesce(code_points(F.col("criteria_text")), F.lit(0))).otherwise(0)
-    return sections + full
+        return split
+    full = F.when(F.col("needs_llm_split"), F.coalesce(chars_of(criteria, "criteria"), F.lit(0))).otherwise(0)
+    return split + full
 
 
 def estimate_cost(criteria: DataFrame) -> DataFrame:
@@ -220,14 +219,14 @@ def compact(facts: DataFrame) -> DataFrame:
 def stale_facts(versions: DataFrame, facts: DataFrame) -> DataFrame:
     """Keys whose criteria text changed after their facts were extracted.
 
-    versions has one row per (nct_id, source_batch) with criteria_text. For
+    versions has one row per (nct_id, source_batch) with criteria_sha256. For
     each key with facts: seen_batch is the latest batch stamped at or before
     its latest extraction, current_batch its latest batch; the key is stale
-    when the two texts differ (NULL-safe)."""
+    when the two texts' digests differ (NULL-safe)."""
     ext = facts.groupBy(KEY).agg(F.max("extracted_at").alias("extracted_at"))
     v = versions.join(ext, KEY, "inner")
     seen_ok = batch_time(F.col("source_batch")) <= F.col("extracted_at")
-    ver = F.struct(F.col("source_batch").alias("b"), F.col("criteria_text").alias("t"))
+    ver = F.struct(F.col("source_batch").alias("b"), F.col("criteria_sha256").alias("t"))
     per_key = v.groupBy(KEY, "extracted_at").agg(
         F.max(F.when(seen_ok, ver)).alias("_seen"),
         F.max(ver).alias("_cur"),

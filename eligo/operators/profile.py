@@ -7,10 +7,10 @@ merged once.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from eligo.functions.columns import code_points, contains_ci, int_half_up, ratio_half_up
+from eligo.functions.columns import contains_ci, int_half_up, ratio_half_up
 from eligo.spec import KEY
 
 PHASES_PATH = "$.protocolSection.designModule.phases"
@@ -63,15 +63,15 @@ def coverage(df: DataFrame, present_col: str) -> DataFrame:
     ).withColumn("missing", F.col("total") - F.col("has_criteria"))
 
 
-def length_profile(df: DataFrame, text: str = "criteria_text") -> DataFrame:
+def length_profile(df: DataFrame, chars: str = "criteria_chars") -> DataFrame:
     """min, rounded mean, exact interpolated median and p95, max, and a
-    characters/4 token estimate, over the non-NULL texts.
+    characters/4 token estimate, over the non-NULL lengths.
 
     The exact percentile keeps one count per distinct length, so its buffer
     is bounded by the number of distinct lengths, not by the row count.
     """
-    n = code_points(F.col(text))
-    agg = df.filter(F.col(text).isNotNull()).agg(
+    n = F.col(chars)
+    agg = df.filter(n.isNotNull()).agg(
         F.min(n).alias("min_chars"),
         F.sum(n).alias("_sum"),
         F.count(n).alias("_cnt"),
@@ -88,39 +88,43 @@ def length_profile(df: DataFrame, text: str = "criteria_text") -> DataFrame:
     )
 
 
-def marker_profile(df: DataFrame, present_col: str = "has_criteria", text: str = "criteria_text") -> DataFrame:
-    """How structured the texts are, over rows whose text path is present."""
-    t = F.col(text)
-    inc = contains_ci(t, "inclusion criteria")
-    exc = contains_ci(t, "exclusion criteria")
-    return df.filter(F.col(present_col)).agg(
-        F.count(F.lit(1)).alias("n"),
-        F.count_if(inc).alias("has_inclusion_header"),
-        F.count_if(exc).alias("has_exclusion_header"),
-        F.count_if(inc & exc).alias("has_both"),
-        F.count_if(~contains_ci(t, "inclusion") & ~contains_ci(t, "exclusion")).alias("has_neither"),
-        F.count_if(F.instr(t, "*") > 0).alias("uses_asterisk"),
-        F.count_if(F.instr(t, "-") > 0).alias("uses_dash"),
-    )
+def text_markers(text: Column) -> dict[str, Column]:
+    """Flags that tell how structured a text is."""
+    inc = contains_ci(text, "inclusion criteria")
+    exc = contains_ci(text, "exclusion criteria")
+    return {
+        "has_inclusion_header": inc,
+        "has_exclusion_header": exc,
+        "has_both": inc & exc,
+        "has_neither": ~contains_ci(text, "inclusion") & ~contains_ci(text, "exclusion"),
+        "uses_asterisk": F.instr(text, "*") > 0,
+        "uses_dash": F.instr(text, "-") > 0,
+    }
 
 
-def length_extremes(df: DataFrame, text: str = "criteria_text", k: int = 3) -> DataFrame:
-    """The k longest and k shortest non-NULL texts, each a top-k (every
-    task keeps only its own k candidates before the final merge)."""
-    base = df.filter(F.col(text).isNotNull()).select(
-        KEY, code_points(F.col(text)).cast("long").alias("chars"), F.col(text).alias("criteria")
-    )
-    longest = base.orderBy(F.col("chars").desc(), F.col(KEY).asc()).limit(k)
-    shortest = base.orderBy(F.col("chars").asc(), F.col(KEY).asc()).limit(k)
-    w_long = Window.orderBy(F.col("chars").desc(), F.col(KEY).asc())
-    w_short = Window.orderBy(F.col("chars").asc(), F.col(KEY).asc())
-    return longest.select(
-        F.lit("LONGEST").alias("side"), F.row_number().over(w_long).cast("int").alias("rank"), KEY, "chars", "criteria"
-    ).unionByName(
-        shortest.select(
-            F.lit("SHORTEST").alias("side"), F.row_number().over(w_short).cast("int").alias("rank"), KEY, "chars", "criteria"
-        )
-    )
+def marker_counts(flags: DataFrame) -> DataFrame:
+    """Rows, and rows per flag of text_markers."""
+    names = text_markers(F.lit(""))
+    return flags.agg(F.count(F.lit(1)).alias("n"), *[F.count_if(F.col(m)).alias(m) for m in names])
+
+
+def marker_profile(df: DataFrame, present_col: str = "has_criteria", text: str = "criteria_text") -> DataFrame:
+    """How structured the texts are, over rows whose text path is present."""
+    flags = [c.alias(name) for name, c in text_markers(F.col(text)).items()]
+    return marker_counts(df.filter(F.col(present_col)).select(*flags))
+
+
+def length_extremes(df: DataFrame, k: int = 3, chars: str = "criteria_chars") -> DataFrame:
+    """side, rank, nct_id, line_hash and chars of the k longest and k
+    shortest texts, each a top-k (every task keeps only its own k candidates
+    before the final merge)."""
+    base = df.filter(F.col(chars).isNotNull()).select(KEY, "line_hash", F.col(chars).cast("long").alias("chars"))
+    sides = []
+    for side, length in (("LONGEST", F.col("chars").desc()), ("SHORTEST", F.col("chars").asc())):
+        order = [length, F.col(KEY).asc()]
+        rank = F.row_number().over(Window.orderBy(*order)).cast("int")
+        sides.append(base.orderBy(*order).limit(k).select(F.lit(side).alias("side"), rank.alias("rank"), "*"))
+    return sides[0].unionByName(sides[1])
 
 
 def approx_quantiles(df: DataFrame, col: str, qs: tuple[float, ...] = (0.5, 0.9, 0.95, 0.99),

@@ -8,7 +8,7 @@ their output.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eligo.functions.columns import code_points, cut, first_position, int_half_up, ratio_half_up, seeded_md5
@@ -22,6 +22,22 @@ NO_HEADERS = "NO_HEADERS"
 IRREGULAR = "IRREGULAR"
 
 
+def _best_effort_method(i: Column, e: Column) -> Column:
+    """Which headers a text has, from their positions (0 when absent)."""
+    return (
+        F.when((i > 0) & (i < e), F.lit(BOTH_HEADERS))
+        .when((i > 0) & (e == 0), F.lit(INCLUSION_ONLY))
+        .when((i == 0) & (e > 0), F.lit(EXCLUSION_ONLY))
+        .when((e > 0) & (e < i), F.lit(EXCLUSION_FIRST))
+        .otherwise(F.lit(NO_HEADERS))
+    )
+
+
+def _best_effort_sections(t: Column, i: Column, e: Column) -> tuple[Column, Column]:
+    inclusion = F.when((i > 0) & (i < e), cut(t, i, e)).when(i > 0, cut(t, i))
+    return inclusion, F.when(e > 0, cut(t, e))
+
+
 def _positions(trials: DataFrame, text: str, first: str, second: str) -> DataFrame:
     return trials.filter(F.col(text).isNotNull()).select(
         F.col(KEY),
@@ -59,21 +75,63 @@ def split_sections_lenient(trials: DataFrame, text: str = "criteria_text",
     """First-version splitter: best-effort sections and a five-way method."""
     p = _positions(trials, text, first, second)
     i, e, t = F.col("_i"), F.col("_e"), F.col("criteria_text")
-    method = (
-        F.when((i > 0) & (i < e), F.lit(BOTH_HEADERS))
-        .when((i > 0) & (e == 0), F.lit(INCLUSION_ONLY))
-        .when((i == 0) & (e > 0), F.lit(EXCLUSION_ONLY))
-        .when((e > 0) & (e < i), F.lit(EXCLUSION_FIRST))
-        .otherwise(F.lit(NO_HEADERS))
-    )
-    incl = F.when((i > 0) & (i < e), cut(t, i, e)).when(i > 0, cut(t, i))
-    excl = F.when(e > 0, cut(t, e))
+    incl, excl = _best_effort_sections(t, i, e)
     return p.select(
         KEY, "criteria_text", "criteria_chars", incl.alias("inclusion_text"),
-        excl.alias("exclusion_text"), method.alias("split_method"),
+        excl.alias("exclusion_text"), _best_effort_method(i, e).alias("split_method"),
+    )
+
+
+def measure(records: DataFrame, text: str = "criteria_text",
+            first: str = INCLUSION_HEADER, second: str = EXCLUSION_HEADER) -> DataFrame:
+    """The records with numbers in place of their text: its length, where the
+    two headers begin (0 when absent) and the best-effort section lengths.
+
+    Reports that need no text measure every record before the per-study
+    shuffle, which then carries five integers instead of a document part.
+    """
+    others = [c for c in records.columns if c != text]
+    at = records.select(
+        *others, text,
+        first_position(F.col(text), first).alias("inclusion_at"),
+        first_position(F.col(text), second).alias("exclusion_at"),
+    )
+    incl, excl = _best_effort_sections(F.col(text), F.col("inclusion_at"), F.col("exclusion_at"))
+    return at.select(
+        *others, code_points(F.col(text)).cast("int").alias("criteria_chars"), "inclusion_at", "exclusion_at",
+        code_points(incl).alias("inclusion_chars"), code_points(excl).alias("exclusion_chars"),
     )
 
 
+def split_sizes(measured: DataFrame) -> DataFrame:
+    """What split_sections gives, with lengths in place of the texts."""
+    i, e = F.col("inclusion_at"), F.col("exclusion_at")
+    clean = (i > 0) & (i < e)
+    return measured.filter(F.col("criteria_chars").isNotNull()).select(
+        KEY,
+        "criteria_chars",
+        F.when(clean, F.col("inclusion_chars")).alias("inclusion_chars"),
+        F.when(clean, F.col("exclusion_chars")).alias("exclusion_chars"),
+        F.when(clean, F.lit(BOTH_HEADERS)).otherwise(F.lit(IRREGULAR)).alias("split_method"),
+        (~clean).alias("needs_llm_split"),
+    )
+
+
+def split_sizes_lenient(measured: DataFrame) -> DataFrame:
+    """What split_sections_lenient gives, with lengths in place of the texts."""
+    method = _best_effort_method(F.col("inclusion_at"), F.col("exclusion_at"))
+    return measured.filter(F.col("criteria_chars").isNotNull()).select(
+        KEY, "criteria_chars", "inclusion_chars", "exclusion_chars", method.alias("split_method")
+    )
+
+
+def chars_of(criteria: DataFrame, part: str) -> Column:
+    """Length of a part (criteria, inclusion or exclusion) of split criteria:
+    its stored length where the table has it, else that of its text."""
+    stored = f"{part}_chars"
+    return F.col(stored) if stored in criteria.columns else code_points(F.col(f"{part}_text"))
+
+
 def _grand_total(col: str):
     """Sum of a column over all rows of an already grouped result (a few
     rows, one per method), as a window over the whole result."""
@@ -91,8 +149,7 @@ def split_report(criteria: DataFrame) -> DataFrame:
 
 def split_report_lenient(criteria: DataFrame) -> DataFrame:
     """Rows, share and mean section lengths per lenient method."""
-    il = code_points(F.col("inclusion_text"))
-    el = code_points(F.col("exclusion_text"))
+    il, el = chars_of(criteria, "inclusion"), chars_of(criteria, "exclusion")
     g = criteria.groupBy("split_method").agg(
         F.count(F.lit(1)).alias("n"),
         F.sum(il).alias("_isum"), F.count(il).alias("_icnt"),
@@ -118,7 +175,7 @@ def unsplit_rows(lenient: DataFrame, n: int = 20) -> DataFrame:
 
 def split_text_loss(criteria: DataFrame, keep: float = 0.8) -> DataFrame:
     clean = criteria.filter(F.col("split_method") == BOTH_HEADERS)
-    kept = code_points(F.col("inclusion_text")) + code_points(F.col("exclusion_text"))
+    kept = chars_of(criteria, "inclusion") + chars_of(criteria, "exclusion")
     return clean.agg(
         F.count(F.lit(1)).alias("n"),
         F.count_if(kept < F.lit(keep) * F.col("criteria_chars")).alias("lossy_rows"),
@@ -126,9 +183,10 @@ def split_text_loss(criteria: DataFrame, keep: float = 0.8) -> DataFrame:
 
 
 def split_invariants(criteria: DataFrame) -> DataFrame:
+    split = chars_of(criteria, "inclusion").isNotNull()
     return criteria.agg(
-        F.count_if(F.col("inclusion_text").isNotNull() & F.col("needs_llm_split")).alias("split_but_flagged"),
-        F.count_if(F.col("inclusion_text").isNull() & ~F.col("needs_llm_split")).alias("unsplit_but_unflagged"),
+        F.count_if(split & F.col("needs_llm_split")).alias("split_but_flagged"),
+        F.count_if(~split & ~F.col("needs_llm_split")).alias("unsplit_but_unflagged"),
     )
 
 
@@ -146,18 +204,9 @@ def spot_check(criteria: DataFrame, n: int = 8, width: int = 90, seed: str = "")
     )
 
 
-def fallback_reasons(trials: DataFrame, text: str = "criteria_text") -> DataFrame:
-    """Rows the final splitter flags, with the lenient method as the reason.
-
-    Both splitters read the same two header positions, so the reason is a
-    narrow column of the same pass: no join between two split outputs.
-    """
-    p = _positions(trials, text, INCLUSION_HEADER, EXCLUSION_HEADER)
-    i, e = F.col("_i"), F.col("_e")
-    reason = (
-        F.when((i > 0) & (e == 0), F.lit(INCLUSION_ONLY))
-        .when((i == 0) & (e > 0), F.lit(EXCLUSION_ONLY))
-        .when((e > 0) & (e < i), F.lit(EXCLUSION_FIRST))
-        .otherwise(F.lit(NO_HEADERS))
-    )
-    return p.filter(~((i > 0) & (i < e))).select(KEY, "criteria_chars", reason.alias("reason"))
+def fallback_reasons(measured: DataFrame) -> DataFrame:
+    """Measured texts the final splitter flags, with the lenient method as
+    the reason: both follow from the same two header positions."""
+    i, e = F.col("inclusion_at"), F.col("exclusion_at")
+    flagged = measured.filter(F.col("criteria_chars").isNotNull() & ~((i > 0) & (i < e)))
+    return flagged.select(KEY, "criteria_chars", _best_effort_method(i, e).alias("reason"))

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eligo.functions.columns import at_time
@@ -26,18 +26,20 @@ def records(spark: SparkSession, tables_dir: str) -> DataFrame:
     return batches.records(tables.batch_lines(spark, tables_dir))
 
 
-def current_fields(spark: SparkSession, tables_dir: str, fields: dict[str, tuple[str, str]]) -> DataFrame:
+def current_fields(spark: SparkSession, tables_dir: str, fields: dict[str, tuple[str, str]],
+                   derived: dict[str, Column] | None = None) -> DataFrame:
     """The current record (greatest source_batch) of each study, reduced to
-    the given payload paths plus nct_id and source_batch."""
+    the given payload paths plus nct_id and source_batch.
+
+    derived replaces the paths by columns computed from them before the
+    per-study shuffle, so a flag or a length travels instead of a text.
+    """
     recs = batches.record_fields(tables.batch_lines(spark, tables_dir), fields)
+    if derived is not None:
+        recs = recs.select(KEY, "source_batch", "line_hash", *[c.alias(name) for name, c in derived.items()])
     return ingest.latest_per_key(recs).drop("line_hash", "file_name")
 
 
-def current_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The current record of each study with its whole payload."""
-    return ingest.latest_per_key(records(spark, tables_dir)).select(KEY, "payload", "source_batch")
-
-
 def trials(spark: SparkSession, tables_dir: str, now: datetime | None = None,
            columns: list[str] | None = None) -> DataFrame:
     """The trials table: typed columns of each study's current record.
@@ -61,3 +63,15 @@ def criteria(spark: SparkSession, tables_dir: str) -> DataFrame:
 def criteria_lenient(spark: SparkSession, tables_dir: str) -> DataFrame:
     cur = current_fields(spark, tables_dir, CRITERIA_FIELD)
     return sections.split_sections_lenient(cur)
+
+
+def measured_criteria(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Length, header positions and section lengths of each study's current
+    criteria text (see sections.measure); NULL where it has none."""
+    recs = batches.record_fields(tables.batch_lines(spark, tables_dir), CRITERIA_FIELD)
+    return ingest.latest_per_key(sections.measure(recs.drop("file_name", "line_no")))
+
+
+def criteria_sizes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The criteria table with lengths in place of its texts."""
+    return sections.split_sizes(measured_criteria(spark, tables_dir))

@@ -32,13 +32,14 @@ def batch_upsert_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def study_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per study and consecutive pair of batches: did status, enrolment or
-    criteria text change?"""
+    criteria text change? Texts are compared by their SHA-256."""
     fields = {
         "status": (STATUS_PATH, "string"),
         "enrollment": (ENROLLMENT_PATH, "bigint"),
         "criteria": corpus.CRITERIA_FIELD["criteria_text"],
     }
     recs = batches.record_fields(tables.batch_lines(spark, tables_dir), fields)
+    recs = recs.withColumn("criteria", F.sha2("criteria", 256))
     versions = ingest.one_row_per_version(recs, list(fields))
     ch = ingest.consecutive_changes(versions, list(fields))
     return ch.select(
@@ -123,13 +124,10 @@ def study_type_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profile.value_counts(cur, "study_type", "study_type")
 
 
-def _present(spark: SparkSession, tables_dir: str, path: str, extra: dict | None = None) -> DataFrame:
+def _present(spark: SparkSession, tables_dir: str, path: str) -> DataFrame:
     """Current records with a flag telling whether a path is present (JSON
     null counts as present: uncast, it is a non-NULL variant)."""
-    fields = {"_node": (path, "variant")}
-    fields.update(extra or {})
-    cur = corpus.current_fields(spark, tables_dir, fields)
-    return cur.withColumn("present", F.col("_node").isNotNull()).drop("_node")
+    return corpus.current_fields(spark, tables_dir, {"node": (path, "variant")}, {"present": F.col("node").isNotNull()})
 
 
 def missing_phases(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -144,20 +142,25 @@ def criteria_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def criteria_length_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Length profile of the criteria texts and a characters/4 token estimate."""
-    cur = corpus.current_fields(spark, tables_dir, corpus.CRITERIA_FIELD)
-    return profile.length_profile(cur, "criteria_text")
+    return profile.length_profile(corpus.measured_criteria(spark, tables_dir))
 
 
 def criteria_marker_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How structured the criteria texts are: header phrases, bullet marks, texts with neither word."""
-    cur = _present(spark, tables_dir, profile.CRITERIA_PATH, corpus.CRITERIA_FIELD)
-    return profile.marker_profile(cur, "present", "criteria_text")
+    fields = {"node": (profile.CRITERIA_PATH, "variant"), **corpus.CRITERIA_FIELD}
+    flags = {"present": F.col("node").isNotNull(), **profile.text_markers(F.col("criteria_text"))}
+    return profile.marker_counts(corpus.current_fields(spark, tables_dir, fields, flags).filter("present"))
 
 
 def criteria_length_extremes(spark: SparkSession, tables_dir: str, k: int = 3) -> DataFrame:
-    """The k longest and k shortest criteria texts, for reading by hand."""
-    cur = corpus.current_fields(spark, tables_dir, corpus.CRITERIA_FIELD)
-    return profile.length_extremes(cur, "criteria_text", k)
+    """The k longest and k shortest criteria texts, for reading by hand.
+
+    Studies are ranked by length alone; only the chosen ones' texts are then
+    taken from the batch lines."""
+    chosen = profile.length_extremes(corpus.measured_criteria(spark, tables_dir), k)
+    texts = batches.record_fields(tables.batch_lines(spark, tables_dir), corpus.CRITERIA_FIELD)
+    found = texts.select(KEY, "line_hash", "criteria_text").join(chosen, [KEY, "line_hash"])
+    return found.groupBy("side", "rank", KEY, "chars").agg(F.max("criteria_text").alias("criteria"))
 
 
 def condition_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -168,7 +171,7 @@ def condition_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def approx_criteria_length_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate criteria length quantiles (sketch-based) for capacity and cost planning."""
-    return profile.approx_quantiles(corpus.criteria(spark, tables_dir), "criteria_chars")
+    return profile.approx_quantiles(corpus.criteria_sizes(spark, tables_dir), "criteria_chars")
 
 
 def approx_distinct_studies_per_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -192,12 +195,12 @@ def split_sections_lenient(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def split_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows and share per final split method and flag."""
-    return sections.split_report(corpus.criteria(spark, tables_dir))
+    return sections.split_report(corpus.criteria_sizes(spark, tables_dir))
 
 
 def split_report_lenient(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows, share and mean section lengths per lenient split method."""
-    return sections.split_report_lenient(corpus.criteria_lenient(spark, tables_dir))
+    return sections.split_report_lenient(sections.split_sizes_lenient(corpus.measured_criteria(spark, tables_dir)))
 
 
 def unsplit_rows(spark: SparkSession, tables_dir: str, n: int = 20) -> DataFrame:
@@ -207,12 +210,12 @@ def unsplit_rows(spark: SparkSession, tables_dir: str, n: int = 20) -> DataFrame
 
 def split_text_loss(spark: SparkSession, tables_dir: str, keep: float = 0.8) -> DataFrame:
     """Clean splits that keep less than `keep` of their text (a check that splitting loses nothing)."""
-    return sections.split_text_loss(corpus.criteria(spark, tables_dir), keep)
+    return sections.split_text_loss(corpus.criteria_sizes(spark, tables_dir), keep)
 
 
 def split_invariants(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows split yet flagged, and unsplit yet unflagged; both must be zero."""
-    return sections.split_invariants(corpus.criteria(spark, tables_dir))
+    return sections.split_invariants(corpus.criteria_sizes(spark, tables_dir))
 
 
 def spot_check(spark: SparkSession, tables_dir: str, n: int = 8, width: int = 90, seed: str = "") -> DataFrame:
@@ -222,8 +225,7 @@ def spot_check(spark: SparkSession, tables_dir: str, n: int = 8, width: int = 90
 
 def fallback_queue(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Studies routed to full-text extraction, with the lenient method that explains why."""
-    cur = corpus.current_fields(spark, tables_dir, corpus.CRITERIA_FIELD)
-    return sections.fallback_reasons(cur)
+    return sections.fallback_reasons(corpus.measured_criteria(spark, tables_dir))
 
 
 def batch_change_summary(spark: SparkSession, tables_dir: str) -> DataFrame:

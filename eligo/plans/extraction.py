@@ -84,7 +84,7 @@ def _appended(spark: SparkSession, table: AppendTable, ids: list[str]) -> DataFr
 
 def pending_studies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Criteria rows without any facts row, with their split flag."""
-    crit = corpus.criteria(spark, tables_dir)
+    crit = corpus.criteria_sizes(spark, tables_dir)
     return extract.pending_rows(crit, tables.trial_facts(spark, tables_dir)).select(KEY, "needs_llm_split")
 
 
@@ -95,12 +95,12 @@ def build_prompts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def estimate_extraction_cost(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Model input and output tokens for extracting every criteria row, before any call."""
-    return extract.estimate_cost(corpus.criteria(spark, tables_dir))
+    return extract.estimate_cost(corpus.criteria_sizes(spark, tables_dir))
 
 
 def estimate_remaining_cost(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The same token estimate over the pending studies only."""
-    crit = corpus.criteria(spark, tables_dir)
+    crit = corpus.criteria_sizes(spark, tables_dir)
     return extract.estimate_remaining(extract.pending_rows(crit, tables.trial_facts(spark, tables_dir)))
 
 
@@ -138,12 +138,12 @@ def extraction_health(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def reconcile_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Criteria rows against facts rows after extraction, and how many are pending."""
-    return extract.reconcile_counts(corpus.criteria(spark, tables_dir), tables.trial_facts(spark, tables_dir))
+    return extract.reconcile_counts(corpus.criteria_sizes(spark, tables_dir), tables.trial_facts(spark, tables_dir))
 
 
 def failed_extractions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Studies whose extraction only ever failed, the targets of a retry."""
-    return extract.failed_extractions(corpus.criteria(spark, tables_dir), tables.trial_facts(spark, tables_dir))
+    return extract.failed_extractions(corpus.criteria_sizes(spark, tables_dir), tables.trial_facts(spark, tables_dir))
 
 
 def compact_trial_facts(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
@@ -158,9 +158,11 @@ def compact_trial_facts(spark: SparkSession, tables_dir: str, root: str | None =
 
 
 def criteria_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One row per (study, batch) with that batch's criteria text."""
+    """One row per (study, batch) with the SHA-256 of that batch's criteria
+    text, enough to see a change without moving the text."""
     recs = batches.record_fields(tables.batch_lines(spark, tables_dir), corpus.CRITERIA_FIELD)
-    return ingest.one_row_per_version(recs, ["criteria_text"])
+    hashed = recs.withColumn("criteria_sha256", F.sha2("criteria_text", 256)).drop("criteria_text")
+    return ingest.one_row_per_version(hashed, ["criteria_sha256"])
 
 
 def stale_facts(spark: SparkSession, tables_dir: str) -> DataFrame:

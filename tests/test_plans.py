@@ -2,6 +2,7 @@
 
 import contextlib
 import io
+import re
 
 import pytest
 
@@ -52,3 +53,24 @@ def test_latest_record_is_a_partial_top1_before_the_shuffle(spark, small):
 def test_fact_filters_reach_the_scan(spark, small):
     text = plan(analysis.match_patient(spark, small, 32))
     assert "PushedFilters: [IsNotNull(min_bmi), LessThanOrEqual(min_bmi,32.0)" in text
+
+
+NO_TEXT_SHUFFLED = [
+    (explore, ("split_report", "split_report_lenient", "split_text_loss", "split_invariants", "fallback_queue",
+               "criteria_coverage", "criteria_length_profile", "criteria_marker_profile",
+               "approx_criteria_length_quantiles", "study_changes", "batch_change_summary", "missing_phases")),
+    (extraction, ("estimate_extraction_cost", "estimate_remaining_cost", "pending_studies", "reconcile_counts",
+                  "failed_extractions", "stale_facts")),
+]
+
+
+@pytest.mark.parametrize("module,name", [(m, n) for m, names in NO_TEXT_SHUFFLED for n in names])
+def test_reports_shuffle_numbers_and_no_text(spark, small, module, name):
+    df = getattr(module, name)(spark, small)
+    text = plan(df)
+    moved = re.findall(r"\) Exchange\nInput(?: \[\d+\])?: \[(.*)\]", text)
+    assert moved
+    columns = {c.strip().partition("#")[0] for line in moved for c in line.split(",")}
+    assert not columns & {"criteria_text", "inclusion_text", "exclusion_text", "node", "_v", "payload", "line"}
+    if "criteria" in columns:
+        assert "sha2(" in text
