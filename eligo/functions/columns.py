@@ -96,10 +96,6 @@ def seeded_md5(seed: str, key: Column) -> Column:
     return F.md5(F.concat(F.lit(seed), key))
 
 
-def null_safe_equal(a: Column, b: Column) -> Column:
-    return a.eqNullSafe(b)
-
-
 def tolerant_equal(a: Column, b: Column, tol: float | None) -> Column:
     """Both NULL, or both present and equal; with a tolerance, numbers also
     match when abs(a - b) < tol. Never NULL."""

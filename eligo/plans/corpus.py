@@ -21,11 +21,6 @@ from eligo.spec import KEY, TRIAL_FIELDS
 CRITERIA_FIELD = {"criteria_text": ("$.protocolSection.eligibilityModule.eligibilityCriteria", "string")}
 
 
-def records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Records of the batch files (a malformed line stops the job)."""
-    return batches.records(tables.batch_lines(spark, tables_dir))
-
-
 def current_fields(spark: SparkSession, tables_dir: str, fields: dict[str, tuple[str, str]],
                    derived: dict[str, Column] | None = None) -> DataFrame:
     """The current record (greatest source_batch) of each study, reduced to

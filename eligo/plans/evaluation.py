@@ -50,27 +50,39 @@ def export_label_template(spark: SparkSession, tables_dir: str, n: int = 30, roo
     return sheets.read_sheet(spark, path).orderBy(KEY)
 
 
-def _labels(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return evaluate.parse_labels(tables.label_sheet(spark, tables_dir))
+def _sheet(spark: SparkSession, tables_dir: str, filled: str | None = None) -> DataFrame:
+    """The hand-label rows: those of a filled-in CSV sheet if one is named."""
+    return sheets.read_filled_sheet(spark, filled) if filled else tables.label_sheet(spark, tables_dir)
+
+
+def _labels(spark: SparkSession, tables_dir: str, filled: str | None = None) -> DataFrame:
+    return evaluate.parse_labels(_sheet(spark, tables_dir, filled))
 
 
 def validate_labels(sheet: DataFrame) -> None:
-    """Fail when a number cell is neither blank nor a decimal; warn about
-    keys with boolean cells that are not TRUE or FALSE."""
-    bad = evaluate.bad_number_cells(sheet).select("sheet", "row_no").limit(20).collect()
-    if bad:
-        raise LabelError(f"non-numeric number cells in rows {[tuple(r) for r in bad]}")
-    warn = evaluate.invalid_labels(sheet).count()
-    if warn:
-        log.warning("%d labelled studies have a boolean cell that is not TRUE or FALSE", warn)
+    """Fail when a number cell is neither blank nor a decimal; the message
+    counts all such rows and names the first ones."""
+    bad = evaluate.bad_number_cells(sheet).select("sheet", "row_no")
+    first = bad.orderBy("sheet", "row_no").limit(20).collect()
+    if first:
+        raise LabelError(f"{bad.count()} rows have a non-numeric number cell, first {[tuple(r) for r in first]}")
 
 
-def load_labels(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+def load_labels(spark: SparkSession, tables_dir: str, root: str | None = None, filled: str | None = None) -> DataFrame:
     """Parse the hand-label sheets, validating every cell before anything is
-    written, and replace the eval_labels table."""
+    written, and replace the eval_labels table.
+
+    filled names a filled-in CSV sheet to load instead of the label_sheet
+    table. Studies with a boolean cell that is not TRUE or FALSE are listed in
+    the invalid_labels table beside eval_labels."""
     root = root or new_workspace(spark, "load_labels")
-    sheet = tables.label_sheet(spark, tables_dir)
+    sheet = _sheet(spark, tables_dir, filled)
     validate_labels(sheet)
+    invalid = SnapshotTable(spark, f"{root}/invalid_labels")
+    invalid.replace(evaluate.invalid_labels(sheet), label="invalid")
+    warn = invalid.read().count()
+    if warn:
+        log.warning("%d labelled studies have a boolean cell that is not TRUE or FALSE, see %s/invalid_labels", warn, root)
     table = SnapshotTable(spark, f"{root}/eval_labels")
     table.replace(evaluate.parse_labels(sheet), label="labels")
     out = table.read()
@@ -100,25 +112,26 @@ def predict_eval(spark: SparkSession, tables_dir: str, n: int = 30, backend: Bac
 
 
 def predict_and_score(spark: SparkSession, tables_dir: str, backend: Backend | None = None, root: str | None = None,
-                      run_id: str | None = None, tol: float = 0.01) -> DataFrame:
+                      run_id: str | None = None, tol: float = 0.01, filled: str | None = None) -> DataFrame:
     """Run the model once on every hand-labelled study, store its raw
     responses as a new run, and score that run per field.
 
     Responses are appended to model_responses.parquet under root, beside those
     of earlier runs; evaluate_run(..., responses_dir=root) scores them again
-    without a model call. A failed call counts as seven missing facts.
+    without a model call. A failed call counts as seven missing facts. filled
+    names a filled-in CSV sheet to use instead of the label_sheet table.
     """
     root = root or new_workspace(spark, "predict_and_score")
     now = run_time()
     run_id = run_id or f"run-{now:%Y%m%dT%H%M%S%f}"
-    sheet = tables.label_sheet(spark, tables_dir).select(KEY, "inclusion_text", "exclusion_text").dropDuplicates([KEY])
+    sheet = _sheet(spark, tables_dir, filled).select(KEY, "inclusion_text", "exclusion_text").dropDuplicates([KEY])
     crit = sheet.withColumn("needs_llm_split", F.lit(False)).withColumn("criteria_text", F.lit(None).cast("string"))
     answered = complete_structured(extract.build_prompts(crit).select(KEY, "prompt"), "prompt", backend or RuleBackend())
     answered.select(F.lit(run_id).alias("run_id"), KEY, at_time(now).alias("responded_at"), "response").write.mode("append").parquet(
         f"{root}/model_responses.parquet"
     )
     preds = evaluate.latest_predictions(evaluate.flatten_responses(tables.model_responses(spark, root)), run_id)
-    report = evaluate.run_report(_labels(spark, tables_dir), preds, CLINICAL_FACTS, tol)
+    report = evaluate.run_report(_labels(spark, tables_dir, filled), preds, CLINICAL_FACTS, tol)
     return report.select("field", "scored", F.col("correct_tolerant").alias("correct"), "accuracy_pct")
 
 

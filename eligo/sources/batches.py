@@ -95,9 +95,3 @@ def invalid_lines(lines: DataFrame) -> DataFrame:
     """One row per line a load would refuse or ignore: file_name, line_no
     and reason."""
     return line_reason(lines).filter(F.col("reason").isNotNull()).select("file_name", "line_no", "reason")
-
-
-def valid_lines(lines: DataFrame) -> DataFrame:
-    """The lines a load takes: the complement of invalid_lines."""
-    bad = invalid_lines(lines).select("file_name", "line_no")
-    return lines.join(bad, ["file_name", "line_no"], "left_anti")

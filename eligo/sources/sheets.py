@@ -3,7 +3,8 @@ that may span lines, and no white space trimmed on either side."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 _OPTIONS = {
     "header": "true",
@@ -32,3 +33,15 @@ def read_sheet(spark: SparkSession, path: str) -> DataFrame:
         .option("nullValue", "\u0000")
         .csv(path)
     )
+
+
+def read_filled_sheet(spark: SparkSession, path: str) -> DataFrame:
+    """A filled-in sheet with the file name (sheet) and 1-based row number
+    (row_no) that the label_sheet table has for each of its rows."""
+    cells = read_sheet(spark, path)
+    numbered = cells.select(
+        F.element_at(F.split(F.col("_metadata.file_path"), "/"), -1).alias("sheet"),
+        F.monotonically_increasing_id().alias("_at"), "*",
+    )
+    row_no = F.row_number().over(Window.partitionBy("sheet").orderBy("_at")).cast("int")
+    return numbered.select("sheet", row_no.alias("row_no"), *cells.columns)

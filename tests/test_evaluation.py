@@ -1,5 +1,7 @@
 """Label parsing, the CSV round trip and scoring."""
 
+import json
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -110,3 +112,33 @@ def test_samples_do_not_depend_on_partitioning(spark):
         spot = tuple(sorted(r["nct_id"] for r in sections.spot_check(crit, 8).collect()))
         results.add((sample, spot))
     assert len(results) == 1
+
+
+def test_from_sample_to_scores_of_a_filled_sheet(spark, small, workdir):
+    """The labels are made up for the test: every study gets the same cells."""
+    template = evaluation.export_label_template(spark, small, n=5, root=f"{workdir}/sample")
+    cells = {"min_bmi": " 30 ", "max_bmi": "", "hba1c_threshold": "", "requires_diabetes": "false",
+             "excludes_diabetes": "yes", "excludes_prior_bariatric_surgery": "TRUE", "excludes_pregnancy": "TRUE"}
+    filled = template.withColumns({name: F.lit(cell) for name, cell in cells.items()})
+    sheets.write_sheet(filled, f"{workdir}/filled")
+
+    labels = evaluation.load_labels(spark, small, root=f"{workdir}/labels", filled=f"{workdir}/filled").collect()
+    assert sorted(r["row_no"] for r in labels) == [1, 2, 3, 4, 5]
+    assert {r["nct_id"] for r in labels} == {r["nct_id"] for r in template.collect()}
+    assert {(r["min_bmi"], r["max_bmi"], r["requires_diabetes"], r["excludes_diabetes"]) for r in labels} == {(30.0, None, False, None)}
+
+    from eligo.sources.store import SnapshotTable
+
+    assert SnapshotTable(spark, f"{workdir}/labels/invalid_labels").read().count() == 5
+
+    facts = {"min_bmi": 30, "max_bmi": None, "hba1c_threshold": 7, "requires_diabetes": False,
+             "excludes_diabetes": False, "excludes_prior_bariatric_surgery": True, "excludes_pregnancy": False}
+    answer = json.dumps({"structured_output": [{"raw_message": facts}]})
+
+    def backend():
+        return lambda prompts, schema, temperature, max_tokens: [answer] * len(prompts)
+
+    report = evaluation.predict_and_score(spark, small, backend, root=f"{workdir}/run", filled=f"{workdir}/filled")
+    correct = {r["field"]: r["correct"] for r in report.collect()}
+    assert correct["min_bmi"] == correct["max_bmi"] == correct["excludes_prior_bariatric_surgery"] == 5
+    assert correct["hba1c_threshold"] == correct["excludes_pregnancy"] == 0
