@@ -4,7 +4,8 @@ A document is its set of word shingles. Bucket keys come from two small
 collections of MinHash tuples: every tuple of the first is paired with every
 tuple of the second, so 2 x 8 tuples fill 64 tables where plain banding would
 compute 64 tuples. Two documents meet in a table when both tuples agree;
-candidates are confirmed on their full shingle sets.
+candidates are confirmed on their full shingle sets. Families of look-alikes
+too large to list their pairs are compared as blocks of a matrix product.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,8 +27,10 @@ WIDTH = 2  # MinHash values in a tuple
 HASHES = 2 * TUPLES * WIDTH
 # Pairs at a similarity of 0.8 agree in 26 of 32 MinHash values on average, and in fewer than 13 once in ten million.
 LEAST_EQUAL = 13
-IDLE_TURNS = 2
 SMALL_BUCKET = 32
+# A part of a family holds about so many documents and shingles at most.
+PART_DOCS = 1024
+PART_SHINGLES = 1 << 19
 _FACTORS = np.random.default_rng(7).integers(1, 2**63, HASHES, np.uint64) * np.uint64(2) + np.uint64(1)
 
 
@@ -113,10 +117,9 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     nothing. Rows with equal sets are one node, so exact copies cost nothing.
 
     Each bucket tests its members against one of them, a different one in each
-    turn, until two turns in a row find no link. Small buckets that still hold
-    different components then test all pairs across them. Large groups never
-    form all their pairs: a document sits in up to 64 buckets, each with its
-    own choice in every turn, which leaves few links between components unseen.
+    turn, until a turn finds no link. This joins most documents at little cost.
+    Buckets that still hold different components then compare all their members:
+    small ones list the pairs, large ones go through ``_links_in_families``.
     """
     texts = docs.select("doc_id", "text")
     schema = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, n_shingles long, set_a long, set_b long, least array<int>"
@@ -130,8 +133,8 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     buckets = stored(tables.join(filled, "key"), "buckets")
 
     labels = nodes.select("id", F.col("id").alias("component"))
-    links, turn, idle = None, 0, 0
-    while idle < IDLE_TURNS:
+    links, turn, found = None, 0, True
+    while found:
         weights = labels.groupBy("component").agg(F.count("*").alias("weight"))
         members = buckets.join(labels.join(weights, "component"), "id")
         order = F.xxhash64("id", F.lit(turn), "key") if turn else F.col("id")
@@ -144,15 +147,19 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
         members = stored(members.join(apart, "key"), "members")
         new = stored(_confirmed(_pairs(members.where("component != its"), "a", "id"), nodes, texts, words, percent), "confirmed")
         turn += 1
-        idle += 1
-        if not new.isEmpty():
-            links, idle = new if links is None else links.union(new), 0
+        found = not new.isEmpty()
+        if found:
+            links = new if links is None else links.union(new)
             labels = _labels(nodes, links)
 
     rest = members.where(F.col("size") <= SMALL_BUCKET).select("key", "id", "component")
     other = rest.select("key", F.col("id").alias("b"), F.col("component").alias("other"))
     crossing = _pairs(rest.join(other, "key").where("id < b and component != other"), "id", "b")
-    new = stored(_confirmed(crossing, nodes, texts, words, percent), "confirmed")
+    new = _confirmed(crossing, nodes, texts, words, percent)
+    large = members.where(F.col("size") > SMALL_BUCKET).select("key", "id", "component")
+    if not large.isEmpty():
+        new = new.union(_links_in_families(large, nodes, texts, words, percent))
+    new = stored(new, "confirmed")
     if not new.isEmpty():
         labels = _labels(nodes, new if links is None else links.union(new))
 
@@ -162,6 +169,74 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     ).withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
 
 
+def _links_in_families(members: DataFrame, nodes: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
+    """Links (a, b) between components among all documents that share buckets.
+
+    members: key, id, component. Buckets with common members form a family, so
+    each pair is compared once however many buckets it shares. A family is dealt
+    into parts, and every two parts meet in one group: a family of n documents
+    sends each of them to n / PART_DOCS groups and never lists its pairs.
+    """
+    firsts = members.groupBy("key").agg(F.min("id").alias("a"))
+    family = components(members.join(firsts, "key").select("a", F.col("id").alias("b")).distinct())
+    family = family.withColumnRenamed("component", "family").join(nodes.select("id", "n_shingles"), "id")
+    parts = F.ceil(F.greatest(F.count("*") / PART_DOCS, F.sum("n_shingles") / PART_SHINGLES))
+    dealt = family.join(family.groupBy("family").agg(parts.alias("parts")), "family").select(
+        "id", "family", "parts", F.pmod(F.xxhash64("id"), "parts").alias("part")
+    )
+    dealt = dealt.join(members.select("id", "component").distinct(), "id")
+    kind = nodes.schema["id"].dataType.simpleString()
+    chosen = texts.withColumnRenamed("doc_id", "id").join(dealt.select("id"), "id")
+    sets = chosen.mapInArrow(_sets(words), f"id {kind}, shingles array<long>")
+    other = F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1))
+    met = stored(sets, "shingle-sets").join(dealt.withColumn("other", other), "id").select(
+        "family", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"), "part", "id", "component", "shingles"
+    )
+    return met.groupBy("family", "low", "high").applyInArrow(_links_across(percent), f"a {kind}, b {kind}").distinct()
+
+
+def _links_across(percent: int):
+    """Compare two parts of a family; one link for each two components that are linked."""
+    def run(table: pa.Table) -> pa.Table:
+        table = table.combine_chunks()
+        ids, part = table.column("id"), table.column("part").to_numpy()
+        component = np.unique(table.column("component").to_numpy(), return_inverse=True)[1]
+        size = pc.list_value_length(table.column("shingles")).to_numpy().astype(np.int64)
+        values = pc.list_flatten(table.column("shingles")).to_numpy()
+        left = np.flatnonzero(part == table.column("low")[0].as_py())
+        right = np.flatnonzero(part == table.column("high")[0].as_py())
+        shared = _shared(values, size, left, right)
+        near = shared * 100 >= (size[left][:, None] + size[right] - shared) * percent
+        i, j = np.nonzero(near & (component[left][:, None] != component[right]))
+        i, j = left[i], right[j]
+        _, one = np.unique(component[i] * len(size) + component[j], return_index=True)
+        return pa.table({"a": ids.take(pa.array(i[one])), "b": ids.take(pa.array(j[one]))})
+
+    return run
+
+
+def _shared(values: np.ndarray, size: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """How many values each row of ``left`` has in common with each of ``right``.
+
+    values: the distinct values of all rows one after the other, ``size`` of each row.
+    """
+    row = np.repeat(np.arange(len(size)), size)
+    order = np.argsort(values, kind="stable")
+    values, row = values[order], row[order]
+    same = values[1:] == values[:-1]
+    repeated = np.append(same, False) | np.insert(same, 0, False) if len(values) else np.zeros(0, bool)
+    values, row = values[repeated], row[repeated]
+    column = np.cumsum(np.append(0, values[1:] != values[:-1])) if len(values) else np.zeros(0, np.int64)
+    shared = np.zeros((len(left), len(right)), np.int64)
+    width = 4096
+    for start in range(0, int(column[-1]) + 1 if len(column) else 0, width):
+        of = slice(*np.searchsorted(column, [start, start + width]))
+        has = np.zeros((len(size), width), np.float32)
+        has[row[of], column[of] - start] = 1
+        shared += (has[left] @ has[right].T).astype(np.int64)
+    return shared
+
+
 def _pairs(df: DataFrame, a: str, b: str) -> DataFrame:
     return df.select(F.least(a, b).alias("a"), F.greatest(a, b).alias("b")).distinct()
 

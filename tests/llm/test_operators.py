@@ -105,6 +105,25 @@ def test_near_duplicates_equal_brute_force(docs, texts):
     assert len(found) == len(texts)
 
 
+def test_near_copies_in_a_large_family_of_look_alikes_are_linked(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "PART_DOCS", 100)
+    rng = random.Random(11)
+    base = _words(rng, 300, 10**6)
+
+    def changed(words: list[str], places: int) -> list[str]:
+        new = list(words)
+        for k in rng.sample(range(len(words)), places):
+            new[k] = f"x{rng.randrange(10**9)}"
+        return new
+
+    family = [changed(base, 23) for _ in range(600)]  # two of them are about 0.74 alike
+    copied = rng.sample(range(600), 40)
+    family += [changed(family[i], 24) for i in copied]  # about 0.85 alike
+    docs = spark.createDataFrame([(i, " ".join(words)) for i, words in enumerate(family)], "doc_id long, text string")
+    found = {r.doc_id: r.component_id for r in near_duplicates.near_duplicates(docs, words=1).collect()}
+    assert found == {i: i for i in range(600)} | {600 + k: i for k, i in enumerate(copied)}
+
+
 def test_repeated_lines_keep_first_copies_and_all_columns(spark):
     rows = [(1, "a\nb\nc", 5), (2, "x\na\nb\ny", 5), (3, "a\nb\nc", 5), (4, "b\na", 5), (5, None, 5), (6, "", 5), (7, "z\nz\nz\nz", 5), (8, "a", 5), (8, "a", 5)]
     found = repeated_lines.remove_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string, rank int"))
