@@ -13,12 +13,16 @@ Everything runs as DataFrame expressions.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eligo.llm.stored import stored
 
 
+def _filled(line: Column) -> Column:
+    return F.trim(line, F.lit(" \t\r\f\v")) != ""
+
+
 def _ranked(suffixes: DataFrame, first: str, second: str) -> DataFrame:
     """Rank suffixes by two columns; suffixes that share their pair with no
     other are left out. The two columns give way to ``rank`` and ``copies``.
@@ -37,13 +41,15 @@ def _ranked(suffixes: DataFrame, first: str, second: str) -> DataFrame:
 
 
 def repeated_blocks(docs: DataFrame, min_lines: int = 2, min_words: int = 50) -> DataFrame:
-    """Later copies of repeated blocks of lines: row_id, line (0-based), lines.
+    """Later copies of repeated blocks of lines: row_id, line, lines. ``line``
+    counts the lines that are not blank, from 0.
 
     docs: row_id (sorts in reading order, unique), text. A block counts from
     ``min_lines`` lines on, or from one line of ``min_words`` words. Blank
-    lines belong to no block.
+    lines belong to no block and end none: paragraphs with blank lines between
+    them follow each other.
     """
-    lines = docs.select("row_id", F.posexplode(F.split("text", "\n")).alias("line", "words")).where(F.trim("words") != "")
+    lines = docs.select("row_id", F.posexplode(F.filter(F.split("text", "\n"), _filled)).alias("line", "words"))
     lines = lines.select(
         "row_id", "line", F.xxhash64("words").alias("a"), F.xxhash64(F.lit(1), "words").alias("b"),
         (F.size(F.split(F.trim("words"), " +")) >= min_words).alias("long"),
@@ -72,9 +78,9 @@ def remove_repeated_lines(docs: DataFrame, order: str = "doc_id", text: str = "t
 
     All columns stay, whatever their names; only the text changes, where lines
     go. Adds ``lines_removed``. A run is repeated if the same lines, exactly
-    and in the same order, begin at another place of the corpus; the copy
-    that comes first by ``order`` stays, and so does the first place of every
-    line. Null and empty texts stay as they are. Rows that share their
+    and in the same order, begin at another place of the corpus, whatever blank
+    lines stand between them; the copy that comes first by ``order`` stays, and
+    so do the first place of every line and all blank lines. Null and empty texts stay as they are. Rows that share their
     ``order`` value are ordered by their text; equal rows are one document.
     """
     taken = {c.lower() for c in docs.columns}
@@ -87,7 +93,11 @@ def remove_repeated_lines(docs: DataFrame, order: str = "doc_id", text: str = "t
     gone = gone.groupBy("row_id").agg(F.collect_set("line").alias("gone"))
     gone = gone.select(F.col("row_id.hash").alias("h"), F.col("row_id.order").alias("o"), "gone")
     joined = keyed.join(gone, (F.col("row_id.hash") == F.col("h")) & F.col("row_id.order").eqNullSafe(F.col("o")), "left")
-    kept = F.filter(F.split("text", "\n"), lambda line, i: ~F.array_contains("gone", i))
+    lines = F.split("text", "\n")
+    filled = F.filter(F.transform(lines, lambda line, i: F.when(_filled(line), i)), F.isnotnull)
+    joined = joined.withColumn("places", F.when(F.col("gone").isNotNull(), filled))
+    joined = joined.withColumn("gone", F.transform("gone", lambda k: F.get("places", k)))
+    kept = F.filter(lines, lambda line, i: ~F.array_contains("gone", i))
     changed = F.when(F.col("gone").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n"))
     removed = F.when(F.col("gone").isNull(), 0).otherwise(F.size("gone"))
     return joined.select("row", changed.alias("new"), removed.alias("lines_removed")).select(

@@ -134,6 +134,14 @@ def test_repeated_lines_keep_first_copies_and_all_columns(spark):
     )
 
 
+def test_repeated_paragraphs_with_blank_lines_between_them_go(spark):
+    rows = [(1, "a\n\nb\n\nc"), (2, "x\n\na\n \n\nb\ny"), (3, "\nb\nc\n\nz"), (4, "a\n\nz"), (5, "q\r\n\r\nr"), (6, "q\r\n\r\ns")]
+    found = repeated_lines.remove_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted(map(tuple, found.collect())) == [
+        (1, rows[0][1], 0), (2, "x\n\n \n\ny", 2), (3, "\n\nz", 2), (4, rows[3][1], 0), (5, rows[4][1], 0), (6, rows[5][1], 0)
+    ]
+
+
 def test_contamination_equals_brute_force(spark, docs, texts):
     rng = random.Random(9)
     passage = texts[8][1].split("\n")[1].split()
