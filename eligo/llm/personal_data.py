@@ -3,7 +3,8 @@
 Patterns find well-formed email addresses, IP addresses, payment card numbers
 and phone numbers. The random field then labels the other tokens that hold a
 digit or an @. Neighbouring tokens share a potential, and so do tokens with
-the same letters and digits anywhere in a document. Loopy message passing
+the same letters and digits, or numbers with the same last digits, anywhere in
+a document. Loopy message passing
 carries labels along both kinds of link, so a number found once in full is
 also found where it is repeated in part or in another form.
 """
@@ -28,7 +29,7 @@ LABELS = len(KINDS) + 1  # 0 is "none of these"
 SLOTS = 1 << 12
 TURNS = 12  # of message passing; messages cross that many links
 SURE = 0.9  # marginal probability from which a span is added
-LEAST_CORE = 6  # letters and digits that tokens must share to be linked
+LEAST_CORE = 6  # letters and digits, or last digits of a number, that tokens must share to be linked
 
 _LOCAL = re.compile(r"[A-Za-z0-9._%+-]")
 _DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
@@ -89,13 +90,18 @@ class Graph(NamedTuple):
 
 def _features(token: str) -> list[int]:
     digits = sum(c.isdigit() for c in token)
+    card = 13 <= digits <= 19 and _luhn(_DIGITS.sub("", token))
     shape = re.sub(r"[0-9]+", lambda m: f"9{min(len(m[0]), 20)}", re.sub(r"[^\W\d_]+", "a", token))
-    return [crc32(x.encode()) % SLOTS for x in (f"shape {shape[:60]}", f"digits {min(digits, 20)}", f"at {'@' in token} {token.count('.')}", "any")]
+    return [crc32(x.encode()) % SLOTS for x in (f"shape {shape[:60]}", f"digits {min(digits, 20)}", f"at {'@' in token} {token.count('.')}", f"card {card}", "any")]
 
 
 def add_text(graph: Graph, text: str, found: list[Span]) -> None:
-    """Add a text's tokens. A token links to the next token and to the last one with the same letters and digits."""
-    begin, last, order = -2, {}, sorted(found, key=lambda s: s[1:])
+    """Add a text's tokens. A token links to the next token and to the last one with the same letters and digits.
+
+    Of a number only the last digits count, read back over the digit groups
+    before it, so a number in groups links to one in a piece and to its own end.
+    """
+    begin, last, tail, order = -2, {}, "", sorted(found, key=lambda s: s[1:])
     covering = 0
     for m in _TOKEN.finditer(text):
         start, end = m.span()
@@ -109,6 +115,10 @@ def add_text(graph: Graph, text: str, found: list[Span]) -> None:
         graph.known.append(inside[0] if inside else 0)
         if start == begin + 1:
             graph.beside.append((k - 1, k))
+        else:
+            tail = ""
+        tail = (tail + core)[-LEAST_CORE:] if core.isdigit() else ""
+        core = tail or core
         if len(core) >= LEAST_CORE:
             if core in last:
                 graph.alike.append((last[core], k))
@@ -137,20 +147,27 @@ def _agreement(labels: np.ndarray, links: list[tuple[int, int]]) -> np.ndarray:
 
 def fit(texts: list[str]) -> Field:
     """Train on texts labelled by the patterns, piece by piece: a softmax over
-    token features, and the agreement of linked labels."""
+    token features, and the agreement of linked labels. Tokens that no pattern
+    covers but that repeat a covered one are no evidence for "none of these",
+    so they are left out."""
     graph = Graph([], [], [], [], [])
     for text in texts:
         add_text(graph, text, pattern_spans(text))
     labels, single = np.array(graph.known, int), np.zeros((SLOTS, LABELS))
+    repeats = labels > 0
+    for a, b in graph.alike + graph.alike[::-1]:
+        repeats[a] = repeats[b] = repeats[a] or repeats[b]
+    clear = (labels > 0) | ~repeats
     if len(labels):
-        features, truth = np.array(graph.features), np.eye(LABELS)[labels]
+        features, truth = np.array(graph.features)[clear], np.eye(LABELS)[labels[clear]]
         counts = np.bincount(features.ravel(), minlength=SLOTS)[:, None] + 1.0
         for _ in range(60):
             guess = np.exp(single[features].sum(1))
             gradient = np.zeros_like(single)
             np.add.at(gradient, features, np.repeat((truth - guess / guess.sum(1, keepdims=True))[:, None], features.shape[1], 1))
             single += gradient / counts - 0.001 * single
-    return Field(single, _agreement(labels, graph.beside), _agreement(labels, graph.alike))
+    beside, alike = ([(a, b) for a, b in links if clear[a] and clear[b]] for links in (graph.beside, graph.alike))
+    return Field(single, _agreement(labels, beside), _agreement(labels, alike))
 
 
 def marginals(field: Field, graph: Graph) -> np.ndarray:
@@ -181,8 +198,7 @@ def added_spans(field: Field, texts: list[str], found: list[list[Span]]) -> list
     """Spans that the field adds to those of the patterns."""
     graph, first = Graph([], [], [], [], []), [0]
     for text, spans in zip(texts, found, strict=True):
-        if spans:  # without a sure span there is nothing to be consistent with
-            add_text(graph, text, spans)
+        add_text(graph, text, spans)
         first.append(len(graph.spans))
     out: list[list[Span]] = [[] for _ in texts]
     if not graph.spans:

@@ -268,6 +268,19 @@ def test_labels_reach_repeated_tokens():
     assert personal_data.added_spans(field, [text, "3 12"], [found, []]) == [[], []]
 
 
+def test_field_adds_partial_repeats_and_numbers_in_texts_without_a_match():
+    # Made-up numbers.
+    rng = random.Random(3)
+    phones = [f"+1 (0{rng.randrange(10, 99)}) 555-{rng.randrange(1000, 9999)}" for _ in range(300)]
+    cards = [c for c in (str(rng.randrange(10**15, 10**16)) for _ in range(3000)) if personal_data._luhn(c)]
+    field = personal_data.fit([f"call {p} or pay {c} and {rng.randrange(10**8)} came" for p, c in zip(phones, cards, strict=False)])
+    texts = ["call +1 (017) 555-7713 today, later 555-7713 it is", f"pay {cards[0]} {cards[1]} now", "and 99887766 came"]
+    found = [personal_data.pattern_spans(t) for t in texts]
+    assert [len(f) for f in found] == [1, 0, 0]
+    added = [[t[a:b] for _, a, b in spans] for t, spans in zip(texts, personal_data.added_spans(field, texts, found), strict=True)]
+    assert added == [["555-7713"], cards[:2], []]
+
+
 def test_neighbours_equal_brute_force_on_a_small_table(spark):
     rng = np.random.default_rng(3)
     vectors = rng.normal(size=(300, 8)).astype(np.float32)
