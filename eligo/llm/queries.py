@@ -10,7 +10,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eligo.llm import decontaminate, language, language_model, mixing, near_duplicates, neighbours, repeated_lines, repeated_passages, toxicity
+from eligo.llm import (
+    decontaminate, filter_audit, language, language_model, mixing, near_duplicates, neighbours, packing, repeated_lines, repeated_passages, toxicity,
+)
 from eligo.llm import personal_data as personal_data_spans
 
 
@@ -83,3 +85,20 @@ def document_log_probabilities(spark: SparkSession, tables_dir: str) -> DataFram
 def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Personal data in every document."""
     return personal_data_spans.find_personal_data(_table(spark, tables_dir, "documents"), ["doc_id"])
+
+
+def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Place of every document in token sequences of 4,096, with a checksum of its ids."""
+    pieces = packing.token_pieces(_table(spark, tables_dir, "documents"), ["doc_id"])
+    return packing.pack(pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")))
+
+
+def filter_interactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each of five quality filters removes from every source, at every
+    place of every order, and how many good and toxic documents go with it."""
+    docs, labels = _table(spark, tables_dir, "documents"), _table(spark, tables_dir, "labels")
+    return filter_audit.audit(
+        docs.select("doc_id", F.coalesce("source", F.lit("")).alias("part")),
+        filter_audit.failing_ids(docs),
+        {"good": labels.where("quality = 1").select("doc_id"), "toxic": labels.where("toxic = 1").select("doc_id")},
+    )
