@@ -12,6 +12,7 @@ from __future__ import annotations
 import math
 import os
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -19,10 +20,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eligo.llm.stored import stored
-from eligo.llm.words import chunks, words_of
+from eligo.llm.words import Words, chunks, words_of
 
 END_ID = 1
-KNOWN_WORDS = 1 << 19  # a task forgets its words' ids beyond that number
+SIGNS = ".,;:!?#$%&*|"
+KNOWN_WORDS = 1 << 18  # a task forgets its words' ids beyond that number
 GROUP = 1 << 14  # pieces packed together
 PATIENCE = 8  # sequences that can't give anything before a search ends
 
@@ -35,13 +37,46 @@ class _WordIds:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(tokenizer)
+        self.mark_id, mark = min(self.tokenizer.get_added_tokens_decoder().items())
+        self.mark = mark.content
+        vocabulary = self.tokenizer.get_vocab()
+        self.closes = np.zeros(max(vocabulary.values()) + 1, bool)  # tokens at the end of a run of letters or signs
+        self.closes[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
         self.forget()
 
     def forget(self) -> None:
         self.number: dict[int, int] = {}
         self.ids, self.first = np.array([END_ID], "<u4"), np.array([0, 1])  # word 0 is the end of a document
 
-    def numbers(self, words) -> np.ndarray:
+    def _ids(self, text: str) -> np.ndarray:
+        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
+
+    def _encode(self, texts: list[str]) -> list[np.ndarray]:
+        """Ids of each word. Words go through the tokenizer many at a time: those
+        of letters, or of letters and signs behind them, with a space between them,
+        as their closing tokens tell them apart; others with a special token."""
+        closing = np.array([1 if t.isalpha() else 2 if t.rstrip(SIGNS).isalpha() else 0 for t in texts])
+        plain = np.flatnonzero(closing)
+        ids = self._ids(" ".join([texts[k] for k in plain]))
+        ends = np.flatnonzero(self.closes[ids]) + 1
+        if len(ends) != closing.sum():  # a letter that turns into several characters in lower case
+            plain, ends = plain[:0], ends[:0]
+        found: list[np.ndarray] = [ids] * len(texts)
+        cuts = [0, *ends[np.cumsum(closing[plain]) - 1].tolist()]
+        for k, a, b in zip(plain.tolist(), cuts, cuts[1:]):
+            found[k] = ids[a:b]
+        rest = sorted(set(range(len(texts))) - set(plain.tolist()))
+        marked = [k for k in rest if self.mark not in texts[k]]
+        for k in set(rest) - set(marked):
+            found[k] = self._ids(texts[k])
+        if marked:
+            ids = self._ids(self.mark.join([texts[k] for k in marked]))
+            cuts = np.flatnonzero(ids == self.mark_id)
+            for k, a, b in zip(marked, [0, *(cuts + 1)], [*cuts, len(ids)], strict=True):
+                found[k] = ids[a:b]
+        return found
+
+    def numbers(self, words: Words) -> np.ndarray:
         """The number of each word; ``ids[first[n]:first[n + 1]]`` are the ids of word n."""
         if len(self.number) > KNOWN_WORDS:
             self.forget()
@@ -50,18 +85,22 @@ class _WordIds:
         new = [k for k, key in enumerate(keys) if key not in self.number]
         if new:
             data = words.data.tobytes()
-            texts = [data[words.start[at[k]] : words.end[at[k]]].decode() for k in new]
-            found = [e.ids for e in self.tokenizer.encode_batch(texts, add_special_tokens=False)]
-            for n, k in enumerate(new, len(self.first) - 1):
-                self.number[keys[k]] = n
-            self.ids = np.concatenate([self.ids, np.array([i for ids in found for i in ids], "<u4")])
+            spans = zip(words.start[at[new]].tolist(), words.end[at[new]].tolist(), strict=True)
+            texts = [data[a:b].decode() for a, b in spans]
+            found = [ids for k in range(0, len(texts), 1000) for ids in self._encode(texts[k : k + 1000])]
+            self.number.update(zip([keys[k] for k in new], range(len(self.first) - 1, len(self.first) - 1 + len(new)), strict=True))
+            self.ids = np.concatenate([self.ids, *found])
             self.first = np.concatenate([self.first, self.first[-1] + np.cumsum([len(ids) for ids in found])])
         return np.array([self.number[key] for key in keys], np.int64)[of]
 
 
+# A worker's tasks share one tokenizer and the words it knows.
+_word_ids = lru_cache(maxsize=1)(_WordIds)
+
+
 def _pieces(tokenizer: str, length: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = _WordIds(tokenizer)
+        known = _word_ids(tokenizer)
         for batch in batches:
             for at, texts in chunks(batch.column("text")):
                 words = words_of(texts)
@@ -91,8 +130,8 @@ def _pieces(tokenizer: str, length: int):
 def token_pieces(docs: DataFrame, keep: list[str | Column], tokenizer: str | None = None, length: int = 4096) -> DataFrame:
     """Token ids of each text, in pieces of at most ``length``.
 
-    docs: text. tokenizer: path of a tokenizer file that splits at white space,
-    read once where the job starts (word_bpe_49k.json in the folder that
+    docs: text. tokenizer: path of a tokenizer file that splits at white space and has
+    a special token, read once where the job starts (word_bpe_49k.json in the folder that
     TOKENIZER_DIR names, if not given). Returns ``keep`` columns with piece (from
     0), start (ids of the document before it), length and ids (little-endian
     unsigned 32-bit). Id 1 ends every document, so a null or empty text is one
