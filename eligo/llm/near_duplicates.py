@@ -28,6 +28,8 @@ HASHES = 2 * TUPLES * WIDTH
 # Pairs at a similarity of 0.8 agree in 26 of 32 MinHash values on average, and in fewer than 13 once in ten million.
 LEAST_EQUAL = 13
 SMALL_BUCKET = 32
+# So many ids at most are broadcast (about 64 MB); more are joined by a shuffle.
+SMALL_IDS = 1 << 22
 # A part of a family holds about so many documents and shingles at most.
 PART_DOCS = 1024
 PART_SHINGLES = 1 << 19
@@ -115,6 +117,8 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     (the document is its component's smallest). A text with fewer words than a
     shingle is one shingle; a text without words has none and links with
     nothing. Rows with equal sets are one node, so exact copies cost nothing.
+    Different texts under one doc_id are one document that links with what any of
+    them resembles.
 
     Each bucket tests its members against one of them, a different one in each
     turn, until a turn finds no link. This joins most documents at little cost.
@@ -131,8 +135,10 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     tables = nodes.select("id", F.explode(_table_keys()).alias("key"))
     filled = tables.groupBy("key").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high").select("key")
     buckets = stored(tables.join(filled, "key"), "buckets")
+    # Only documents that share a bucket are compared, so only their texts move from here on.
+    texts = stored(_chosen(texts.withColumnRenamed("doc_id", "id"), buckets.select("id")), "candidate-texts")
 
-    labels = nodes.select("id", F.col("id").alias("component"))
+    labels = nodes.select("id", F.col("id").alias("component")).distinct()
     links, turn, found = None, 0, True
     while found:
         weights = labels.groupBy("component").agg(F.count("*").alias("weight"))
@@ -186,7 +192,7 @@ def _links_in_families(members: DataFrame, nodes: DataFrame, texts: DataFrame, w
     )
     dealt = dealt.join(members.select("id", "component").distinct(), "id")
     kind = nodes.schema["id"].dataType.simpleString()
-    chosen = texts.withColumnRenamed("doc_id", "id").join(dealt.select("id"), "id")
+    chosen = _chosen(texts, dealt.select("id"))
     sets = chosen.mapInArrow(_sets(words), f"id {kind}, shingles array<long>")
     other = F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1))
     met = stored(sets, "shingle-sets").join(dealt.withColumn("other", other), "id").select(
@@ -237,13 +243,19 @@ def _shared(values: np.ndarray, size: np.ndarray, left: np.ndarray, right: np.nd
     return shared
 
 
+def _chosen(texts: DataFrame, ids: DataFrame) -> DataFrame:
+    """The texts (id, text) with one of the ids, which may repeat."""
+    ids = stored(ids.distinct(), "wanted-ids")
+    return texts.join(F.broadcast(ids) if ids.count() <= SMALL_IDS else ids, "id", "left_semi")
+
+
 def _pairs(df: DataFrame, a: str, b: str) -> DataFrame:
     return df.select(F.least(a, b).alias("a"), F.greatest(a, b).alias("b")).distinct()
 
 
 def _labels(nodes: DataFrame, links: DataFrame) -> DataFrame:
     found = components(links)
-    return stored(nodes.join(found, "id", "left").select("id", F.coalesce("component", "id").alias("component")), "components")
+    return stored(nodes.join(found, "id", "left").select("id", F.coalesce("component", "id").alias("component")).distinct(), "components")
 
 
 def _confirmed(pairs: DataFrame, nodes: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
@@ -255,8 +267,8 @@ def _confirmed(pairs: DataFrame, nodes: DataFrame, texts: DataFrame, words: int,
         (F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * percent) & (equal >= LEAST_EQUAL)
     )
     near = stored(near.select("a", "b", "n_a", "n_b"), "pairs")
-    wanted = near.select(F.col("a").alias("id")).union(near.select(F.col("b").alias("id"))).distinct()
-    chosen = texts.withColumnRenamed("doc_id", "id").join(wanted, "id")
+    wanted = near.select(F.col("a").alias("id")).union(near.select(F.col("b").alias("id")))
+    chosen = _chosen(texts, wanted)
     kind = nodes.schema["id"].dataType.simpleString()
     sets = stored(chosen.mapInArrow(_sets(words), f"id {kind}, shingles array<long>"), "shingle-sets")
     both = near.join(sets.withColumnsRenamed({"id": "a", "shingles": "in_a"}), "a").join(

@@ -65,7 +65,7 @@ def toxic_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = _table(spark, tables_dir, "documents")
     held_out = _fold(5) == 0
     labels = _table(spark, tables_dir, "labels").select("doc_id", "toxic")
-    model = toxicity.fit(docs.where(~held_out).select("doc_id", "text").join(labels, "doc_id").select("text", "toxic"))
+    model = toxicity.fit(toxicity.sample(docs, labels.where(~held_out)))
     scored = toxicity.score(docs, model, ["doc_id", held_out.alias("held_out")])
     return scored.select("doc_id", "held_out", "score", (F.col("score") >= 0.5).cast("int").alias("predicted"), "passages")
 

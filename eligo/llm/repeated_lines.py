@@ -41,18 +41,19 @@ def _ranked(suffixes: DataFrame, first: str, second: str) -> DataFrame:
 
 
 def repeated_blocks(docs: DataFrame, min_lines: int = 2, min_words: int = 50) -> DataFrame:
-    """Later copies of repeated blocks of lines: row_id, line, lines. ``line``
-    counts the lines that are not blank, from 0.
+    """Later copies of repeated blocks of lines: row_id and places, the numbers
+    (from 0) of the block's lines in the text.
 
     docs: row_id (sorts in reading order, unique), text. A block counts from
     ``min_lines`` lines on, or from one line of ``min_words`` words. Blank
     lines belong to no block and end none: paragraphs with blank lines between
     them follow each other.
     """
-    lines = docs.select("row_id", F.posexplode(F.filter(F.split("text", "\n"), _filled)).alias("line", "words"))
+    numbered = F.transform(F.split("text", "\n"), lambda line, i: F.struct(line.alias("words"), i.alias("place")))
+    lines = docs.select("row_id", F.posexplode(F.filter(numbered, lambda x: _filled(x.words))).alias("line", "at"))
     lines = lines.select(
-        "row_id", "line", F.xxhash64("words").alias("a"), F.xxhash64(F.lit(1), "words").alias("b"),
-        (F.size(F.split(F.trim("words"), " +")) >= min_words).alias("long"),
+        "row_id", "line", F.array("at.place").alias("places"), F.xxhash64("at.words").alias("a"), F.xxhash64(F.lit(1), "at.words").alias("b"),
+        (F.size(F.split(F.trim("at.words"), " +")) >= min_words).alias("long"),
     )
     ranked = stored(_ranked(lines, "a", "b"), "line-ranks")
     single = ranked.where("long")
@@ -60,46 +61,53 @@ def repeated_blocks(docs: DataFrame, min_lines: int = 2, min_words: int = 50) ->
     while length < min_lines:
         # The last step overlaps the two halves when min_lines is no power of two.
         step = min(length, min_lines - length)
-        other = ranked.select("row_id", (F.col("line") - step).alias("line"), F.col("rank").alias("next"))
-        ranked = stored(_ranked(ranked.drop("copies").join(other, ["row_id", "line"]), "rank", "next"), "line-ranks")
+        other = ranked.select("row_id", (F.col("line") - step).alias("line"), F.col("rank").alias("next"), F.col("places").alias("further"))
+        joined = ranked.drop("copies").join(other, ["row_id", "line"])
+        joined = joined.withColumn("places", F.array_union("places", "further")).drop("further")
+        ranked = stored(_ranked(joined, "rank", "next"), "line-ranks")
         length += step
-    found = [(ranked, min_lines)] if min_lines == 1 else [(ranked, min_lines), (single, 1)]
     later = None
-    for suffixes, lines_in in found:
+    for suffixes in [ranked] if min_lines == 1 else [ranked, single]:
         firsts = suffixes.groupBy("rank").agg(F.min(F.struct("row_id", "line")).alias("first"))
-        copies = suffixes.join(firsts, "rank").where(F.struct("row_id", "line") > F.col("first"))
-        copies = copies.select("row_id", "line", F.lit(lines_in).alias("lines"))
+        copies = suffixes.join(firsts, "rank").where(F.struct("row_id", "line") > F.col("first")).select("row_id", "places")
         later = copies if later is None else later.union(copies)
     return later
 
 
-def remove_repeated_lines(docs: DataFrame, order: str = "doc_id", text: str = "text", min_lines: int = 2, min_words: int = 50) -> DataFrame:
+def _without(text: str, gone: str) -> Column:
+    """The text without the lines whose numbers are listed, in one pass over its lines."""
+    lines = F.split(text, "\n")
+    stay = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col(gone))
+    marks = F.concat(
+        F.transform(stay, lambda i: F.struct(i.alias("place"), F.lit(True).alias("stays"))),
+        F.transform(gone, lambda i: F.struct(i.alias("place"), F.lit(False).alias("stays"))),
+    )
+    kept = F.zip_with(lines, F.sort_array(marks), lambda line, mark: F.when(mark.stays, line))
+    return F.array_join(kept, "\n")  # leaves out nulls
+
+
+def remove_repeated_lines(docs: DataFrame, order: str = "doc_id", text: str = "text", min_lines: int = 2, min_words: int = 50,
+                          count: str = "lines_removed") -> DataFrame:
     """The documents without later copies of repeated runs of lines.
 
     All columns stay, whatever their names; only the text changes, where lines
-    go. Adds ``lines_removed``. A run is repeated if the same lines, exactly
-    and in the same order, begin at another place of the corpus, whatever blank
-    lines stand between them; the copy that comes first by ``order`` stays, and
-    so do the first place of every line and all blank lines. Null and empty texts stay as they are. Rows that share their
-    ``order`` value are ordered by their text; equal rows are one document.
+    go. Adds the number of lines removed as ``count``, in place of a column of
+    that name. A run is repeated if the same lines, exactly and in the same
+    order, begin at another place of the corpus, whatever blank lines stand
+    between them; the copy that comes first by ``order`` stays, and so do the
+    first place of every line and all blank lines. Null and empty texts stay as
+    they are. Rows that share their ``order`` value are ordered by their text;
+    equal rows are one document.
     """
-    taken = {c.lower() for c in docs.columns}
-    if "lines_removed" in taken:
-        docs = docs.drop(next(c for c in docs.columns if c.lower() == "lines_removed"))
+    columns = [c for c in docs.columns if c.lower() != count.lower()]
     row_id = F.struct(F.col(order).alias("order"), F.xxhash64(text).alias("hash"))
-    keyed = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), row_id.alias("row_id"), F.col(text).alias("text"))
+    keyed = docs.select(F.struct(*[F.col(f"`{c}`") for c in columns]).alias("row"), row_id.alias("row_id"), F.col(text).alias("text"))
     blocks = repeated_blocks(keyed.select("row_id", "text").where("text is not null").dropDuplicates(["row_id"]), min_lines, min_words)
-    gone = blocks.select("row_id", F.explode(F.expr("sequence(line, line + lines - 1)")).alias("line"))
-    gone = gone.groupBy("row_id").agg(F.collect_set("line").alias("gone"))
+    gone = blocks.select("row_id", F.explode("places").alias("place")).groupBy("row_id").agg(F.collect_set("place").alias("gone"))
     gone = gone.select(F.col("row_id.hash").alias("h"), F.col("row_id.order").alias("o"), "gone")
     joined = keyed.join(gone, (F.col("row_id.hash") == F.col("h")) & F.col("row_id.order").eqNullSafe(F.col("o")), "left")
-    lines = F.split("text", "\n")
-    filled = F.filter(F.transform(lines, lambda line, i: F.when(_filled(line), i)), F.isnotnull)
-    joined = joined.withColumn("places", F.when(F.col("gone").isNotNull(), filled))
-    joined = joined.withColumn("gone", F.transform("gone", lambda k: F.get("places", k)))
-    kept = F.filter(lines, lambda line, i: ~F.array_contains("gone", i))
-    changed = F.when(F.col("gone").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n"))
+    changed = F.when(F.col("gone").isNull(), F.col("text")).otherwise(_without("text", "gone"))
     removed = F.when(F.col("gone").isNull(), 0).otherwise(F.size("gone"))
-    return joined.select("row", changed.alias("new"), removed.alias("lines_removed")).select(
-        *[F.col("new").alias(c) if c == text else F.col(f"row.`{c}`") for c in docs.columns], "lines_removed"
+    return joined.select("row", changed.alias("new"), removed.alias("removed")).select(
+        *[F.col("new").alias(c) if c == text else F.col(f"row.`{c}`") for c in columns], F.col("removed").alias(count)
     )

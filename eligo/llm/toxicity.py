@@ -102,6 +102,20 @@ def _evidence(found: list[tuple[int, int, float]], words: int, rate: float, leve
     return sum(max(0.0, rate * s - floor) for _, _, s in found)
 
 
+def sample(docs: DataFrame, labels: DataFrame, max_documents: int = 24_000) -> DataFrame:
+    """(text, toxic) of about ``max_documents`` documents to learn from, half of
+    each label if there are enough.
+
+    docs: doc_id, text. labels: doc_id, toxic. The ids are chosen by hash before
+    they meet the texts, so no other text moves.
+    """
+    usable = labels.where("toxic in (0, 1)").select("doc_id", F.col("toxic").cast("int").alias("toxic"))
+    rows = {r.toxic: r["count"] for r in usable.groupBy("toxic").count().collect()}
+    share = F.coalesce(*[F.when(F.col("toxic") == label, max_documents / 2 / n) for label, n in rows.items()], F.lit(0.0))
+    chosen = usable.where(F.pmod(F.xxhash64("doc_id", F.lit(11)), F.lit(1 << 30)) < share * (1 << 30))
+    return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "toxic")
+
+
 def fit(labelled: DataFrame, max_documents: int = 24_000) -> Model | None:
     """Learn from (text, toxic 0/1).
 
