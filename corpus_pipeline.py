@@ -31,12 +31,17 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 
 def cut_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Cut later copies of repeated runs of lines; documents left without text go."""
-    cut = repeated_lines.remove_repeated_lines(docs)
+    """Cut later copies of repeated runs of lines; documents left without text
+    go. ``n_chars``, if there, follows the text; all other columns stay."""
+    count = "lines_removed"
+    while count in {c.lower() for c in docs.columns}:
+        count += "_"
+    # Stored, as the filter below would otherwise build the texts once more.
+    cut = stored(repeated_lines.remove_repeated_lines(docs, count=count), "cut-texts")
     if "n_chars" in docs.columns:
         length = F.length("text").cast(docs.schema["n_chars"].dataType)
-        cut = cut.withColumn("n_chars", F.when(F.col("lines_removed") > 0, length).otherwise(F.col("n_chars")))
-    return cut.where("lines_removed = 0 or trim(text) != ''").select(docs.columns)
+        cut = cut.withColumn("n_chars", F.when(F.col(count) > 0, length).otherwise(F.col("n_chars")))
+    return cut.where((F.col(count) == 0) | (F.trim("text") != "")).select([F.col(f"`{c}`") for c in docs.columns])
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -50,8 +55,8 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that hold ten consecutive words of a benchmark item."""
     found = decontaminate.contamination(docs, spark.read.parquet(f"{tables_dir}/benchmark.parquet"))
-    leaks = found.where("contaminated").select(F.col("doc_id").alias("d"), F.col("text_hash").alias("h")).distinct()
-    same = docs["doc_id"].eqNullSafe(F.col("d")) & (F.xxhash64(docs["text"]) == F.col("h"))
+    leaks = found.where("contaminated").select(F.col("doc_id").alias("id"), F.col("text_hash").alias("hash")).distinct()
+    same = docs["doc_id"].eqNullSafe(leaks["id"]) & (F.xxhash64(docs["text"]) == leaks["hash"])
     return docs.join(leaks, same, "left_anti")
 
 
