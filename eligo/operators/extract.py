@@ -43,6 +43,22 @@ def pending_rows(criteria: DataFrame, facts: DataFrame) -> DataFrame:
     return criteria.join(facts.select(KEY), KEY, "left_anti")
 
 
+def due_rows(criteria: DataFrame, facts: DataFrame, inputs: DataFrame, spec: FactSpec = CLINICAL_FACTS) -> DataFrame:
+    """Criteria rows to extract, with the reason: NEW (no facts row), FAILED
+    (only failed calls) or CHANGED (the latest answer was read from another
+    text). inputs has the criteria_sha256 of the text behind each answer; an
+    answer that it lacks is taken as current."""
+    per_key = facts.groupBy(KEY).agg(F.max(F.when(~all_facts_null(spec), F.col("extracted_at"))).alias("extracted_at"), F.lit(True).alias("_tried"))
+    read = inputs.groupBy(KEY, "extracted_at").agg(F.max("criteria_sha256").alias("_read"))
+    known = per_key.join(read, [KEY, "extracted_at"], "left")
+    reason = (
+        F.when(F.col("_tried").isNull(), "NEW").when(F.col("extracted_at").isNull(), "FAILED")
+        .when(F.col("_read") != F.sha2("criteria_text", 256), "CHANGED")
+    )
+    due = criteria.join(known, KEY, "left").withColumn("reason", reason)
+    return due.where("reason is not null").select(*criteria.columns, "reason")
+
+
 def extraction_path(flag: Column) -> Column:
     return F.when(flag, F.lit(FULL_TEXT_FALLBACK)).otherwise(F.lit(SPLIT_SECTIONS))
 

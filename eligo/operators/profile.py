@@ -37,6 +37,54 @@ def key_coverage(current: DataFrame, keys_col: str = "module_keys") -> DataFrame
     ).filter(F.col("module_name").isNotNull())
 
 
+def _children(entry: Column) -> Column:
+    """The values right inside an object or array, with their paths."""
+    fields = F.map_entries(F.try_variant_get(entry.node, "$", "map<string,variant>"))
+    named = F.transform(fields, lambda e: F.struct(F.concat_ws(".", entry.path, e.key).alias("path"), e.value.alias("node")))
+    elements = F.try_variant_get(entry.node, "$", "array<variant>")
+    listed = F.transform(elements, lambda e: F.struct(F.concat(entry.path, F.lit("[]")).alias("path"), e.alias("node")))
+    return F.coalesce(named, listed, F.filter(F.array(entry), lambda _: F.lit(False)))
+
+
+def _json_type(node: Column) -> Column:
+    kind = F.regexp_extract(F.schema_of_variant(node), "^[A-Z]+", 0)
+    return F.when(kind == "VOID", "NULL").when(kind.isin("OBJECT", "ARRAY", "STRING", "BOOLEAN"), kind).otherwise("NUMBER")
+
+
+TOO_DEEP = "TOO_DEEP"
+
+
+def path_types(documents: DataFrame, payload: str, depth: int) -> DataFrame:
+    """Which paths occur in the documents, with their JSON types: path,
+    json_type, studies (documents that have it), n (values) and pct (of all
+    documents, 1 decimal). Names are joined by ".", array elements end in "[]".
+
+    Objects and arrays open inside their row, one level at a time, ``depth``
+    times; only counts are shuffled. If a document goes deeper, the result has a
+    row with json_type TOO_DEEP and no path.
+    """
+    def note(kind: str) -> Column:
+        return F.array(F.struct(F.lit(None).cast("string").alias("path"), F.lit(kind).alias("json_type")))
+
+    root = F.struct(F.lit(None).cast("string").alias("path"), F.col(payload).alias("node"))
+    opened = documents.select(F.array(root).alias("inner"), note("DOCUMENT").alias("seen"))
+    for _ in range(depth):
+        # A generator's output is never copied into later expressions, so each level opens once.
+        inside = F.flatten(F.transform("inner", _children))
+        opened = opened.select("seen", F.inline(F.array(F.struct(inside.alias("inner")))))
+        types = F.transform("inner", lambda e: F.struct(e.path.alias("path"), _json_type(e.node).alias("json_type")))
+        opened = opened.select("inner", F.concat("seen", types).alias("seen"))
+    left = F.exists("inner", lambda e: F.size(_children(e)) > 0)
+    seen = opened.select(F.when(left, F.concat("seen", note(TOO_DEEP))).otherwise(F.col("seen")).alias("seen"))
+    each, distinct = [F.struct(F.lit(once).alias("once"), c.alias("seen")) for once, c in ((False, F.col("seen")), (True, F.array_distinct("seen")))]
+    values = seen.select(F.inline(F.array(each, distinct)))
+    counts = values.select("once", F.inline("seen")).groupBy("path", "json_type").agg(
+        F.count_if("once").alias("studies"), F.count_if(~F.col("once")).alias("n")
+    )
+    total = F.max(F.when(F.col("json_type") == "DOCUMENT", F.col("n"))).over(Window.partitionBy())
+    return counts.withColumn("pct", ratio_half_up(F.col("studies") * 100, total, 1)).where("json_type != 'DOCUMENT'")
+
+
 def value_counts(df: DataFrame, col: str, out: str, count_name: str = "n") -> DataFrame:
     """Count per value of a scalar column; NULL is a group of its own."""
     return df.groupBy(F.col(col).alias(out)).agg(F.count(F.lit(1)).alias(count_name))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from eligo.operators import analytics, extract
+from eligo.operators import analytics, extract, matching
 from eligo.plans import corpus
 from eligo.sources import tables
 
@@ -32,6 +32,18 @@ def patient_trial_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return analytics.patient_trial_counts(tables.patient_profiles(spark, tables_dir), _facts(spark, tables_dir), trials)
 
 
+def patient_matches_top(spark: SparkSession, tables_dir: str, k: int = 25) -> DataFrame:
+    """Each patient's shortlist: the k accepting studies with the highest BMI floor that the patient clears."""
+    trials = corpus.trials(spark, tables_dir, columns=["title"])
+    return matching.top_matches(tables.patient_profiles(spark, tables_dir), _facts(spark, tables_dir), trials, k)
+
+
+def study_patient_pool(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each study, how many of the known patients it could enrol, and how many each of its rules turns away."""
+    facts = _facts(spark, tables_dir).where(~extract.all_facts_null())
+    return matching.patient_pool(facts, tables.hba1c_gates(spark, tables_dir), tables.patient_profiles(spark, tables_dir))
+
+
 def bmi_floor_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many studies set each BMI floor, from the latest facts per study."""
     return analytics.value_histogram(_facts(spark, tables_dir), "min_bmi")

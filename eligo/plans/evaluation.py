@@ -52,7 +52,7 @@ def export_label_template(spark: SparkSession, tables_dir: str, n: int = 30, roo
 
 def _sheet(spark: SparkSession, tables_dir: str, filled: str | None = None) -> DataFrame:
     """The hand-label rows: those of a filled-in CSV sheet if one is named."""
-    return sheets.read_filled_sheet(spark, filled) if filled else tables.label_sheet(spark, tables_dir)
+    return sheets.read_filled_sheet(spark, filled, [KEY, *CLINICAL_FACTS.names]) if filled else tables.label_sheet(spark, tables_dir)
 
 
 def _labels(spark: SparkSession, tables_dir: str, filled: str | None = None) -> DataFrame:
@@ -91,6 +91,14 @@ def load_labels(spark: SparkSession, tables_dir: str, root: str | None = None, f
     return out
 
 
+def load_label_files(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Load all filled-in CSV sheets of a folder into the typed labels table, one row per sheet row.
+
+    Every file is read by its own header. A number cell that is neither blank nor
+    a decimal fails the whole load and leaves the old labels."""
+    return load_labels(spark, folder, root, filled=folder).drop("sheet", "row_no")
+
+
 def invalid_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Labelled studies with a boolean cell that is not TRUE or FALSE, to fix before scoring."""
     return evaluate.invalid_labels(tables.label_sheet(spark, tables_dir))

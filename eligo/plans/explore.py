@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 
 from eligo.operators import ingest, model, profile, sections
 from eligo.plans import corpus
+from eligo.session import new_workspace
 from eligo.sources import batches, tables
+from eligo.sources.store import write_once
 from eligo.spec import KEY, PROTOCOL_PATH
 
 STATUS_PATH = "$.protocolSection.statusModule.overallStatus"
@@ -110,6 +112,19 @@ def key_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profile.key_coverage(cur.select(F.coalesce(F.col("module_keys"), F.array().cast("array<string>")).alias("module_keys")))
 
 
+def payload_path_profile(spark: SparkSession, tables_dir: str, depth: int = 12, root: str | None = None) -> DataFrame:
+    """Which fields the study documents hold at every depth, in how many studies, and with which JSON types.
+
+    depth is a first guess: it doubles until no document goes deeper."""
+    root = root or new_workspace(spark, "payload_path_profile")
+    records = ingest.latest_per_key(batches.records(tables.batch_lines(spark, tables_dir)))
+    while True:
+        found = write_once(profile.path_types(records, "payload", depth), f"{root}/depth-{depth}")
+        if found.where(F.col("json_type") == profile.TOO_DEEP).isEmpty():
+            return found
+        depth *= 2
+
+
 def phase_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Studies per trial phase; a multi-phase study counts once per phase."""
     cur = corpus.current_fields(spark, tables_dir, {"phases": (profile.PHASES_PATH, "array<string>")})

@@ -44,7 +44,8 @@ DEFAULT_CALLS_PER_TASK = 1000
 def extract_in_chunks(spark: SparkSession, todo: DataFrame, table: AppendTable, backend: Backend,
                       now: datetime, work: str, chunk_rows: int = DEFAULT_CHUNK_ROWS,
                       spec: FactSpec = CLINICAL_FACTS,
-                      calls_per_task: int = DEFAULT_CALLS_PER_TASK) -> tuple[list[str], int]:
+                      calls_per_task: int = DEFAULT_CALLS_PER_TASK,
+                      inputs: AppendTable | None = None) -> tuple[list[str], int]:
     """Extract criteria rows and append the facts in committed chunks.
 
     The rows to do are stored once (the only pass over the batch lines);
@@ -54,8 +55,9 @@ def extract_in_chunks(spark: SparkSession, todo: DataFrame, table: AppendTable,
     within a run. A stop loses at most the chunk in flight; a restart
     recomputes what is still to do from the table. Each chunk is spread
     over tasks of at most about calls_per_task prompts, so a lost or retried
-    task repeats at most that many model calls. Returns the committed chunk
-    ids and the number of rows extracted.
+    task repeats at most that many model calls. With inputs, the hash of each
+    text is appended there before its chunk. Returns the committed chunk ids
+    and the number of rows extracted.
     """
     tag = uuid.uuid4().hex[:8]
     stored = write_once(todo.select(KEY, "criteria_text", "inclusion_text", "exclusion_text", "needs_llm_split"),
@@ -66,13 +68,17 @@ def extract_in_chunks(spark: SparkSession, todo: DataFrame, table: AppendTable,
     log.info("to extract: %s", extract.estimate_remaining(stored).first().asDict())
     n_chunks = max(1, math.ceil(n / max(1, chunk_rows)))
     prompts = extract.build_prompts(stored, spec).drop("criteria_block")
-    prompts = prompts.withColumn("_chunk", F.pmod(F.xxhash64(KEY), F.lit(n_chunks)).cast("int"))
+    chunk = F.pmod(F.xxhash64(KEY), F.lit(n_chunks)).cast("int")
+    prompts = prompts.withColumn("_chunk", chunk)
     path = f"{work}/prompts-{tag}"
     prompts.write.partitionBy("_chunk").parquet(path)
     tasks = max(1, math.ceil(math.ceil(n / n_chunks) / max(1, calls_per_task)))
     ids = []
     for c in range(n_chunks):
         part = spark.read.parquet(path).filter(F.col("_chunk") == c).repartition(tasks)
+        if inputs is not None:
+            read = stored.filter(chunk == c).select(KEY, at_time(now).alias("extracted_at"), F.sha2("criteria_text", 256).alias("criteria_sha256"))
+            inputs.append(read, label=f"chunk{c:05d}")
         ids.append(table.append(extract.extract_rows(part, backend, now, spec, spread=False), label=f"chunk{c:05d}"))
         log.info("committed chunk %d of %d", c + 1, n_chunks)
     return ids, n

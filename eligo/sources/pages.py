@@ -50,16 +50,26 @@ def write_ndjson_batches(records: DataFrame, path: str, batch_col: str = "source
     return written
 
 
-def read_batch_files(spark: SparkSession, path: str) -> DataFrame:
+_BATCH_FILE = r"/(studies_[^/]*\.ndjson)(/|$)"
+
+
+def batch_file_names(spark: SparkSession, path: str) -> DataFrame:
+    """file_name of the batch files under path. They are listed, not read."""
+    found = spark.read.format("binaryFile").load(f"{path.rstrip('/')}/studies_*.ndjson").select("path")
+    return found.select(F.regexp_extract("path", _BATCH_FILE, 1).alias("file_name")).distinct()
+
+
+def read_batch_files(spark: SparkSession, path: str, names: list[str] | None = None) -> DataFrame:
     """Lines of the batch files under path as (file_name, line_no, line),
     the shape of the batch_lines table. A batch file is a file or a folder
     named studies_*.ndjson; gzipped parts are read transparently. Line
-    numbers are unknown without reading files serially and are NULL."""
-    raw = spark.read.text(f"{path.rstrip('/')}/studies_*.ndjson")
+    numbers are unknown without reading files serially and are NULL. names
+    limits the reading to some of the files."""
+    raw = spark.read.text([f"{path.rstrip('/')}/{name}" for name in names or ["studies_*.ndjson"]])
     file_path = F.col("_metadata.file_path")
     # The batch file is the first path element named studies_*.ndjson: the
     # file itself, or the folder holding a written batch's parts.
-    name = F.regexp_extract(file_path, r"/(studies_[^/]*\.ndjson)(/|$)", 1)
+    name = F.regexp_extract(file_path, _BATCH_FILE, 1)
     return raw.select(name.alias("file_name"), F.lit(None).cast("int").alias("line_no"), F.col("value").alias("line"))
 
 
