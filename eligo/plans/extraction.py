@@ -41,6 +41,14 @@ def facts_table(spark: SparkSession, tables_dir: str, root: str) -> AppendTable:
 DEFAULT_CALLS_PER_TASK = 1000
 
 
+def in_small_tasks(prompts: DataFrame, path: str, calls_per_task: int = DEFAULT_CALLS_PER_TASK) -> DataFrame:
+    """The prompts, stored under path and dealt to tasks of at most about
+    calls_per_task calls, which is what a lost task repeats."""
+    stored = write_once(prompts, path)
+    least = stored.sparkSession.sparkContext.defaultParallelism
+    return stored.repartition(max(least, math.ceil(stored.count() / calls_per_task)))
+
+
 def extract_in_chunks(spark: SparkSession, todo: DataFrame, table: AppendTable, backend: Backend,
                       now: datetime, work: str, chunk_rows: int = DEFAULT_CHUNK_ROWS,
                       spec: FactSpec = CLINICAL_FACTS,
@@ -116,7 +124,8 @@ def complete_structured_job(spark: SparkSession, tables_dir: str, backend: Backe
     response), the response NULL where the call failed."""
     root = root or new_workspace(spark, "complete_structured")
     prompts = extract.build_prompts(corpus.criteria(spark, tables_dir)).select(KEY, "prompt")
-    answered = complete_structured(prompts, "prompt", backend or RuleBackend())
+    prompts = in_small_tasks(prompts, f"{root}/prompts")
+    answered = complete_structured(prompts, "prompt", backend or RuleBackend(), spread=False)
     return write_once(answered.select(KEY, "response"), f"{root}/responses")
 
 
@@ -230,8 +239,8 @@ def retry_failed_extractions(spark: SparkSession, tables_dir: str, rounds: int =
         remaining = crit.join(done, KEY, "left_anti")
         if remaining.limit(1).count() == 0:
             break
-        prompts = extract.build_prompts(remaining)
-        rows = extract.extract_rows(prompts, backend, now)
+        prompts = in_small_tasks(extract.build_prompts(remaining), f"{work}/prompts-{r}")
+        rows = extract.extract_rows(prompts, backend, now, spread=False)
         ok = ~extract.all_facts_null()
         # Store the round's results once; both the attempt log and the
         # appended successes read the stored rows, so each call runs once.
@@ -262,22 +271,27 @@ def daily_refresh(spark: SparkSession, tables_dir: str, backend: Backend | None
     """Load new batches, rebuild trials and criteria from the loaded raw
     table, extract pending studies and report the stage counts.
 
-    Each stage reads the table the previous stage stored, so nothing is
-    recomputed from the batch lines twice; a rerun with the same root
-    reloads idempotently and extracts only what is still pending.
+    Each stage reads the table the previous stage stored. A rerun with the
+    same root goes on where the last run ended: it reads only batch files that
+    no run has loaded, rebuilds trials and criteria only if studies were loaded
+    since, and extracts what is still pending.
     """
     from eligo.operators import model
-    from eligo.plans.ingest import check_split, load_into
+    from eligo.plans.ingest import check_split
+    from eligo.plans.refresh import current_studies, load_new_lines, studies_table
     from eligo.sources.store import SnapshotTable
 
     root = root or new_workspace(spark, "daily_refresh")
     now = now or run_time()
-    raw = SnapshotTable(spark, f"{root}/raw")
-    load_into(spark, raw, tables.batch_lines(spark, tables_dir), now)
-    trials_t = SnapshotTable(spark, f"{root}/trials")
-    trials_t.replace(model.flatten_payload(raw.read()).withColumn("ingested_at", at_time(now)), label="trials")
-    crit_t = SnapshotTable(spark, f"{root}/criteria")
-    crit_t.replace(sections.split_sections(trials_t.read()), label="criteria", check=check_split)
+    studies = studies_table(spark, root)
+    load_new_lines(studies, tables.batch_lines(spark, tables_dir), now)
+    # Trials and criteria carry the load they were built from in their snapshot's name.
+    loaded = (studies.committed() or ["-empty"])[-1].rsplit("-", 1)[1]
+    trials_t, crit_t = SnapshotTable(spark, f"{root}/trials"), SnapshotTable(spark, f"{root}/criteria")
+    if not (trials_t.committed() or [""])[-1].endswith(loaded):
+        trials_t.replace(model.flatten_payload(current_studies(studies)).withColumn("ingested_at", at_time(now)), label=loaded)
+    if not (crit_t.committed() or [""])[-1].endswith(loaded):
+        crit_t.replace(sections.split_sections(trials_t.read()), label=loaded, check=check_split)
     crit = crit_t.read()
     table = facts_table(spark, tables_dir, root)
     facts_before = table.read().count()
@@ -292,7 +306,7 @@ def daily_refresh(spark: SparkSession, tables_dir: str, backend: Backend | None
         F.count_if(F.col("needs_llm_split")).alias("fallback_rows"),
     ).first()
     row = (
-        raw.read().count(), trials_t.read().count(), c["criteria_rows"], c["clean_rows"], c["fallback_rows"],
+        current_studies(studies).count(), trials_t.read().count(), c["criteria_rows"], c["clean_rows"], c["fallback_rows"],
         pending_before, facts_after,
     )
     return spark.createDataFrame([tuple(int(x) for x in row)], REFRESH_SCHEMA)
@@ -311,7 +325,6 @@ def backend_agreement(spark: SparkSession, tables_dir: str, backend: Backend | N
     root = root or new_workspace(spark, "backend_agreement")
     stored = extract.current_facts(tables.trial_facts(spark, tables_dir)).filter(~extract.all_facts_null())
     crit = corpus.criteria(spark, tables_dir).join(stored.select(KEY).distinct(), KEY, "left_semi")
-    answers = write_once(
-        extract.extract_rows(extract.build_prompts(crit), backend or RuleBackend(), run_time()), f"{root}/answers"
-    )
+    prompts = in_small_tasks(extract.build_prompts(crit), f"{root}/prompts")
+    answers = write_once(extract.extract_rows(prompts, backend or RuleBackend(), run_time(), spread=False), f"{root}/answers")
     return evaluate.agreement(stored, answers)
