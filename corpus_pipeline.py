@@ -36,8 +36,7 @@ def cut_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
     count = "lines_removed"
     while count in {c.lower() for c in docs.columns}:
         count += "_"
-    # Stored, as the filter below would otherwise build the texts once more.
-    cut = stored(repeated_lines.remove_repeated_lines(docs, count=count), "cut-texts")
+    cut = repeated_lines.remove_repeated_lines(docs, count=count)
     if "n_chars" in docs.columns:
         length = F.length("text").cast(docs.schema["n_chars"].dataType)
         cut = cut.withColumn("n_chars", F.when(F.col(count) > 0, length).otherwise(F.col("n_chars")))
