@@ -158,13 +158,15 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
             links = new if links is None else links.union(new)
             labels = _labels(nodes, links)
 
-    rest = members.where(F.col("size") <= SMALL_BUCKET).select("key", "id", "component")
-    other = rest.select("key", F.col("id").alias("b"), F.col("component").alias("other"))
-    crossing = _pairs(rest.join(other, "key").where("id < b and component != other"), "id", "b")
-    new = _confirmed(crossing, nodes, texts, words, percent)
     large = members.where(F.col("size") > SMALL_BUCKET).select("key", "id", "component")
-    if not large.isEmpty():
-        new = new.union(_links_in_families(large, nodes, texts, words, percent))
+    families = _families(large)
+    # Two documents of one family are compared there, whatever small buckets they share.
+    rest = members.where(F.col("size") <= SMALL_BUCKET).select("key", "id", "component").join(families, "id", "left")
+    other = rest.select("key", F.col("id").alias("b"), F.col("component").alias("other"), F.col("family").alias("its"))
+    apart = (F.col("id") < F.col("b")) & (F.col("component") != F.col("other")) & F.coalesce(F.col("family") != F.col("its"), F.lit(True))
+    new = _confirmed(_pairs(rest.join(other, "key").where(apart), "id", "b"), nodes, texts, words, percent)
+    if not families.isEmpty():
+        new = new.union(_links_in_families(large, families, nodes, texts, words, percent))
     new = stored(new, "confirmed")
     if not new.isEmpty():
         labels = _labels(nodes, new if links is None else links.union(new))
@@ -175,17 +177,21 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     ).withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
 
 
-def _links_in_families(members: DataFrame, nodes: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
-    """Links (a, b) between components among all documents that share buckets.
+def _families(members: DataFrame) -> DataFrame:
+    """(id, family): buckets (key, id) with common members form a family."""
+    firsts = members.groupBy("key").agg(F.min("id").alias("a"))
+    return components(members.join(firsts, "key").select("a", F.col("id").alias("b")).distinct()).withColumnRenamed("component", "family")
+
 
-    members: key, id, component. Buckets with common members form a family, so
-    each pair is compared once however many buckets it shares. A family is dealt
-    into parts, and every two parts meet in one group: a family of n documents
-    sends each of them to n / PART_DOCS groups and never lists its pairs.
+def _links_in_families(members: DataFrame, families: DataFrame, nodes: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
+    """Links (a, b) between components among all documents of each family.
+
+    members: key, id, component. Each pair is compared once, however many
+    buckets it shares. A family is dealt into parts, and every two parts meet in
+    one group: a family of n documents sends each of them to n / PART_DOCS
+    groups and never lists its pairs.
     """
-    firsts = members.groupBy("key").agg(F.min("id").alias("a"))
-    family = components(members.join(firsts, "key").select("a", F.col("id").alias("b")).distinct())
-    family = family.withColumnRenamed("component", "family").join(nodes.select("id", "n_shingles"), "id")
+    family = families.join(nodes.select("id", "n_shingles"), "id")
     parts = F.ceil(F.greatest(F.count("*") / PART_DOCS, F.sum("n_shingles") / PART_SHINGLES))
     dealt = family.join(family.groupBy("family").agg(parts.alias("parts")), "family").select(
         "id", "family", "parts", F.pmod(F.xxhash64("id"), "parts").alias("part")
