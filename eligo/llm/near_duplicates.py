@@ -136,7 +136,8 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     filled = tables.groupBy("key").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high").select("key")
     buckets = stored(tables.join(filled, "key"), "buckets")
     # Only documents that share a bucket are compared, so only their texts move from here on.
-    texts = stored(_chosen(texts.withColumnRenamed("doc_id", "id"), buckets.select("id")), "candidate-texts")
+    candidates = stored(buckets.select("id").distinct(), "candidate-ids")
+    texts = stored(_chosen(texts.withColumnRenamed("doc_id", "id"), candidates), "candidate-texts")
 
     labels = nodes.select("id", F.col("id").alias("component")).distinct()
     links, turn, found = None, 0, True
@@ -159,7 +160,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
             labels = _labels(nodes, links)
 
     large = members.where(F.col("size") > SMALL_BUCKET).select("key", "id", "component")
-    families = _families(large)
+    families = large.select("id", F.col("id").alias("family")) if large.isEmpty() else _families(large)
     # Two documents of one family are compared there, whatever small buckets they share.
     rest = members.where(F.col("size") <= SMALL_BUCKET).select("key", "id", "component").join(families, "id", "left")
     other = rest.select("key", F.col("id").alias("b"), F.col("component").alias("other"), F.col("family").alias("its"))
@@ -198,7 +199,7 @@ def _links_in_families(members: DataFrame, families: DataFrame, nodes: DataFrame
     )
     dealt = dealt.join(members.select("id", "component").distinct(), "id")
     kind = nodes.schema["id"].dataType.simpleString()
-    chosen = _chosen(texts, dealt.select("id"))
+    chosen = _chosen(texts, families.select("id"))
     sets = chosen.mapInArrow(_sets(words), f"id {kind}, shingles array<long>")
     other = F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1))
     met = stored(sets, "shingle-sets").join(dealt.withColumn("other", other), "id").select(
@@ -250,8 +251,7 @@ def _shared(values: np.ndarray, size: np.ndarray, left: np.ndarray, right: np.nd
 
 
 def _chosen(texts: DataFrame, ids: DataFrame) -> DataFrame:
-    """The texts (id, text) with one of the ids, which may repeat."""
-    ids = stored(ids.distinct(), "wanted-ids")
+    """The texts (id, text) with one of the ids, which may repeat and come from a stored table."""
     return texts.join(F.broadcast(ids) if ids.count() <= SMALL_IDS else ids, "id", "left_semi")
 
 
