@@ -25,13 +25,17 @@ PER_WIDTH = 12
 DEPTH = 8
 BATCH = 256
 UNKNOWN = "und"
-_LETTER = re.compile(r"[^\W\d_]")
+_WORD_CHARACTER = re.compile(r"[^\W\d_]")  # letters, and numbers such as ½ or ²
 
 # Letters as they are, A-Z as a-z; digits, signs and controls all read as a space.
 _FOLD = np.arange(256, dtype=np.uint8)
 _FOLD[:128] = [ord(chr(b).lower()) if chr(b).isalpha() else 32 for b in range(128)]
 
 
+def has_letter(text: str) -> bool:
+    return any(found.group().isalpha() for found in _WORD_CHARACTER.finditer(text))
+
+
 class ByteNetwork:
     """Embedding, filters, max pooling and softmax, with Adam updates."""
 
@@ -154,7 +158,7 @@ def _apply(network: ByteNetwork | None):
                         part = slice(k, k + BATCH)
                         np.add.at(total, row[part], network.probabilities(network.pooled(windows[part])) * held[part, None])
                 best, score = total.argmax(1), total.max(1) / np.maximum(total.sum(1), 1e-9)
-                known = [network is not None and t is not None and _LETTER.search(t) is not None for t in texts.to_pylist()]
+                known = [network is not None and t is not None and has_letter(t) for t in texts.to_pylist()]
                 names = [network.languages[b] if k else UNKNOWN for b, k in zip(best, known, strict=True)]
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("row").slice(at, len(texts)), pa.array(names), pa.array(np.where(known, score, 0.0))],
