@@ -16,6 +16,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,7 +25,8 @@ from eligo.llm.words import Words, chunks, words_of
 
 END_ID = 1
 SIGNS = ".,;:!?#$%&*|"
-KNOWN_WORDS = 1 << 18  # a task forgets its words' ids beyond that number
+_SIGNS_BEHIND = r"([A-Za-z])([.,;:!?#$%&*|]+)([\x20\x09-\x0D]|$)"
+KNOWN_WORDS = 1 << 20  # a worker forgets its words' ids beyond that number
 GROUP = 1 << 14  # pieces packed together
 PATIENCE = 8  # sequences that can't give anything before a search ends
 
@@ -82,16 +84,18 @@ class _WordIds:
             self.forget()
         hashes, at, of = np.unique(words.hash, return_index=True, return_inverse=True)
         keys = hashes.tolist()
-        new = [k for k, key in enumerate(keys) if key not in self.number]
-        if new:
+        numbers = np.array([self.number.get(key, -1) for key in keys], np.int64)
+        new = np.flatnonzero(numbers < 0)
+        if len(new):
             data = words.data.tobytes()
             spans = zip(words.start[at[new]].tolist(), words.end[at[new]].tolist(), strict=True)
             texts = [data[a:b].decode() for a, b in spans]
             found = [ids for k in range(0, len(texts), 1000) for ids in self._encode(texts[k : k + 1000])]
-            self.number.update(zip([keys[k] for k in new], range(len(self.first) - 1, len(self.first) - 1 + len(new)), strict=True))
+            numbers[new] = np.arange(len(new)) + len(self.first) - 1
+            self.number.update(zip(hashes[new].tolist(), numbers[new].tolist(), strict=True))
             self.ids = np.concatenate([self.ids, *found])
             self.first = np.concatenate([self.first, self.first[-1] + np.cumsum([len(ids) for ids in found])])
-        return np.array([self.number[key] for key in keys], np.int64)[of]
+        return numbers[of]
 
 
 # A worker's tasks share one tokenizer and the words it knows.
@@ -103,7 +107,8 @@ def _pieces(tokenizer: str, length: int):
         known = _word_ids(tokenizer)
         for batch in batches:
             for at, texts in chunks(batch.column("text")):
-                words = words_of(texts)
+                # Signs behind a word are tokens of their own; apart from it, the word is one that may be known.
+                words = words_of(pc.replace_substring_regex(texts, _SIGNS_BEHIND, r"\1 \2\3"))
                 numbers = np.insert(known.numbers(words), words.first[1:], 0)
                 sizes = np.diff(known.first)[numbers]
                 ends = np.cumsum(sizes)
