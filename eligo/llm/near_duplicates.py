@@ -28,6 +28,8 @@ HASHES = 2 * TUPLES * WIDTH
 # Pairs at a similarity of 0.8 agree in 26 of 32 MinHash values on average, and in fewer than 13 once in ten million.
 LEAST_EQUAL = 13
 SMALL_BUCKET = 32
+# Another turn follows while one test in so many finds a link.
+WORTH_A_TURN = 10
 # So many ids at most are broadcast (about 64 MB); more are joined by a shuffle.
 SMALL_IDS = 1 << 22
 # A part of a family holds about so many documents and shingles at most.
@@ -121,7 +123,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     them resembles.
 
     Each bucket tests its members against one of them, a different one in each
-    turn, until a turn finds no link. This joins most documents at little cost.
+    turn, until few tests find a link. This joins most documents at little cost.
     Buckets that still hold different components then compare all their members:
     small ones list the pairs, large ones go through ``_links_in_families``.
     """
@@ -135,13 +137,15 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     tables = nodes.select("id", F.explode(_table_keys()).alias("key"))
     filled = tables.groupBy("key").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high").select("key")
     buckets = stored(tables.join(filled, "key"), "buckets")
-    # Only documents that share a bucket are compared, so only their texts move from here on.
+    # Only documents that share a bucket are compared, so only their sets are kept.
     candidates = stored(buckets.select("id").distinct(), "candidate-ids")
-    texts = stored(_chosen(texts.withColumnRenamed("doc_id", "id"), candidates), "candidate-texts")
+    chosen = _chosen(texts.withColumnRenamed("doc_id", "id"), candidates)
+    kind = nodes.schema["id"].dataType.simpleString()
+    sets = stored(chosen.mapInArrow(_sets(words), f"id {kind}, shingles array<long>"), "shingle-sets")
 
     labels = nodes.select("id", F.col("id").alias("component")).distinct()
-    links, turn, found = None, 0, True
-    while found:
+    links, turn, joining = None, 0, True
+    while joining:
         weights = labels.groupBy("component").agg(F.count("*").alias("weight"))
         members = buckets.join(labels.join(weights, "component"), "id")
         order = F.xxhash64("id", F.lit(turn), "key") if turn else F.col("id")
@@ -152,11 +156,13 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
             F.min(leader).alias("one"),
         ).where("low < high").select("key", F.col("one.id").alias("a"), F.col("one.component").alias("its"), "size")
         members = stored(members.join(apart, "key"), "members")
-        new = stored(_confirmed(_pairs(members.where("component != its"), "a", "id"), nodes, texts, words, percent), "confirmed")
+        tested = stored(_nearest_leaders(members), "tested")
+        new = stored(_confirmed(tested, nodes, sets, percent), "confirmed")
         turn += 1
-        found = not new.isEmpty()
-        if found:
-            links = new if links is None else links.union(new)
+        links = new if links is None else links.union(new)
+        found = new.count()
+        joining = found > 0 and found * WORTH_A_TURN >= tested.count()
+        if joining:
             labels = _labels(nodes, links)
 
     large = members.where(F.col("size") > SMALL_BUCKET).select("key", "id", "component")
@@ -165,12 +171,10 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     rest = members.where(F.col("size") <= SMALL_BUCKET).select("key", "id", "component").join(families, "id", "left")
     other = rest.select("key", F.col("id").alias("b"), F.col("component").alias("other"), F.col("family").alias("its"))
     apart = (F.col("id") < F.col("b")) & (F.col("component") != F.col("other")) & F.coalesce(F.col("family") != F.col("its"), F.lit(True))
-    new = _confirmed(_pairs(rest.join(other, "key").where(apart), "id", "b"), nodes, texts, words, percent)
+    new = _confirmed(_pairs(rest.join(other, "key").where(apart), "id", "b"), nodes, sets, percent)
     if not families.isEmpty():
-        new = new.union(_links_in_families(large, families, nodes, texts, words, percent))
-    new = stored(new, "confirmed")
-    if not new.isEmpty():
-        labels = _labels(nodes, new if links is None else links.union(new))
+        new = new.union(_links_in_families(large, families, nodes, sets, percent))
+    labels = _labels(nodes, links.union(stored(new, "confirmed")))
 
     joined = nodes.join(labels, "id").select(*same, F.col("component").alias("component_id"))
     return sketches.drop("least").join(joined, same, "left").select(
@@ -184,7 +188,7 @@ def _families(members: DataFrame) -> DataFrame:
     return components(members.join(firsts, "key").select("a", F.col("id").alias("b")).distinct()).withColumnRenamed("component", "family")
 
 
-def _links_in_families(members: DataFrame, families: DataFrame, nodes: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
+def _links_in_families(members: DataFrame, families: DataFrame, nodes: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Links (a, b) between components among all documents of each family.
 
     members: key, id, component. Each pair is compared once, however many
@@ -199,10 +203,8 @@ def _links_in_families(members: DataFrame, families: DataFrame, nodes: DataFrame
     )
     dealt = dealt.join(members.select("id", "component").distinct(), "id")
     kind = nodes.schema["id"].dataType.simpleString()
-    chosen = _chosen(texts, families.select("id"))
-    sets = chosen.mapInArrow(_sets(words), f"id {kind}, shingles array<long>")
     other = F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1))
-    met = stored(sets, "shingle-sets").join(dealt.withColumn("other", other), "id").select(
+    met = _chosen(sets, families.select("id")).join(dealt.withColumn("other", other), "id").select(
         "family", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"), "part", "id", "component", "shingles"
     )
     return met.groupBy("family", "low", "high").applyInArrow(_links_across(percent), f"a {kind}, b {kind}").distinct()
@@ -250,9 +252,9 @@ def _shared(values: np.ndarray, size: np.ndarray, left: np.ndarray, right: np.nd
     return shared
 
 
-def _chosen(texts: DataFrame, ids: DataFrame) -> DataFrame:
-    """The texts (id, text) with one of the ids, which may repeat and come from a stored table."""
-    return texts.join(F.broadcast(ids) if ids.count() <= SMALL_IDS else ids, "id", "left_semi")
+def _chosen(rows: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows with one of the ids, which may repeat and come from a stored table."""
+    return rows.join(F.broadcast(ids) if ids.count() <= SMALL_IDS else ids, "id", "left_semi")
 
 
 def _pairs(df: DataFrame, a: str, b: str) -> DataFrame:
@@ -264,7 +266,15 @@ def _labels(nodes: DataFrame, links: DataFrame) -> DataFrame:
     return stored(nodes.join(found, "id", "left").select("id", F.coalesce("component", "id").alias("component")).distinct(), "components")
 
 
-def _confirmed(pairs: DataFrame, nodes: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
+def _nearest_leaders(members: DataFrame) -> DataFrame:
+    """Each member with the one leader it shares most buckets with, so a turn
+    tests no more pairs than there are documents."""
+    shared = members.where("component != its").groupBy("id", "a").agg(F.count("*").alias("shared"))
+    one = shared.groupBy("id").agg(F.max(F.struct("shared", "a")).alias("one"))
+    return _pairs(one.select("id", F.col("one.a").alias("a")), "a", "id")
+
+
+def _confirmed(pairs: DataFrame, nodes: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) whose full shingle sets are similar enough."""
     left = nodes.select(F.col("id").alias("a"), F.col("n_shingles").alias("n_a"), F.col("least").alias("least_a"))
     right = nodes.select(F.col("id").alias("b"), F.col("n_shingles").alias("n_b"), F.col("least").alias("least_b"))
@@ -274,9 +284,7 @@ def _confirmed(pairs: DataFrame, nodes: DataFrame, texts: DataFrame, words: int,
     )
     near = stored(near.select("a", "b", "n_a", "n_b"), "pairs")
     wanted = near.select(F.col("a").alias("id")).union(near.select(F.col("b").alias("id")))
-    chosen = _chosen(texts, wanted)
-    kind = nodes.schema["id"].dataType.simpleString()
-    sets = stored(chosen.mapInArrow(_sets(words), f"id {kind}, shingles array<long>"), "shingle-sets")
+    sets = _chosen(sets, wanted)
     both = near.join(sets.withColumnsRenamed({"id": "a", "shingles": "in_a"}), "a").join(
         sets.withColumnsRenamed({"id": "b", "shingles": "in_b"}), "b"
     )
