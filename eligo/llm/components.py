@@ -17,11 +17,8 @@ def components(links: DataFrame) -> DataFrame:
     chains shrink by a factor each round. Nothing is collected; rounds are
     stored in the shared folder. Self-links keep an id as its own component.
     """
-    edges = stored(links.select(F.col("a").alias("u"), F.col("b").alias("v")).distinct(), "links")
-    ids = edges.select(F.col("u").alias("id")).union(edges.select(F.col("v").alias("id"))).distinct()
-    labels = stored(ids.select("id", F.col("id").alias("component")), "labels")
-    edges = edges.where("u != v")
-    while not edges.isEmpty():
+    edges, labels = stored(links.select(F.col("a").alias("u"), F.col("b").alias("v")), "links"), None
+    while labels is None or not edges.isEmpty():
         both = edges.union(edges.select("v", "u"))
         hooks = stored(both.groupBy("u").agg(F.least("u", F.min("v")).alias("to")), "hooks")
         for _ in range(2):
@@ -35,6 +32,9 @@ def components(links: DataFrame) -> DataFrame:
             .select(F.least("x", "y").alias("u"), F.greatest("x", "y").alias("v")).distinct(),
             "links",
         )
-        moved = hooks.select(F.col("u").alias("component"), "to")
-        labels = stored(labels.join(moved, "component", "left").select("id", F.coalesce("to", "component").alias("component")), "labels")
+        if labels is None:  # the first links name every id
+            labels = hooks.select(F.col("u").alias("id"), F.col("to").alias("component"))
+        else:
+            moved = hooks.select(F.col("u").alias("component"), "to")
+            labels = stored(labels.join(moved, "component", "left").select("id", F.coalesce("to", "component").alias("component")), "labels")
     return labels
