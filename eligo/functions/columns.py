@@ -110,3 +110,17 @@ def mmol_to_percent(mmol: Column) -> Column:
     """HbA1c in mmol/mol (IFCC) as percent (NGSP), 1 decimal, by the
     published master equation percent = 0.09148 * mmol/mol + 2.152."""
     return F.round(mmol * F.lit(0.09148) + F.lit(2.152), 1)
+
+
+def age_in_years(text: Column) -> Column:
+    """An age such as "18 Years" or "6 months" in years; other text gives NULL."""
+    pattern = r"(?i)\A([0-9]+) (year|month|week|day)s?\z"
+    number, unit = F.regexp_extract(text, pattern, 1).try_cast("double"), F.lower(F.regexp_extract(text, pattern, 2))
+    return F.when(unit == "year", number).when(unit == "month", number / 12).when(unit == "week", number * 7 / 365.25).when(unit == "day", number / 365.25)
+
+
+def partial_date(text: Column) -> Column:
+    """A date written yyyy-MM-dd, or yyyy-MM for the first of that month; other
+    text and impossible dates give NULL."""
+    day = F.when(text.rlike(r"\A[0-9]{4}-[0-9]{2}\z"), F.concat(text, F.lit("-01"))).when(text.rlike(r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), text)
+    return day.try_cast("date")

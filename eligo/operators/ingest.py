@@ -215,22 +215,22 @@ def _numbered(kept: DataFrame, run: str, page: str, pos: str) -> DataFrame:
     ).drop("_offset", "_r")
 
 
-def records_from_pages(studies: DataFrame, limit: int = 2000) -> DataFrame:
+def records_from_pages(studies: DataFrame, limit: int | None = 2000) -> DataFrame:
     """Per fetch run: studies with a key, first occurrence only, the first
-    `limit` in (page, position) order. Columns source_batch, nct_id, seq,
+    `limit` (None: all) in (page, position) order. Columns source_batch, nct_id, seq,
     payload."""
     kept = _classified(studies).filter(F.col("reason").isNull()).drop("reason")
     numbered = _numbered(kept, "fetch_run", "page_no", "position")
-    return numbered.filter(F.col("seq") <= limit).select(
+    return (numbered if limit is None else numbered.filter(F.col("seq") <= limit)).select(
         F.col("fetch_run").alias("source_batch"), F.col("key").alias(KEY), "seq", F.col("study").alias("payload")
     )
 
 
-def page_counts(studies: DataFrame, limit: int = 2000) -> DataFrame:
+def page_counts(studies: DataFrame, limit: int | None = 2000) -> DataFrame:
     """Per fetch run: studies written (at most limit) and skipped."""
     c = _classified(studies)
     return c.groupBy("fetch_run").agg(
-        F.least(F.count_if(F.col("reason").isNull()), F.lit(limit)).alias("written"),
+        F.least(F.count_if(F.col("reason").isNull()), F.lit(limit).cast("long")).alias("written"),
         F.count_if(F.col("reason").isNotNull()).alias("skipped"),
     )
 

@@ -3,10 +3,15 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from eligo.functions.columns import age_in_years, partial_date
 from eligo.operators import analytics, extract, matching
 from eligo.plans import corpus
+from eligo.session import new_workspace
 from eligo.sources import tables
+from eligo.sources.store import SnapshotTable
+from eligo.spec import FACTS_SCHEMA, KEY
 
 
 def _facts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -75,3 +80,30 @@ def facts_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Implausible current facts (HbA1c left in mmol/mol, inverted or
     out-of-range BMI bounds), for review before analytics use them."""
     return analytics.facts_audit(_facts(spark, tables_dir))
+
+
+SEARCHED = ["title", "lead_sponsor", "sponsor_class", "study_type", "phases", "conditions", "overall_status", "enrollment",
+            "start_date_raw", "min_age_raw", "max_age_raw", "sex", "healthy_volunteers"]
+
+
+def build_search_table(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Replace the table that people filter: every study with its latest
+    answered facts, its ages in years and its start as a date.
+
+    A study without an answer stays, with has_facts false; one with several
+    differing answers of the same time has a row for each."""
+    answered = extract.current_facts(tables.trial_facts(spark, tables_dir).where(~extract.all_facts_null()))
+    facts = answered.select([f.name for f in FACTS_SCHEMA]).withColumn("has_facts", F.lit(True))
+    studies = corpus.trials(spark, tables_dir, columns=SEARCHED).withColumns({
+        "start_date_raw": partial_date(F.col("start_date_raw")),
+        "min_age_raw": age_in_years(F.col("min_age_raw")), "max_age_raw": age_in_years(F.col("max_age_raw")),
+    }).withColumnsRenamed({"start_date_raw": "start_date", "min_age_raw": "min_age", "max_age_raw": "max_age"})
+    joined = studies.join(facts, KEY, "left").join(tables.hba1c_gates(spark, tables_dir).select(KEY, "bound"), KEY, "left")
+    searchable = joined.select(
+        KEY, *[c.removesuffix("_raw") for c in SEARCHED], F.coalesce("has_facts", F.lit(False)).alias("has_facts"),
+        "min_bmi", "max_bmi", "hba1c_threshold", F.when(F.col("hba1c_threshold").isNotNull(), F.col("bound")).alias("hba1c_bound"),
+        "requires_diabetes", "excludes_diabetes", "excludes_prior_bariatric_surgery", "excludes_pregnancy", "extraction_path", "extracted_at",
+    )
+    table = SnapshotTable(spark, f"{root or new_workspace(spark, 'build_search_table')}/search")
+    table.replace(searchable, label="search")
+    return table.read()

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from eligo.functions.columns import at_time
 from eligo.functions.rules import RuleBackend
-from eligo.operators import evaluate, extract
+from eligo.operators import diagnose, evaluate, extract
 from eligo.operators.complete import Backend, complete_structured
 from eligo.plans import corpus
 from eligo.session import new_workspace, run_time
@@ -195,3 +195,16 @@ def eval_run_delta(spark: SparkSession, tables_dir: str, before: str = "eval_run
         evaluate.latest_predictions(flat, after),
         CLINICAL_FACTS, tol,
     )
+
+
+def failure_modes(spark: SparkSession, tables_dir: str, run_id: str = "eval_run_2") -> DataFrame:
+    """Why a run's facts differ from the hand labels: mismatches per field and failure mode."""
+    texts = ["inclusion_text", "exclusion_text"]
+    labels = evaluate.parse_labels(tables.label_sheet(spark, tables_dir), keys=texts)
+    return diagnose.failure_modes(labels, _predictions(spark, tables_dir, run_id))
+
+
+def accuracy_margins(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far the accuracy of every run and field may be chance, given how few studies are labelled."""
+    flat = evaluate.flatten_responses(tables.model_responses(spark, tables_dir))
+    return diagnose.accuracy_margins(_labels(spark, tables_dir), diagnose.latest_per_run(flat))

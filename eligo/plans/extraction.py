@@ -276,23 +276,13 @@ def daily_refresh(spark: SparkSession, tables_dir: str, backend: Backend | None
     no run has loaded, rebuilds trials and criteria only if studies were loaded
     since, and extracts what is still pending.
     """
-    from eligo.operators import model
-    from eligo.plans.ingest import check_split
-    from eligo.plans.refresh import current_studies, load_new_lines, studies_table
-    from eligo.sources.store import SnapshotTable
+    from eligo.plans.refresh import current_studies, load_new_lines, rebuild_models, studies_table
 
     root = root or new_workspace(spark, "daily_refresh")
     now = now or run_time()
     studies = studies_table(spark, root)
     load_new_lines(studies, tables.batch_lines(spark, tables_dir), now)
-    # Trials and criteria carry the load they were built from in their snapshot's name.
-    loaded = (studies.committed() or ["-empty"])[-1].rsplit("-", 1)[1]
-    trials_t, crit_t = SnapshotTable(spark, f"{root}/trials"), SnapshotTable(spark, f"{root}/criteria")
-    if not (trials_t.committed() or [""])[-1].endswith(loaded):
-        trials_t.replace(model.flatten_payload(current_studies(studies)).withColumn("ingested_at", at_time(now)), label=loaded)
-    if not (crit_t.committed() or [""])[-1].endswith(loaded):
-        crit_t.replace(sections.split_sections(trials_t.read()), label=loaded, check=check_split)
-    crit = crit_t.read()
+    trials, crit = rebuild_models(studies, root, now)
     table = facts_table(spark, tables_dir, root)
     facts_before = table.read().count()
     pending = extract.pending_rows(crit, table.read())
@@ -306,7 +296,7 @@ def daily_refresh(spark: SparkSession, tables_dir: str, backend: Backend | None
         F.count_if(F.col("needs_llm_split")).alias("fallback_rows"),
     ).first()
     row = (
-        current_studies(studies).count(), trials_t.read().count(), c["criteria_rows"], c["clean_rows"], c["fallback_rows"],
+        current_studies(studies).count(), trials.count(), c["criteria_rows"], c["clean_rows"], c["fallback_rows"],
         pending_before, facts_after,
     )
     return spark.createDataFrame([tuple(int(x) for x in row)], REFRESH_SCHEMA)

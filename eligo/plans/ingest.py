@@ -185,16 +185,22 @@ SELECT source_batch, nct_id, seq FROM numbered WHERE seq <= 2000
 """
 
 
-def pages_to_batch(spark: SparkSession, tables_dir: str, limit: int = 2000, root: str | None = None) -> DataFrame:
-    """Turn each fetch run's saved pages into a batch of keyed records and
-    write it as gzipped NDJSON. Returns the kept records with their order."""
-    root = root or new_workspace(spark, "pages_to_batch")
-    studies = pages.page_studies(tables.api_pages(spark, tables_dir))
+def write_fetched(api_pages: DataFrame, limit: int | None, root: str) -> DataFrame:
+    """Store the keyed records of saved pages under root, also as one batch file
+    per fetch run, and log how many studies each run wrote and skipped."""
+    studies = pages.page_studies(api_pages)
     kept = write_once(ingest.records_from_pages(studies, limit), f"{root}/kept")
     for folder in pages.write_ndjson_batches(kept, f"{root}/batches"):
         log.info("wrote %s", folder)
     for r in ingest.page_counts(studies, limit).collect():
         log.info("batch %s: %d written, %d skipped", r["fetch_run"], r["written"], r["skipped"])
+    return kept
+
+
+def pages_to_batch(spark: SparkSession, tables_dir: str, limit: int = 2000, root: str | None = None) -> DataFrame:
+    """Turn each fetch run's saved pages into a batch of keyed records and
+    write it as gzipped NDJSON. Returns the kept records with their order."""
+    kept = write_fetched(tables.api_pages(spark, tables_dir), limit, root or new_workspace(spark, "pages_to_batch"))
     return kept.select("source_batch", KEY, "seq", "payload")
 
 

@@ -11,7 +11,7 @@ import duckdb
 
 SQL_DIR = Path(__file__).resolve().parent.parent / "eligo" / "plans" / "sql"
 
-TABLES = ("batch_lines", "api_pages", "trial_facts", "model_responses", "label_sheet", "patient_profiles")
+TABLES = ("batch_lines", "api_pages", "trial_facts", "model_responses", "label_sheet", "patient_profiles", "hba1c_gates")
 
 
 def reference_sql(name: str) -> str:

@@ -7,9 +7,9 @@ import os
 import pytest
 
 import reference
-from eligo.plans import analysis, evaluation, explore, extraction, ingest
+from eligo.plans import analysis, evaluation, explore, extraction, ingest, refresh
 
-MODULES = (explore, ingest, extraction, evaluation, analysis)
+MODULES = (explore, ingest, extraction, evaluation, analysis, refresh)
 NAMES = sorted(p.stem for p in reference.SQL_DIR.glob("*.sql"))
 
 
