@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eligo.functions.columns import age_in_years, partial_date
-from eligo.operators import analytics, extract, matching
+from eligo.operators import analytics, extract, matching, suspects
 from eligo.plans import corpus
 from eligo.session import new_workspace
 from eligo.sources import tables
 from eligo.sources.store import SnapshotTable
-from eligo.spec import FACTS_SCHEMA, KEY
+from eligo.spec import CLINICAL_FACTS, FACTS_SCHEMA, KEY
 
 
 def _facts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -107,3 +107,10 @@ def build_search_table(spark: SparkSession, tables_dir: str, root: str | None =
     table = SnapshotTable(spark, f"{root or new_workspace(spark, 'build_search_table')}/search")
     table.replace(searchable, label="search")
     return table.read()
+
+
+def suspect_facts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely each stored yes/no fact is, judged from the study's criteria by
+    a model trained on other studies; people reread the suspect ones first."""
+    settled = suspects.settled_facts(_facts(spark, tables_dir), CLINICAL_FACTS.booleans)
+    return suspects.suspect_facts(corpus.criteria(spark, tables_dir), settled, new_workspace(spark, "suspect_facts"))

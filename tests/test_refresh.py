@@ -151,3 +151,55 @@ def test_label_files_are_read_by_their_own_headers(spark, workdir, tmp_path):
     sheet("third.csv", HEADER[:-1], {"nct_id": "NCT3"})
     with pytest.raises(SheetError, match="excludes_pregnancy"):
         evaluation.load_label_files(spark, str(tmp_path), workdir)
+
+
+def _history(table):
+    return {(r.nct_id, r.valid_from, r.valid_to, len(r.stamps), r.overall_status) for r in refresh.current_history(table).collect()}
+
+
+def test_late_batches_split_and_extend_periods(spark, workdir):
+    def rows(batch, **status):
+        return [(f"studies_{batch}_0.ndjson", i, line(k, batch, study(k, criteria="x", status=s))) for i, (k, s) in enumerate(status.items())]
+
+    first = rows(A, NCT1="OPEN", NCT2="OPEN") + rows(C, NCT1="OPEN", NCT2="DONE")
+    late = rows(B, NCT1="PAUSED", NCT2="DONE", NCT3=None)
+    table = refresh.history_table(spark, f"{workdir}/steps")
+    refresh.add_to_history(table, batch_lines(spark, first))
+    assert _history(table) == {("NCT1", A, None, 2, "OPEN"), ("NCT2", A, C, 1, "OPEN"), ("NCT2", C, None, 1, "DONE")}
+    # The lines of files in the history can't be read any more.
+    refresh.add_to_history(table, batch_lines(spark, [(name, i, "{broken") for name, i, _ in first] + late))
+    want = {("NCT1", A, B, 1, "OPEN"), ("NCT1", B, C, 1, "PAUSED"), ("NCT1", C, None, 1, "OPEN"),
+            ("NCT2", A, B, 1, "OPEN"), ("NCT2", B, None, 2, "DONE"), ("NCT3", B, None, 1, None)}
+    assert _history(table) == want
+    refresh.add_to_history(table, batch_lines(spark, late))
+    assert len(table.committed()) == 2
+    once = refresh.history_table(spark, f"{workdir}/once")
+    refresh.add_to_history(once, batch_lines(spark, late + first + first))
+    assert _history(once) == want
+
+
+def test_search_pages_go_through_to_facts(spark, workdir, tmp_path):
+    import json
+
+    def doc(key, text):
+        return study(key, criteria=f"Inclusion Criteria:\n* BMI >= {text}\nExclusion Criteria:\n* Pregnancy")
+
+    lines = [(f"studies_{B}_0.ndjson", i, line(k, B, doc(k, 30))) for i, k in enumerate(["NCT1", "NCT2", "NCT3"])]
+    body = [(A, [doc("NCT1", 99)]), (C, [doc("NCT2", 35), doc("NCT4", 31), doc("NCT2", 99), {"protocolSection": {}}, study("NCT5")])]
+    pages = spark.createDataFrame([(i, run, 1, ts("2024-01-01"), json.dumps({"studies": s})) for i, (run, s) in enumerate(body)],
+                                  "page_id long, fetch_run string, page_no int, fetched_at timestamp_ntz, body string")
+    answer = (30.0, None, None, False, False, False, True)
+    stored = [(k, *answer, "SPLIT_SECTIONS", ts("2024-03-01")) for k in ("NCT1", "NCT2")]
+    read = [("NCT2", ts("2024-03-01"), "0" * 64)]
+    folder = write_tables(spark, f"{workdir}/in", batch_lines=batch_lines(spark, lines), api_pages=pages, trial_facts=facts(spark, stored),
+                          extraction_inputs=spark.createDataFrame(read, refresh.INPUTS_SCHEMA))
+    calls = counting_backend(str(tmp_path), "BMI >= 31")
+    root = f"{workdir}/r"
+    assert _outcomes(refresh.refresh_from_search(spark, folder, calls, root)) == {
+        ("NCT1", "KEPT", B, B, None), ("NCT2", "UPDATED", B, C, "CHANGED"), ("NCT4", "INSERTED", None, C, "NEW"), ("NCT5", "INSERTED", None, C, None)
+    }
+    assert len(os.listdir(tmp_path)) == 2
+    assert _outcomes(refresh.refresh_from_search(spark, folder, calls, root)) == {
+        ("NCT1", "KEPT", B, B, None), ("NCT2", "KEPT", C, C, None), ("NCT4", "KEPT", C, C, "FAILED"), ("NCT5", "KEPT", C, C, None)
+    }
+    assert len(os.listdir(tmp_path)) == 3
