@@ -8,24 +8,38 @@ scored exactly.
 
 One more coordinate gives all vectors the same length, so that the nearest by
 distance are those with the largest inner product.
+
+Vectors are dealt evenly over a bounded number of parts, whatever their lists,
+and every query visits every part. So each vector moves once and each query a
+fixed number of times, however large the table is.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from math import isqrt
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-SAMPLE = 4_000  # rows that centres, probes and each query's first bound come from
-BLOCK = 4096  # vectors or queries compared at once
+SAMPLE = 32_000  # rows that centres, reach and each query's first bound come from
+BLOCK = 4096  # queries compared at once
+PARTS = 24  # parts that vectors are dealt over, each one task
+SMALLEST, LARGEST = 2_000, 400_000  # vectors in a part: fewer or more parts outside these
 COLUMNS = 16
 DOUBT = 2.1  # larger: fewer wrong rejections, more work
+FEW = 0.02  # share of candidates left from which single pairs are compared, not whole blocks
 RECALL = 0.98  # on the sample; sets how many lists a query reads
 
 
+def _matrix(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
+    """Vectors of one length as the rows of a matrix, in their own precision."""
+    flat = column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column
+    return flat.flatten().to_numpy(zero_copy_only=False).reshape(len(flat), -1)
+
+
 class Lists:
     """Rotation, centres and number of lists to read, fitted on sample vectors."""
 
@@ -36,63 +50,106 @@ class Lists:
         placed = self.rotated(vectors)
         self.centres = placed[rng.choice(len(placed), min(lists, len(placed)), replace=False)]
         for _ in range(8):
-            near = self.order(placed)[:, 0]
+            near = self.distances(placed).argmin(1)
             for c in range(len(self.centres)):
                 if (near == c).any():
                     self.centres[c] = placed[near == c].mean(0)
-        self.probes = self._probes(rng)
+        some = rng.choice(len(ids), min(300, len(ids)), replace=False)
+        self.probes = self._probes(some, placed)
+        self.first = self._first(some, placed[:BLOCK])
 
     def rotated(self, vectors: np.ndarray, query: bool = False) -> np.ndarray:
         rest = np.maximum(self.longest - (vectors.astype(float) ** 2).sum(1), 0) ** 0.5 * (not query)
         return np.hstack([vectors, rest[:, None]]).astype(np.float32) @ self.rotation
 
-    def order(self, placed: np.ndarray) -> np.ndarray:
-        """Lists by distance, nearest first."""
-        return np.argsort((self.centres**2).sum(1) - 2 * placed @ self.centres.T, axis=1, kind="stable")
+    def distances(self, placed: np.ndarray) -> np.ndarray:
+        """Squared distance to each centre, less the vector's own square."""
+        return (self.centres**2).sum(1) - 2 * placed @ self.centres.T
+
+    def reach(self, placed: np.ndarray) -> np.ndarray:
+        """The distance within which a query's lists lie."""
+        far = np.partition(self.distances(placed), self.probes - 1, axis=1)[:, self.probes - 1]
+        return far + 1e-5 * (1 + np.abs(far))
 
     def witnesses(self, ids: np.ndarray, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Each query's k best of the sample (their places, -1 for none), and the
         k-th score: nothing below it can be in the answer."""
         bound, best = np.full(len(ids), -np.inf), np.full((len(ids), self.k), -1)
+        sample = self.vectors.astype(np.float32, copy=False)
         for at in range(0, len(ids), 256):
             part = slice(at, at + 256)
-            scores = vectors[part].astype(np.float32) @ self.vectors.T
+            scores = vectors[part].astype(np.float32) @ sample.T
             scores[ids[part, None] == self.ids[None]] = -np.inf
-            top = np.argsort(-scores, axis=1, kind="stable")[:, : self.k]
+            top = np.argpartition(-scores, min(self.k, len(sample)) - 1, axis=1)[:, : self.k]
             worth = np.take_along_axis(scores, top, 1)
             best[part, : top.shape[1]] = np.where(np.isfinite(worth), top, -1)
             if top.shape[1] == self.k:
-                bound[part] = worth[:, -1] - 1e-4 * (1 + np.abs(worth[:, -1]))
+                least = worth.min(1)
+                bound[part] = least - 1e-4 * (1 + np.abs(least))
         return best, np.where(np.isfinite(bound), bound, -np.inf)
 
-    def _probes(self, rng: np.random.Generator) -> int:
+    def limit(self, queries: np.ndarray, bound: np.ndarray) -> np.ndarray:
+        """Squared distance at a query's bound."""
+        return (queries.astype(float) ** 2).sum(1) + self.longest - 2 * bound
+
+    def slack(self, seen: int) -> float:
+        """Share of the limit that a near vector keeps to in its first columns."""
+        width = len(self.rotation)
+        return (1 + DOUBT / seen**0.5) ** 2 * seen / width if seen < width else 1 + 1e-4
+
+    def _probes(self, some: np.ndarray, placed: np.ndarray) -> int:
         """Lists to read so that sample queries find RECALL of their neighbours."""
-        some = rng.choice(len(self.ids), min(300, len(self.ids)), replace=False)
-        scores = self.vectors[some] @ self.vectors.T
-        scores[np.arange(len(some)), some] = -np.inf
-        best = np.argsort(-scores, axis=1)[:, : self.k]
-        home = self.order(self.rotated(self.vectors))[:, 0]
-        place = np.argsort(self.order(self.rotated(self.vectors[some], query=True)), axis=1)
-        return int(np.quantile(np.take_along_axis(place, home[best], 1), RECALL)) + 1
+        best = self.witnesses(self.ids[some], self.vectors[some])[0]
+        home = self.distances(placed).argmin(1)
+        place = np.argsort(np.argsort(self.distances(self.rotated(self.vectors[some], query=True)), axis=1), axis=1)
+        places = np.take_along_axis(place, home[best], 1)[best >= 0]
+        return int(np.quantile(places, RECALL)) + 1 if len(places) else len(self.centres)
+
+    def _first(self, some: np.ndarray, placed: np.ndarray) -> int:
+        """Columns after which the test leaves FEW of the sample's pairs."""
+        queries = self.vectors[some]
+        left, limit = self.rotated(queries, query=True), self.limit(queries, self.witnesses(self.ids[some], queries)[1])
+        for seen in range(COLUMNS, placed.shape[1], COLUMNS):
+            if within(left[:, :seen], placed[:, :seen], limit * self.slack(seen)).mean() < FEW:
+                return seen
+        return placed.shape[1]
+
+
+def within(left: np.ndarray, right: np.ndarray, limit: np.ndarray) -> np.ndarray:
+    """Whether each pair's squared distance is at most the left row's limit.
+
+    Two more columns carry the squares and the limit, so that one product
+    gives half of what is left of the limit."""
+    spare = ((limit + 1e-4 - (left.astype(float) ** 2).sum(1)) / 2).astype(np.float32)
+    a = np.hstack([left, np.full((len(left), 1), -1, np.float32), spare[:, None]])
+    b = np.hstack([right, (right**2).sum(1)[:, None] / 2, np.ones((len(right), 1), np.float32)])
+    return a @ b.T >= 0
+
+
+def scan(lists: Lists, left: np.ndarray, right: np.ndarray, limit: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs (query, vector) of rotated rows that survive the adaptive scan."""
+    first, width = lists.first, right.shape[1]
+    row, column = np.nonzero(within(left[:, :first], right[:, :first], limit * lists.slack(first)))
+    distance = np.zeros(len(row))
+    for at in range(0, width if first < width else 0, COLUMNS):
+        seen = min(at + COLUMNS, width)
+        distance = distance + ((left[row, at:seen] - right[column, at:seen]) ** 2).sum(1)
+        if seen > first:
+            keep = distance <= limit[row] * lists.slack(seen) + 1e-4
+            row, column, distance = row[keep], column[keep], distance[keep]
+    return row, column
 
 
-def _file(lists: Lists, query: bool):
-    """File vectors in their list, or queries in every list that they read."""
+def _ask(lists: Lists):
+    """Add to each query how far its lists reach, and its first bound."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            if not batch.num_rows:
-                continue
-            ids = batch.column("id").to_numpy()
-            vectors = np.stack(batch.column("vector").to_numpy(zero_copy_only=False))
-            reads = lists.probes if query else 1
-            order = lists.order(lists.rotated(vectors, query))[:, :reads]
-            bound = lists.witnesses(ids, vectors)[1] if query else np.zeros(len(ids))
-            row = np.repeat(np.arange(len(ids)), order.shape[1])
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(order.ravel().astype(np.int32)), batch.column("id").take(pa.array(row)), batch.column("vector").take(pa.array(row)), pa.array(bound[row])],
-                ["list", "id", "vector", "bound"],
-            )
+            if batch.num_rows:
+                ids, vectors = batch.column("id").to_numpy(), _matrix(batch.column("vector"))
+                reach = lists.reach(lists.rotated(vectors, query=True)).astype(float)
+                bound = lists.witnesses(ids, vectors)[1]
+                yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(reach), pa.array(bound)], ["id", "vector", "reach", "bound"])
 
     return run
 
@@ -104,66 +161,51 @@ def _witnessed(lists: Lists):
         for batch in batches:
             if not batch.num_rows:
                 continue
-            ids = batch.column("id").to_numpy()
-            vectors = np.stack(batch.column("vector").to_numpy(zero_copy_only=False))
+            ids, vectors = batch.column("id").to_numpy(), _matrix(batch.column("vector"))
             best = lists.witnesses(ids, vectors)[0]
             row, place = np.nonzero(best >= 0)
             found = best[row, place]
-            score = np.einsum("ij,ij->i", vectors[row], lists.vectors[found].astype(float))
+            score = np.einsum("ij,ij->i", vectors[row].astype(float), lists.vectors[found].astype(float))
             yield pa.RecordBatch.from_arrays([pa.array(ids[row]), pa.array(lists.ids[found]), pa.array(score)], ["query_id", "vec_id", "score"])
 
     return run
 
 
-def scan(lists: Lists, queries: np.ndarray, vectors: np.ndarray, bound: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs (query, vector) that survive the adaptive scan."""
-    left, right = lists.rotated(queries, query=True), lists.rotated(vectors)
-    width = left.shape[1]
-    limit = (queries.astype(float) ** 2).sum(1) + lists.longest - 2 * bound  # squared distance at the bound
-    distance, row, column = None, None, None
-    for at in range(0, width, COLUMNS):
-        a, b = left[:, at : at + COLUMNS], right[:, at : at + COLUMNS]
-        if row is None:
-            near = (a**2).sum(1)[:, None] + (b**2).sum(1) - 2 * a @ b.T
-            distance = near if distance is None else distance + near
-        else:
-            distance = distance + ((a[row] - b[column]) ** 2).sum(1)
-        seen = min(at + COLUMNS, width)
-        slack = (1 + DOUBT / seen**0.5) ** 2 * seen / width if seen < width else 1 + 1e-4
-        if row is None:
-            keep = distance <= (limit * slack + 1e-4)[:, None]
-            if keep.mean() < 0.2 or seen == width:
-                row, column = np.nonzero(keep)
-                distance = distance[row, column]
-        else:
-            keep = distance <= limit[row] * slack + 1e-4
-            row, column, distance = row[keep], column[keep], distance[keep]
-    return row, column
-
-
-def _compare(lists: Lists):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for pair in batch.to_pylist():
-                queries = np.array([q["vector"] for q in pair["queries"]])
-                vectors = np.array([v["vector"] for v in pair["vectors"]])
-                q_ids, v_ids = (np.array([x["id"] for x in pair[side]]) for side in ("queries", "vectors"))
-                row, column = scan(lists, queries, vectors, np.array([q["bound"] for q in pair["queries"]]))
+def search(lists: Lists, asked: pa.Table, searched: pa.Table) -> pa.Table:
+    """Each query's k best of one part's vectors, among the lists that it reads."""
+    names, parts = ["query_id", "vec_id", "score"], []
+    if asked.num_rows and searched.num_rows:
+        v_ids, vectors = searched["id"].to_numpy(), _matrix(searched["vector"])
+        right = lists.rotated(vectors)
+        home = np.concatenate([lists.distances(right[at : at + BLOCK]).argmin(1) for at in range(0, len(right), BLOCK)])
+        order = np.argsort(home, kind="stable")
+        v_ids, vectors, right = v_ids[order], vectors[order], right[order]
+        filled, starts = np.unique(home[order], return_index=True)
+        ends = [*starts[1:], len(order)]
+        for at in range(0, asked.num_rows, BLOCK):
+            block = asked.slice(at, BLOCK)
+            q_ids, queries = block["id"].to_numpy(), _matrix(block["vector"])
+            left, limit = lists.rotated(queries, query=True), lists.limit(queries, block["bound"].to_numpy())
+            reads = lists.distances(left) <= block["reach"].to_numpy()[:, None]
+            rows, columns, scores = [], [], []
+            for c, start, end in zip(filled, starts, ends, strict=True):
+                readers = np.nonzero(reads[:, c])[0]
+                row, column = scan(lists, left[readers], right[start:end], limit[readers])
+                row, column = readers[row], column + start
                 other = q_ids[row] != v_ids[column]
-                row, column = row[other], column[other]
-                score = np.einsum("ij,ij->i", queries[row], vectors[column])
-                order = np.lexsort((v_ids[column], -score, row))
-                row, column, score = row[order], column[order], score[order]
-                place = np.arange(len(row)) - np.searchsorted(row, row)
-                best = place < lists.k
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(q_ids[row[best]]), pa.array(v_ids[column[best]]), pa.array(score[best])], ["query_id", "vec_id", "score"]
-                )
-
-    return run
-
-
-def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, lists: int = 64) -> DataFrame:
+                rows.append(row[other])
+                columns.append(column[other])
+                scores.append(np.einsum("ij,ij->i", queries[rows[-1]].astype(float), vectors[columns[-1]].astype(float)))
+            row, column, score = (np.concatenate(x) for x in (rows, columns, scores))
+            ranked = np.lexsort((v_ids[column], -score, row))
+            row, column, score = row[ranked], column[ranked], score[ranked]
+            best = np.arange(len(row)) - np.searchsorted(row, row) < lists.k
+            parts.append(pa.table([pa.array(q_ids[row[best]]), pa.array(v_ids[column[best]]), pa.array(score[best])], names))
+    empty = pa.table([pa.array([], pa.int64()), pa.array([], pa.int64()), pa.array([], pa.float64())], names)
+    return pa.concat_tables(parts) if parts else empty
+
+
+def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, lists: int | None = None) -> DataFrame:
     """The k nearest vectors of each query: query_id, rank, vec_id, score.
 
     Both sides: vec_id (long), embedding (array). Nearest is the largest inner
@@ -172,39 +214,41 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, lists: int = 64
     or non-finite values take no part, nor do those whose length differs from
     the commonest. Of equal vectors only the k + 1 smallest ids are searched:
     others cannot be in any answer. Only the fit uses a sample (SAMPLE rows).
+    The number of lists grows with the square root of the table by default.
     """
-    values = F.col("embedding").cast("array<double>")
+    exact = "array<float>" if {df.schema["embedding"].dataType.simpleString() for df in (vectors, queries)} == {"array<float>"} else "array<double>"
     sound = F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))) & F.exists("vector", lambda x: x != 0)
 
     def clean(df: DataFrame) -> DataFrame:
-        return df.select(F.col("vec_id").alias("id"), values.alias("vector")).where(F.col("id").isNotNull() & F.col("vector").isNotNull() & sound).distinct()
+        rows = df.select(F.col("vec_id").alias("id"), F.col("embedding").cast(exact).alias("vector"))
+        return rows.where(F.col("id").isNotNull() & F.col("vector").isNotNull() & sound)
 
     spark, all_vectors = vectors.sparkSession, clean(vectors)
-    common = all_vectors.groupBy(F.size("vector").alias("size")).count().orderBy(F.desc("count"), "size").first()
-    result = "query_id long, vec_id long, score double"
+    square = F.aggregate("vector", F.lit(0.0), lambda s, x: s + x.cast("double") * x.cast("double"))
+    sizes = all_vectors.select("id", F.xxhash64("vector").alias("hash"), F.size("vector").alias("size"), square.alias("square"))
+    sizes = sizes.groupBy("id", "hash", "size").agg(F.max("square").alias("square"))
+    common = sizes.groupBy("size").agg(F.count("*").alias("count"), F.max("square").alias("longest")).orderBy(F.desc("count"), "size").first()
     if common is None:
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
-    all_vectors = all_vectors.where(F.size("vector") == common.size)
-    copies = F.row_number().over(Window.partitionBy("vector").orderBy("id"))
-    searched = all_vectors.withColumn("copy", copies).where(F.col("copy") <= k + 1).drop("copy")
-    sample = searched.orderBy(F.xxhash64("id"), "id").limit(SAMPLE).collect()
-    longest = all_vectors.agg(F.max(F.aggregate("vector", F.lit(0.0), lambda s, x: s + x * x))).first()[0]
-    index = Lists(np.array([r.id for r in sample]), np.array([r.vector for r in sample], float), longest, k, lists)
-    index = spark.sparkContext.broadcast(index)
+    count = common["count"]
+    all_vectors = all_vectors.where(F.size("vector") == common["size"])
 
-    filed = "list int, id long, vector array<double>, bound double"
-    count = searched.count()
-    asked = clean(queries).where(F.size("vector") == common.size)
+    # A tenth more than the sample by hash, so that no task sends more than its share.
+    drawn = F.pmod(F.xxhash64("id"), F.lit(1_000_000)) < int(1_100_000 * SAMPLE / count) + 1
+    sample = all_vectors.where(drawn).groupBy("id").agg(F.min("vector").alias("vector")).orderBy(F.xxhash64("id"), "id").limit(SAMPLE).toArrow()
+    index = Lists(sample["id"].to_numpy(), _matrix(sample["vector"]), common["longest"], k, lists or max(16, isqrt(count) // 2))
+    index = spark.sparkContext.broadcast(index)
 
-    def blocks(df: DataFrame, query: bool, parts: int, name: str) -> DataFrame:
-        rows = df.mapInArrow(lambda it: _file(index.value, query)(it), filed)
-        part = F.pmod(F.xxhash64("id"), F.lit(parts))
-        return rows.groupBy("list", part.alias("part")).agg(F.collect_list(F.struct("id", "vector", "bound")).alias(name)).drop("part")
+    copies = F.row_number().over(Window.partitionBy("vector").orderBy("id"))
+    searched = all_vectors.distinct().withColumn("copy", copies).where(F.col("copy") <= k + 1)
+    asked = clean(queries).where(F.size("vector") == common["size"]).distinct()
+    parts = max(1, min(PARTS, count // SMALLEST), count // LARGEST)
+    ready = asked.mapInArrow(lambda it: _ask(index.value)(it), f"id long, vector {exact}, reach double, bound double")
+    left = ready.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))).groupBy("part")
+    right = searched.select("id", "vector", F.pmod(F.xxhash64("id"), F.lit(parts)).cast("int").alias("part")).groupBy("part")
 
-    # Parts hold BLOCK rows or fewer on average, even if all fell into one list.
-    left = blocks(asked, True, max(1, asked.count() // BLOCK), "queries")
-    right = blocks(searched, False, max(1, count // BLOCK), "vectors")
-    found = left.join(right, "list").repartition(max(8, lists)).mapInArrow(lambda it: _compare(index.value)(it), result)
+    result = "query_id long, vec_id long, score double"
+    found = left.cogroup(right).applyInArrow(lambda a, b: search(index.value, a, b), result)
     found = found.union(asked.mapInArrow(lambda it: _witnessed(index.value)(it), result))
     found = found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))

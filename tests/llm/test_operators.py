@@ -296,6 +296,15 @@ def test_neighbours_equal_brute_force_on_a_small_table(spark):
     assert got == {q: [int(i) for i in np.lexsort((np.arange(300), -scores[q])) if i != q][:5] for q in range(0, 300, 20)}
 
 
+def test_neighbours_move_each_vector_once(spark):
+    rng = np.random.default_rng(4)
+    rows = [(i, [float(x) for x in v]) for i, v in enumerate(rng.normal(size=(200, 8)))]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<float>")
+    plan = neighbours.nearest(table, table.where("vec_id % 20 = 0"), k=5)._jdf.queryExecution().executedPlan().toString()
+    # Joined blocks would copy every vector for each block of queries.
+    assert "Join" not in plan and "collect_list" not in plan
+
+
 def test_empty_tables_give_empty_results(spark):
     docs = spark.createDataFrame([], DOCS)
     benchmark = spark.createDataFrame([], "item_id long, text string")
