@@ -32,6 +32,17 @@ def test_rows_appended_after_a_compaction_are_read_whatever_their_id(spark, work
     assert sorted(r.x for r in AppendTable(spark, f"{workdir}/t", SCHEMA).read().collect()) == [1, 2, 3]
 
 
+def test_compaction_seldom_writes_old_rows_again(spark, workdir):
+    table = AppendTable(spark, f"{workdir}/t", SCHEMA)
+    for i in range(7):
+        table.append_once(spark.createDataFrame([(i,)], SCHEMA), f"epoch-{i}")
+        table.compact()
+        assert sorted(r.x for r in AppendTable(spark, f"{workdir}/t", SCHEMA).read().collect()) == list(range(i + 1))
+    written = [len(ids) for ids in table._covers.values()]
+    # Seven whole copies would be 28 rows.
+    assert sum(written) < 20 and [len(ids) for _, ids in table._snapshots()] == [4, 2, 1]
+
+
 def test_a_failed_check_leaves_the_old_snapshot_current(spark, workdir):
     table = SnapshotTable(spark, f"{workdir}/s")
     table.replace(spark.createDataFrame([(1,)], SCHEMA))
