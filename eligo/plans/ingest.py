@@ -111,7 +111,9 @@ def incremental_load_report(spark: SparkSession, tables_dir: str, cut: str = "20
     now = now or run_time()
     lines = tables.batch_lines(spark, tables_dir)
     recs = batches.records(lines)
-    first_files = recs.filter(F.col("source_batch") <= cut).select("file_name").distinct()
+    # File names are few beside their lines: sent to every task, they leave
+    # the lines where they are, also when one file holds most of them.
+    first_files = F.broadcast(write_once(recs.filter(F.col("source_batch") <= cut).select("file_name").distinct(), f"{root}/first_files"))
     part1 = lines.join(first_files, "file_name", "left_semi")
     part2 = lines.join(first_files, "file_name", "left_anti")
     staged = SnapshotTable(spark, f"{root}/raw")
@@ -119,9 +121,11 @@ def incremental_load_report(spark: SparkSession, tables_dir: str, cut: str = "20
     second = load_into(spark, staged, part2, max(run_time(), now + timedelta(microseconds=1)))
     # One load of everything, compared without storing it: the latest
     # record per key of all lines, joined to the staged table on the key.
-    once = ingest.latest_per_key(recs)
-    a = staged.read().select(KEY, F.to_json("payload").alias("p"), "source_batch")
-    b = once.select(KEY, F.to_json("payload").alias("q"), F.col("source_batch").alias("sb"))
+    # Digests stand for the payloads, so that no document is shuffled.
+    digest = F.sha2(F.to_json("payload"), 256)
+    once = ingest.latest_per_key(recs.select(KEY, "source_batch", "line_hash", digest.alias("q")))
+    a = staged.read().select(KEY, digest.alias("p"), "source_batch")
+    b = once.select(KEY, "q", F.col("source_batch").alias("sb"))
     diff = a.join(b, KEY, "full_outer").filter(
         ~F.col("p").eqNullSafe(F.col("q")) | ~F.col("source_batch").eqNullSafe(F.col("sb"))
     )

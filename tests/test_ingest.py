@@ -165,3 +165,22 @@ def test_page_numbering_across_page_blocks(spark):
     pages_df = spark.createDataFrame(rows, "page_id bigint, fetch_run string, page_no int, page_token string, body string")
     kept = ingest.records_from_pages(pages.page_studies(pages_df), limit=10_000).collect()
     assert sorted((r["seq"], r["nct_id"]) for r in kept) == expected
+
+
+def test_incremental_load_leaves_the_lines_where_they_are(spark, workdir, monkeypatch):
+    tables = write_tables(spark, f"{workdir}/t", batch_lines=_lines(spark))
+    plans, load = [], ingest_jobs.load_into
+
+    def loading(spark, raw, lines, *args, **kwargs):
+        plans.append(lines._jdf.queryExecution().executedPlan().toString())
+        return load(spark, raw, lines, *args, **kwargs)
+
+    monkeypatch.setattr(ingest_jobs, "load_into", loading)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        row = ingest_jobs.incremental_load_report(spark, tables, cut="20240131T000000Z", root=f"{workdir}/r").first()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert tuple(row) == (0, 1, 2, True)
+    assert len(plans) == 2 and not any("SortMergeJoin" in p or "ShuffledHashJoin" in p for p in plans)
